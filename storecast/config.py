@@ -24,10 +24,13 @@ MIN_TRAINING_ROWS = 18
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosted regression trees. Boosting ends at ``max_trees``, or once a tree gains less than ``min_gain``."""
+    """Boosted regression trees.
+
+    Boosting ends at ``max_trees``, or once a tree removes less than the share ``min_gain`` of the squared error.
+    """
 
     max_trees: int = 200
-    min_gain: float = 0.002
+    min_gain: float = 0.005
     learning_rate: float = 0.05
     max_depth: int = 5
     max_bins: int = 128

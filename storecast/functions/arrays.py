@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storecast.functions.sql_text import listed
+
 
 def ordered_list(value: Column | str, by: Column | str) -> Column:
     """Aggregate: the group's values, nulls included, in ascending order of ``by``. Only for bounded groups."""
@@ -16,7 +18,7 @@ def ordered_list(value: Column | str, by: Column | str) -> Column:
 
 def doubles(*values: float) -> Column:
     """A literal array of doubles, which may be empty."""
-    return F.lit(list(values)).cast("array<double>")
+    return F.expr(f"cast(array({listed(values)}) as array<double>)")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

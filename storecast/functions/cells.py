@@ -1,9 +1,11 @@
-"""Reading typed values out of the text cells of daily reports and uploaded files."""
+"""Reading typed values out of the text cells of daily reports and uploaded files.
+
+These rules are applied to many columns at once, so they take and return SQL text.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from storecast.functions.sql_text import listed
 
 ASCII_SPACE = " \t\n\x0b\f\r"
 
@@ -11,7 +13,7 @@ ASCII_SPACE = " \t\n\x0b\f\r"
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 # Figures of this magnitude or more are treated as unreadable.
-NUMBER_LIMIT = 1e9
+NUMBER_LIMIT = 10**9
 
 # State holiday codes: a public holiday, one tied to Easter, and Christmas.
 HOLIDAY_CODES = ("a", "b", "c")
@@ -22,44 +24,43 @@ _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _ISO_DATE = r"\A\s*+\d{4}-\d\d-\d\d\s*+\z"
 
 
-def trimmed(cell: Column) -> Column:
+def trimmed(cell: str) -> str:
     """The cell without outer ASCII white space."""
-    return F.btrim(cell, F.lit(ASCII_SPACE))
+    return f"btrim({cell}, '{ASCII_SPACE}')"
 
 
-def is_blank(cell: Column) -> Column:
+def is_blank(cell: str) -> str:
     """Whether the cell is null or holds only white space."""
-    return cell.isNull() | (trimmed(cell) == "")
-
-
-def null_if_empty(cell: Column) -> Column:
-    """The cell unchanged, but null in place of empty text."""
-    return F.nullif(cell, F.lit(""))
+    return f"({cell} is null or {trimmed(cell)} = '')"
 
 
-def read_number(cell: Column) -> Column:
+def read_number(cell: str) -> str:
     """The cell as a double if it is a plain decimal of sane magnitude, else null."""
-    value = cell.try_cast("double")
+    value = f"try_cast({cell} as double)"
     # Most cells are flags, which are settled without running the pattern.
-    return (
-        F.when(cell == "0", 0.0)
-        .when(cell == "1", 1.0)
-        .when(cell.rlike(_DECIMAL) & (F.abs(value) < NUMBER_LIMIT), value)
-    )
+    return f"""case
+        when {cell} = '0' then 0d
+        when {cell} = '1' then 1d
+        when {cell} rlike r'{_DECIMAL}' and abs({value}) < {NUMBER_LIMIT} then {value}
+    end"""
 
 
-def read_figure(cell: Column, integer_type: str) -> Column:
+def read_figure(cell: str, integer_type: str) -> str:
     """The cell truncated toward zero, or 0 if it is not a readable number."""
-    return F.coalesce(read_number(cell), F.lit(0.0)).cast(integer_type)
+    return f"cast(coalesce({read_number(cell)}, 0) as {integer_type})"
+
+
+def is_date(cell: str) -> str:
+    """True if the cell is a real yyyy-MM-dd date in the supported years; otherwise false or null."""
+    return f"({cell} rlike r'{_ISO_DATE}' and year(try_cast({cell} as date)) between {FIRST_YEAR} and {LAST_YEAR})"
 
 
-def read_date(cell: Column) -> Column:
-    """The cell as a date if it is a real yyyy-MM-dd date in the supported years, else null."""
-    day = cell.try_cast("date")
-    return F.when(cell.rlike(_ISO_DATE) & F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
+def read_date(cell: str) -> str:
+    """The cell as a date if ``is_date`` holds, else null."""
+    return f"if({is_date(cell)}, try_cast({cell} as date), null)"
 
 
-def read_holiday_code(cell: Column) -> Column:
+def read_holiday_code(cell: str) -> str:
     """The trimmed holiday code if it is a known one (case matters), else the code for no holiday."""
     code = trimmed(cell)
-    return F.when((cell != NO_HOLIDAY) & code.isin(*HOLIDAY_CODES), code).otherwise(NO_HOLIDAY)
+    return f"if({cell} != '{NO_HOLIDAY}' and {code} in ({listed(HOLIDAY_CODES)}), {code}, '{NO_HOLIDAY}')"

@@ -7,17 +7,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storecast.functions.sql_text import listed
+
 DAYS_PER_YEAR = 365.25
 WEEKDAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 _SECONDS_PER_DAY = 86_400
 
 
-def iso_weekday(day: Column) -> Column:
-    """Monday 1 to Sunday 7."""
-    return F.weekday(day) + 1
-
-
 def iso_year(day: Column) -> Column:
     """The year to which the day's ISO week belongs."""
     return F.extract(F.lit("YEAROFWEEK"), day)
@@ -30,7 +27,7 @@ def week_start(day: Column) -> Column:
 
 def weekday_name(day_of_week: Column) -> Column:
     """The short English name of a weekday numbered from Monday 0."""
-    return F.lit(list(WEEKDAY_NAMES))[day_of_week]
+    return F.expr(f"array({listed(WEEKDAY_NAMES)})")[day_of_week]
 
 
 def utc_date(instant: Column) -> Column:
@@ -63,16 +60,9 @@ def cyclical_fields(day: Column) -> dict[str, Column]:
     return fields
 
 
-def easter_sunday(year: Column) -> Column:
-    """Gregorian Easter Sunday, by Gauss's rule in the form of Lichtenberg (1997)."""
-
-    def whole(dividend: Column, divisor: int) -> Column:
-        return F.floor(dividend / divisor)
-
-    century = whole(year, 100)
-    skipped_leap_days = whole(3 * century + 3, 4)
-    lunar_year = year % 19
-    moon_seed = (19 * lunar_year + 15 + skipped_leap_days - whole(8 * century + 13, 25)) % 30
-    days_after_equinox = moon_seed - whole(moon_seed + whole(lunar_year, 11), 29)
-    full_moon = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), days_after_equinox.cast("int"))
-    return F.next_day(full_moon, "Sun")
+def easter_sunday(year: str) -> Column:
+    """Gregorian Easter Sunday of the year in the named column, by Gauss's rule in the form of Lichtenberg (1997)."""
+    century, lunar_year = f"({year} div 100)", f"({year} % 19)"
+    moon_seed = f"(19 * {lunar_year} + 15 + (3 * {century} + 3) div 4 - (8 * {century} + 13) div 25) % 30"
+    days_to_full_moon = f"{moon_seed} - ({moon_seed} + {lunar_year} div 11) div 29"
+    return F.expr(f"next_day(date_add(make_date({year}, 3, 21), int({days_to_full_moon})), 'Sun')")

@@ -19,12 +19,12 @@ BOUND_Z_SCORES = {"lower_80": -1.281552, "upper_80": 1.281552, "lower_95": -1.95
 RANKING_DECIMALS = 6
 
 
-def to_log(sales: Column) -> Column:
+def to_log(sales: Column | str) -> Column:
     """ln(1 + sales), with days of net refunds counted as days without sales."""
     return F.log1p(F.greatest(sales, F.lit(0)))
 
 
-def to_sales(log_sales: Column) -> Column:
+def to_sales(log_sales: Column | str) -> Column:
     """The inverse of ``to_log``, not clipped at zero."""
     return F.expm1(log_sales)
 
@@ -60,6 +60,11 @@ def mase(actual: Column, predicted: Column, naive_mae: Column) -> Column:
     return F.try_divide(mae(actual, predicted), F.max(naive_mae))
 
 
+def band_quantiles(residual: Column | str) -> Column:
+    """Aggregate: the exact ``QUANTILES`` as an array, sorted since interpolation can swap two in the last digit."""
+    return F.sort_array(F.percentile(residual, list(QUANTILES.values())))
+
+
 def residual_offsets() -> dict[str, Column]:
     """Each bound's distance from the log forecast, taken from the row's residual quantile columns."""
     return {bound: F.col(quantile) for bound, quantile in BOUND_QUANTILES.items()}

@@ -13,15 +13,16 @@ MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 COMPETITOR_OPENING_DAY = 15
 
 
-def month_bits(month_list: Column) -> Column:
-    """A comma-separated list of months as a bit set, with bit 1 for January.
+def month_bits(month_list: str) -> Column:
+    """The comma-separated months in the named column as a bit set, with bit 1 for January.
 
     A piece names a month if it starts with that month's abbreviation in any case; other pieces are ignored.
     """
-    return sum(
-        F.when(month_list.rlike(rf"(?i)(?:\A|,)\s*{name}"), 1 << number).otherwise(0)
+    bits = (
+        rf"if({month_list} rlike r'(?i)(?:\A|,)\s*{name}', {1 << number}, 0)"
         for number, name in enumerate(MONTH_ABBREVIATIONS, start=1)
     )
+    return F.expr(" + ".join(bits))
 
 
 def has_month(bits: Column, month: Column) -> Column:

@@ -6,6 +6,7 @@ search of Hyndman and Khandakar (2008), moving to the neighbour with the lowest
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from storecast.config import WEEK
 MAX_ORDERS = (3, 3, 2, 2)
 MAX_TOTAL_ORDER = 5
 
-FIRST_CANDIDATES = ((1, 0, 1, 0), (0, 1, 0, 1))
+FIRST_CANDIDATES = ((1, 0, 1, 0), (0, 1, 0, 1), (2, 1, 1, 1))
 MAX_ITERATIONS = 30
 MIN_RELATIVE_GAIN = 1e-4
 
@@ -116,7 +117,9 @@ class _LeastSquares:
 
 
 def _neighbours(orders: tuple[int, ...]) -> list[tuple[int, ...]]:
-    moved = np.concatenate([orders + np.eye(4, dtype=int), orders - np.eye(4, dtype=int)])
+    """The allowed orders that differ by at most one in the two plain orders, or in the two seasonal ones."""
+    shifts = list(product((-1, 0, 1), repeat=2))
+    moved = np.array([(*shift, 0, 0) for shift in shifts] + [(0, 0, *shift) for shift in shifts]) + orders
     allowed = ((moved >= 0) & (moved <= MAX_ORDERS)).all(axis=1) & (moved.sum(axis=1) <= MAX_TOTAL_ORDER)
     return [tuple(row) for row in moved[allowed].tolist()]
 

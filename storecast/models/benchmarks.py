@@ -6,113 +6,143 @@ flag, or of the same weekday if there are none. Both are window columns on the p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.config import DEFAULTS, MODES, WEEK, Settings
-from storecast.functions.arrays import ordered_list, repeat_to_length
-from storecast.functions.measures import RANKING_DECIMALS, mean_where
+from storecast.config import DEFAULTS, WEEK, Settings
+from storecast.functions import measures
+from storecast.functions.arrays import repeat_to_length
+from storecast.functions.measures import RANKING_DECIMALS
+from storecast.functions.sql_text import by_name
 from storecast.operators import evaluation, forecasts
 from storecast.operators.insights import store_insights
-from storecast.operators.panel import recent_history
-from storecast.operators.series import in_time_order, series_keys
+from storecast.operators.panel import CHART_DAYS, days_back
+from storecast.operators.series import series_keys, window_clauses
 from storecast.operators.splits import with_split
 from storecast.operators.summaries import build_summaries
-from storecast.runtime import materialize
+from storecast.runtime import cached
 
 # In the order in which they win a tie.
 BENCHMARKS = ("lag7", "profile")
 
+# The column with each benchmark's prediction of a day, by mode, and of the same weekday in future, by scenario.
+_PREDICTED = {
+    "lag7": {"one_step": "week_ago", "recursive": "last_train_week"},
+    "profile": {"one_step": "profile", "recursive": "profile"},
+}
+_REPEATED = {
+    "lag7": {"repeat": "log_sales", "none": "log_sales", "full": "log_sales"},
+    "profile": {"repeat": "profile", "none": "profile_without_promo", "full": "profile_with_promo"},
+}
 
+
+def _stacked(variant: str, columns: dict[str, dict[str, str]]) -> Column:
+    """A generator with one row of ``model``, ``variant`` and ``pred_log`` for each of the columns."""
+    rows = [f"'{model}', '{label}', {name}" for model, names in columns.items() for label, name in names.items()]
+    return F.expr(f"stack({len(rows)}, {', '.join(rows)}) as (model, {variant}, pred_log)")
+
+
+def _path(column: str, horizon: int) -> Column:
+    """Aggregate: the column's values on the series' last seven days, repeated up to the horizon."""
+    last_week = F.collect_list(F.when(days_back() < WEEK, F.struct("sale_date", column)))
+    return repeat_to_length(F.sort_array(last_week)[column], F.lit(horizon)).alias("pred_logs")
+
+
+@dataclass(frozen=True)
 class Benchmarks:
-    """Backtests, forecasts and summaries of both benchmarks, for the series with a week of train days."""
-
-    def __init__(self, panel: DataFrame, settings: Settings = DEFAULTS) -> None:
-        self.settings = settings
-        self.keys = series_keys(panel)
-        level, is_train = F.col("log_sales"), F.col("is_train")
-        same_weekday = Window.partitionBy(*self.keys, "iso_weekday")
-        same_flag = Window.partitionBy(*self.keys, "iso_weekday", "promo")
-        self.days = with_split(panel, settings).where(F.col("split_idx") >= WEEK)
-        self._columns = {
-            "profile_repeat": mean_where(level, is_train).over(same_flag),
-            "profile_none": mean_where(level, is_train & (F.col("promo") == 0)).over(same_weekday),
-            "profile_full": mean_where(level, is_train & (F.col("promo") == 1)).over(same_weekday),
-            "weekday_mean": mean_where(level, is_train).over(same_weekday),
-            "last_train_week": F.max_by(level, F.when(is_train, F.col("day_index"))).over(same_weekday),
-        }
-
-    @staticmethod
-    def _profile(scenario: str) -> Column:
-        return F.coalesce(f"profile_{scenario}", "weekday_mean")
+    """Backtests, forecasts and summaries of both benchmarks. ``days`` is a split panel with their columns."""
+
+    days: DataFrame
+    settings: Settings
+
+    @classmethod
+    def over(cls, panel: DataFrame, settings: Settings = DEFAULTS) -> Benchmarks:
+        """The benchmarks of the series that have a week of train days."""
+        keys = series_keys(panel)
+        in_order, _ = window_clauses(panel)
+        # Ordering a weekday's days by promotion flag lets one sort serve the weekday and each flag within it.
+        weekdays = f"partition by {', '.join(keys)}, weekday order by promo"
+        same_weekday = f"over ({weekdays} rows between unbounded preceding and unbounded following)"
+        same_flag = f"over ({weekdays} range between current row and current row)"
+
+        def profile(window: str, condition: str = "true") -> str:
+            weekday_mean = f"avg(if(is_train, log_sales, null)) {same_weekday}"
+            return f"coalesce(avg(if(is_train and {condition}, log_sales, null)) {window}, {weekday_mean})"
+
+        columns = by_name(
+            profile=profile(same_flag),
+            profile_without_promo=profile(same_weekday, "promo = 0"),
+            profile_with_promo=profile(same_weekday, "promo = 1"),
+            last_train_week=f"max_by(log_sales, if(is_train, day_index, null)) {same_weekday}",
+        )
+        narrow = panel.select(*keys, "sale_date", "day_index", "n_days", "sales", "log_sales", "promo", "state_holiday")
+        days = with_split(narrow, settings).where(F.col("split_idx") >= WEEK)
+        days = days.withColumns(by_name(week_ago=f"lag(log_sales, {WEEK}) {in_order}", weekday="weekday(sale_date)"))
+        return cls(evaluation.with_naive_mae(days).withColumns(columns), settings)
+
+    @contextmanager
+    def cached(self) -> Iterator[Benchmarks]:
+        """The same benchmarks, computed once for a job that takes several results from them."""
+        with cached(self.days):
+            yield self
 
     def predictions(self) -> DataFrame:
         """Both benchmarks' predictions of every test day, in both modes."""
-        values = {
-            ("lag7", "one_step"): F.col("week_ago"),
-            ("lag7", "recursive"): F.col("last_train_week"),
-            **{("profile", mode): self._profile("repeat") for mode in MODES},
-        }
-        week_ago = F.lag("log_sales", WEEK).over(in_time_order(self.days))
-        days = evaluation.with_naive_mae(self.days.withColumn("week_ago", week_ago)).withColumns(self._columns)
-        return evaluation.as_predictions(evaluation.holdout_days(days).select("*", _stacked("mode", values)))
-
-    def scores(self) -> DataFrame:
-        """The scorecard of the predictions."""
-        return evaluation.scorecard(self.predictions())
+        return evaluation.as_predictions(evaluation.holdout_days(self.days).select("*", _stacked("mode", _PREDICTED)))
 
     def cards(self) -> DataFrame:
         """The model cards, which name each series' better benchmark."""
-        return _cards(self.scores())
-
-    def paths(
-        self, horizon: int, scenarios: Sequence[str] = ("repeat",), models: Sequence[str] = BENCHMARKS
-    ) -> DataFrame:
-        """Paths from each series' last day. Both benchmarks repeat one week, taken from the last seven days."""
-        values = {
-            (model, scenario): F.col("log_sales") if model == "lag7" else self._profile(scenario)
-            for model in models
-            for scenario in scenarios
-        }
+        return evaluation.model_cards(evaluation.scorecard(self.predictions()), BENCHMARKS, RANKING_DECIMALS)
+
+    def scenario_paths(self, model: str, horizon: int) -> DataFrame:
+        """One benchmark's path from each series' last day under each promotion scenario."""
         return (
-            recent_history(self.days.withColumns(self._columns), WEEK)
-            .select(*self.keys, "sale_date", _stacked("scenario", values))
-            .groupBy(*self.keys, "model", "scenario")
-            .agg(
-                F.max("sale_date").alias("last_date"),
-                repeat_to_length(ordered_list("pred_log", "sale_date"), F.lit(horizon)).alias("pred_logs"),
+            self.days.where(days_back() < WEEK)
+            .select("*", _stacked("scenario", {model: _REPEATED[model]}))
+            .groupBy(*series_keys(self.days), "model", "scenario")
+            .agg(F.max("sale_date").alias("last_date"), _path("pred_log", horizon))
+        )
+
+    def outlook(self, horizon: int) -> DataFrame:
+        """Both benchmarks' paths under 'repeat', with what bands and charts need, from a single pass over the days."""
+        keys, is_test = series_keys(self.days), ~F.col("is_train")
+
+        def outlook_of(model: str) -> Column:
+            one_step, recursive = F.col(_PREDICTED[model]["one_step"]), F.col(_PREDICTED[model]["recursive"])
+            return F.struct(
+                F.lit(model).alias("model"),
+                F.lit("repeat").alias("scenario"),
+                _path(_REPEATED[model]["repeat"], horizon),
+                measures.band_quantiles(F.when(is_test, F.col("log_sales") - one_step)).alias("residual_quantiles"),
+                measures.rmse(F.when(is_test, F.col("sales")), measures.to_sales(recursive)).alias("rmse"),
             )
+
+        both = F.array(*map(outlook_of, BENCHMARKS))
+        paths = (
+            self.days.where(is_test | (days_back() < CHART_DAYS))
+            .groupBy(*keys)
+            .agg(F.max("sale_date").alias("last_date"), forecasts.recent_sales(), both.alias("both"))
+            .select(*keys, "last_date", "recent_sales", F.inline_outer("both"))
         )
+        return evaluation.with_winner(evaluation.with_quantile_columns(paths), BENCHMARKS, RANKING_DECIMALS)
 
     def forecasts(self, horizons: Sequence[int]) -> DataFrame:
         """Banded daily forecasts of both benchmarks at each horizon, with the better one marked ``is_best``."""
-        paths = forecasts.with_model_cards(self.paths(max(horizons)), self.cards())
-        return forecasts.banded_rows(forecasts.for_horizons(paths, horizons))
+        return forecasts.banded_rows(forecasts.for_horizons(self.outlook(max(horizons)), horizons))
 
     def summaries(self) -> DataFrame:
         """One summary per series. Segments and promotion scenarios are those of 'profile'."""
-        predictions = materialize(self.predictions(), "benchmark-predictions")
+        predictions = self.predictions()
         scores = evaluation.scorecard(predictions)
         return build_summaries(
             scores,
-            _cards(scores),
+            evaluation.model_cards(scores, BENCHMARKS, RANKING_DECIMALS),
             store_insights(self.days),
             evaluation.error_segments(predictions, "profile"),
-            forecasts.promo_impact(self.paths(forecasts.SCENARIO_DAYS, ("none", "full"), ["profile"])),
+            forecasts.promo_impact(self.scenario_paths("profile", forecasts.SCENARIO_DAYS)),
             self.settings,
         )
-
-
-def _cards(scores: DataFrame) -> DataFrame:
-    return evaluation.model_cards(scores, BENCHMARKS, RANKING_DECIMALS)
-
-
-def _stacked(variant: str, values: dict[tuple[str, str], Column]) -> Column:
-    """A generator with one row of ``model``, ``variant`` and ``pred_log`` for each entry of ``values``."""
-    rows = (
-        F.struct(F.lit(model).alias("model"), F.lit(label).alias(variant), value.alias("pred_log"))
-        for (model, label), value in values.items()
-    )
-    return F.inline(F.array(*rows))

@@ -7,8 +7,6 @@ sales. That lets one set of trees serve stores of every size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from itertools import product
@@ -25,10 +23,12 @@ from storecast.functions.measures import mae, mean_where
 from storecast.models.family import History
 from storecast.operators.features import tree_inputs
 from storecast.operators.splits import fold_bounds, training_matrix
-from storecast.runtime import cached, concurrently
+from storecast.runtime import concurrently, materialize
 
 # Boosting runs several short jobs per tree, so partitions smaller than this cost more to schedule than to scan.
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 20_000
+
+TREES_PER_CHECKPOINT = 25
 
 _TRIAL_SCHEMA = pa.schema(
     {
@@ -50,22 +50,18 @@ def series_levels(history: History) -> DataFrame:
     return history.days.groupBy(*history.keys).agg(F.coalesce(level, F.lit(0.0)).alias("level"))
 
 
-@contextmanager
-def training_examples(history: History, levels: DataFrame) -> Iterator[DataFrame]:
-    """The centred train rows as MLlib's ``features`` and ``label``, cached for any number of fits."""
-    centred = (
-        history.days.where("is_train")
-        .join(levels, history.keys)
-        .withColumn("log_sales", F.col("log_sales") - F.col("level"))
-    )
-    examples = training_matrix(centred, history.stores, history.settings).select(
-        array_to_vector(F.array(*tree_inputs(history.settings))).alias("features"),
-        F.col("log_sales").alias("label"),
-        "day_index",
-        "split_idx",
-    )
-    with cached(examples):
-        yield examples.coalesce(max(1, math.ceil(examples.count() / MIN_ROWS_PER_TASK)))
+def training_examples(history: History, levels: DataFrame) -> DataFrame:
+    """The centred train rows as MLlib's ``features`` and ``label``.
+
+    They are read from a table, since each of the hundreds of jobs in a fit would otherwise ship the whole lineage.
+    """
+    inputs = tree_inputs(history.settings)
+    train_days = history.days.where("is_train")
+    centred = train_days.join(levels, history.keys).withColumn("log_sales", F.expr("log_sales - level"))
+    matrix = training_matrix(centred, history.stores, history.settings).withColumnRenamed("log_sales", "label")
+    stored = materialize(matrix.select("day_index", "split_idx", "label", *inputs), "examples")
+    examples = stored.select("day_index", "split_idx", "label", array_to_vector(F.array(*inputs)).alias("features"))
+    return examples.coalesce(max(1, math.ceil(stored.count() / MIN_ROWS_PER_TASK)))
 
 
 def boost(examples: DataFrame, settings: Settings) -> GBTRegressionModel:
@@ -80,6 +76,7 @@ def boost(examples: DataFrame, settings: Settings) -> GBTRegressionModel:
         subsamplingRate=trees.row_share,
         featureSubsetStrategy=str(float(trees.input_share)),
         seed=settings.seed,
+        checkpointInterval=TREES_PER_CHECKPOINT,
         validationIndicatorCol="is_watched",
         validationTol=trees.min_gain,
     )

@@ -13,30 +13,26 @@ from pyspark.sql import DataFrame
 from storecast.config import DEFAULTS, Settings
 from storecast.operators.future import OBSERVED, forecast_origins
 from storecast.operators.series import series_keys
-from storecast.operators.splits import ready_days
-from storecast.runtime import cached
+from storecast.operators.splits import with_ready_flag, with_split
+from storecast.runtime import cached, materialize
 from storecast.sources.table import Table
 from storecast.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class History:
-    """What models learn from: the panel, the cleaned store attributes, and the settings that split them."""
+    """What models learn from: the whole ``panel``, the split ``days`` of its ready series, and store attributes."""
 
     panel: DataFrame
+    days: DataFrame
     stores: DataFrame
-    settings: Settings = DEFAULTS
+    settings: Settings
 
     @property
     def keys(self) -> list[str]:
         """The columns that identify a series."""
         return series_keys(self.panel)
 
-    @property
-    def days(self) -> DataFrame:
-        """The split days of the ready series."""
-        return ready_days(self.panel, self.stores, self.settings)
-
     @property
     def origins(self) -> DataFrame:
         """The ready series' last days, as many as any model looks back."""
@@ -47,8 +43,9 @@ class History:
 def cached_history(panel: DataFrame, stores: DataFrame, settings: Settings = DEFAULTS) -> Iterator[History]:
     """A history that is cleaned and shuffled once, however many models then read it."""
     narrow = panel.select(*series_keys(panel), "sale_date", "day_index", "n_days", "sales", *OBSERVED)
-    with cached(narrow), cached(stores):
-        yield History(narrow, stores, settings)
+    stores = materialize(stores, "stores")
+    with cached(with_ready_flag(narrow, stores, settings)) as flagged:
+        yield History(flagged, with_split(flagged.where("is_ready"), settings), stores, settings)
 
 
 @dataclass(frozen=True)

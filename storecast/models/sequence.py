@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from storecast.config import Settings
 from storecast.functions.arrays import ordered_list
+from storecast.functions.sql_text import named
 from storecast.models.family import History
 from storecast.models.rollout import Predictor, RolledFamily, pack_runs, roll_forward
 from storecast.operators.features import with_known_inputs
 from storecast.operators.series import series_keys
 from storecast.operators.windows import CHANNELS, KNOWN_CHANNELS, fit_scalers, standardize, window_rows
-from storecast.runtime import materialize
+from storecast.runtime import cached, materialize
 
 
 class Examples(NamedTuple):
@@ -46,6 +47,18 @@ class WindowModel(NamedTuple):
     details: str
 
 
+def _packed_series(scaled: DataFrame, lookback: int) -> DataFrame:
+    """Per series, each day's window row and target in one flat array, and the number of windows in each stage."""
+    fits, validates = (f"day_index >= {lookback} and stage = '{stage}'" for stage in ("fit", "validation"))
+    counts = named(
+        n_fit=f"count_if({fits})",
+        n_validation=f"count_if({validates})",
+        zero_mse=f"avg(target * target) filter (where {validates})",
+    )
+    days = F.flatten(ordered_list(F.array_append("row", F.col("target")), "day_index"))
+    return window_rows(scaled).groupBy(*series_keys(scaled)).agg(*counts, days.alias("days"))
+
+
 def _as_matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
@@ -61,7 +74,7 @@ class WindowFamily(RolledFamily):
     @classmethod
     def fit(cls, history: History) -> Self:
         """Days reach a task once each and are viewed as windows there, so windows are never shuffled or stored."""
-        form, settings, keys = cls.form(), history.settings, history.keys
+        form, settings = cls.form(), history.settings
         lookback, n_channels = settings.lookback, len(CHANNELS)
 
         def fit_series(flat_days: np.ndarray, n_fit: int) -> dict[str, Any]:
@@ -76,22 +89,11 @@ class WindowFamily(RolledFamily):
             return pd.DataFrame(list(map(fit_series, days, n_fit)))
 
         train_days = with_known_inputs(history.days.where("is_train"), history.stores)
-        scalers = fit_scalers(train_days)
-        has_window = F.col("day_index") >= lookback
-        validates = has_window & (F.col("stage") == "validation")
-        fitted = (
-            window_rows(standardize(train_days, scalers))
-            .groupBy(*keys)
-            .agg(
-                F.count_if(has_window & (F.col("stage") == "fit")).alias("n_fit"),
-                F.count_if(validates).alias("n_validation"),
-                F.avg(F.when(validates, F.col("target") * F.col("target"))).alias("zero_mse"),
-                F.flatten(ordered_list(F.array_append("row", F.col("target")), "day_index")).alias("days"),
-            )
-            .withColumn("fit", fit_batch("days", "n_fit"))
-            .select(*keys, "n_fit", "n_validation", "zero_mse", "fit.*", F.lit(lookback).alias("lookback"))
-        )
-        return cls(materialize(fitted.join(scalers, keys), cls.name), settings)
+        with cached(fit_scalers(train_days)) as scalers:
+            series = _packed_series(standardize(train_days, scalers), lookback)
+            fitted = series.withColumn("fit", fit_batch("days", "n_fit")).select("*", "fit.*").drop("days", "fit")
+            table = fitted.withColumn("lookback", F.lit(lookback)).join(scalers, history.keys)
+            return cls(materialize(table, cls.name), settings)
 
     @property
     def lead_in(self) -> int:

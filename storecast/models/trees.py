@@ -115,10 +115,10 @@ class TreeModels(RolledFamily):
     def fit(cls, history: History, tune: bool = False) -> Self:
         model_id, settings, trials = uuid.uuid4().hex, history.settings, None
         levels = materialize(boosting.series_levels(history), "levels")
-        with boosting.training_examples(history, levels) as examples:
-            if tune:
-                settings, trials = boosting.tune(examples, settings)
-            ensemble = _ensemble_row(examples, settings, model_id)
+        examples = boosting.training_examples(history, levels)
+        if tune:
+            settings, trials = boosting.tune(examples, settings)
+        ensemble = _ensemble_row(examples, settings, model_id)
         return cls(levels.withColumn("model_id", F.lit(model_id)), settings, ensemble, trials)
 
     def save(self, workspace: Workspace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +31,14 @@ YEARS_AHEAD = 2
 def holiday_calendar(years: DataFrame) -> DataFrame:
     """The holidays of each ``year``. Where a movable holiday falls on a fixed one, the fixed one counts."""
 
-    def holiday(day: Column, code: str, name: str) -> Column:
-        return F.struct(day.alias("holiday_date"), F.lit(code).alias("code"), F.lit(name).alias("holiday_name"))
+    def holidays(entries: Iterable[tuple[str, str, str]]) -> Column:
+        fields = (f"'holiday_date', {day}, 'code', '{code}', 'holiday_name', '{name}'" for day, code, name in entries)
+        return F.array(*(F.expr(f"named_struct({holiday})") for holiday in fields))
 
-    fixed = [
-        holiday(F.make_date("year", F.lit(month), F.lit(day)), code, name)
-        for (month, day), (code, name) in FIXED_HOLIDAYS.items()
-    ]
-    movable = [holiday(F.date_add("easter", days), EASTER_CODE, name) for days, name in EASTER_HOLIDAYS.items()]
-    unclaimed = F.filter(F.array(*movable), lambda day: ~F.array_contains("fixed.holiday_date", day["holiday_date"]))
-    anchors = years.select(easter_sunday(F.col("year")).alias("easter"), F.array(*fixed).alias("fixed"))
+    fixed = holidays((f"make_date(year, {month}, {day})", *labels) for (month, day), labels in FIXED_HOLIDAYS.items())
+    movable = holidays((f"date_add(easter, {days})", EASTER_CODE, name) for days, name in EASTER_HOLIDAYS.items())
+    unclaimed = F.filter(movable, lambda day: ~F.array_contains("fixed.holiday_date", day["holiday_date"]))
+    anchors = years.select(easter_sunday("year").alias("easter"), fixed.alias("fixed"))
     return anchors.select(F.inline(F.concat("fixed", unclaimed)))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.functions import cells
-from storecast.functions.dates import iso_weekday
+from storecast.functions.sql_text import by_name, named
 from storecast.operators.series import series_keys
 
 # The figures of a store day: the raw column that each is read from, and its type.
@@ -34,16 +36,19 @@ STORE_ATTRIBUTES = (
 
 def valid_reports(raw: DataFrame) -> DataFrame:
     """The raw rows that name a store and a real date, with ``sale_date`` typed. Repeats stay."""
-    dated = raw.withColumn("sale_date", cells.read_date(F.col("sale_date")))
-    return dated.where(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
+    valid = raw.where(f"store_id is not null and {cells.is_date('sale_date')}")
+    return valid.withColumns(by_name(sale_date="try_cast(sale_date as date)"))
 
 
 def invalid_reports(raw: DataFrame) -> DataFrame:
     """Each report that cleaning drops, once and as it was delivered, with the ``reason``."""
-    date_cell = F.col("sale_date")
-    date_fault = F.when(cells.is_blank(date_cell), "missing_date").otherwise("unreadable_date")
-    reason = F.when(F.col("store_id").isNull(), "missing_store").when(cells.read_date(date_cell).isNull(), date_fault)
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
+    reason = f"""case
+        when store_id is null then 'missing_store'
+        when {cells.is_date("sale_date")} then null
+        when {cells.is_blank("sale_date")} then 'missing_date'
+        else 'unreadable_date'
+    end"""
+    return raw.withColumns(by_name(reason=reason)).where("reason is not null").distinct()
 
 
 def first_per_day(rows: DataFrame, *precedence: Column) -> DataFrame:
@@ -53,7 +58,7 @@ def first_per_day(rows: DataFrame, *precedence: Column) -> DataFrame:
     day, and the days of a store that reports all day long go to different tasks.
     """
     same_day = Window.partitionBy(*series_keys(rows), "sale_date").orderBy(*precedence)
-    return rows.withColumn("_place", F.row_number().over(same_day)).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", F.row_number().over(same_day)).where("_place = 1").drop("_place")
 
 
 def latest_reports(reports: DataFrame, *tie_breakers: Column) -> DataFrame:
@@ -62,49 +67,41 @@ def latest_reports(reports: DataFrame, *tie_breakers: Column) -> DataFrame:
 
 
 def typed_facts() -> list[Column]:
-    """The facts of a day, read from the raw text columns. The weekday is taken from the date."""
-    facts = {name: cells.read_figure(F.col(source), kind) for name, (source, kind) in FIGURE_SOURCES.items()}
-    facts["state_holiday"] = cells.read_holiday_code(F.col("state_holiday"))
-    return [*(facts[name].alias(name) for name in DAY_FACTS), iso_weekday(F.col("sale_date")).alias("iso_weekday")]
+    """The facts of a day, read from the raw text columns. The weekday is taken from the date, Monday 1."""
+    facts = {name: cells.read_figure(source, kind) for name, (source, kind) in FIGURE_SOURCES.items()}
+    facts["state_holiday"] = cells.read_holiday_code("state_holiday")
+    return named(**{name: facts[name] for name in DAY_FACTS}, iso_weekday="weekday(sale_date) + 1")
 
 
 def clean_reports(raw: DataFrame) -> DataFrame:
     """One typed row per store and date, from the valid report that counts. Unreadable figures become 0."""
     return latest_reports(valid_reports(raw)).select(
-        *series_keys(raw),
-        "sale_date",
-        "report_id",
-        "received_at",
-        *typed_facts(),
-        cells.null_if_empty(F.col("note")).alias("note"),
+        *series_keys(raw), "sale_date", "report_id", "received_at", *typed_facts(), *named(note="nullif(note, '')")
     )
 
 
 def plausible_attributes(stores: DataFrame) -> DataFrame:
     """Replace empty text and impossible distances, months, weeks and years by null."""
-
-    def within(name: str, low: int, high: int) -> Column:
-        return F.when(F.col(name).between(low, high), F.col(name))
-
-    distance = F.col("competition_distance")
-    return stores.withColumns(
-        {
-            **{name: cells.null_if_empty(F.col(name)) for name in ("store_type", "assortment", "promo2_months")},
-            # Spark sorts NaN above infinity, so the upper limit excludes both.
-            "competition_distance": F.when((distance >= 0) & (distance < float("inf")), distance),
-            "competition_since_month": within("competition_since_month", 1, 12),
-            "competition_since_year": within("competition_since_year", cells.FIRST_YEAR, cells.LAST_YEAR),
-            "promo2_since_week": within("promo2_since_week", 1, 53),
-            "promo2_since_year": within("promo2_since_year", cells.FIRST_YEAR, cells.LAST_YEAR),
-        }
-    )
+    a_year = f"between {cells.FIRST_YEAR} and {cells.LAST_YEAR}"
+    rules = {
+        "store_type": "!= ''",
+        "assortment": "!= ''",
+        # Spark sorts NaN above infinity, so the upper limit excludes both.
+        "competition_distance": f"between 0 and {sys.float_info.max}",
+        "competition_since_month": "between 1 and 12",
+        "competition_since_year": a_year,
+        "promo2_since_week": "between 1 and 53",
+        "promo2_since_year": a_year,
+        "promo2_months": "!= ''",
+    }
+    return stores.withColumns(by_name(**{name: f"if({name} {rule}, {name}, null)" for name, rule in rules.items()}))
 
 
 def clean_metadata(store_file: DataFrame) -> DataFrame:
     """One row of usable attributes per store, from its first row in the file; ``n_rows`` counts all its rows."""
     first_rows = (
-        store_file.where(F.col("store_id").isNotNull())
+        store_file.where("store_id is not null")
         .groupBy("store_id")
-        .agg(F.min_by(F.struct(*STORE_ATTRIBUTES), "row_id").alias("first"), F.count("*").alias("n_rows"))
+        .agg(*named(first_row=f"min_by(struct({', '.join(STORE_ATTRIBUTES)}), row_id)", n_rows="count(*)"))
     )
-    return plausible_attributes(first_rows.select("store_id", "first.*", "n_rows"))
+    return plausible_attributes(first_rows.select("store_id", "first_row.*", "n_rows"))

@@ -6,7 +6,7 @@ before the day; in mode 'recursive' it sees only the train days and then its own
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from storecast.config import WEEK
 from storecast.functions import measures
 from storecast.functions.cells import NO_HOLIDAY
 from storecast.functions.measures import QUANTILES, RANKING_DECIMALS
+from storecast.functions.sql_text import named
 from storecast.operators.series import in_time_order, series_keys, whole
 
 METRICS = ("mae", "rmse", "mape", "mase")
@@ -81,15 +82,14 @@ def scorecard(predictions: DataFrame) -> DataFrame:
         F.max("naive_mae").alias("naive_mae"),
         *_error_measures(),
         measures.mase(F.col("actual_sales"), F.col("predicted_sales"), F.col("naive_mae")).alias("mase"),
-        # Interpolating between nearly equal residuals can swap two quantiles in the last digit.
-        F.sort_array(F.percentile("residual", list(QUANTILES.values()))).alias("residual_quantiles"),
+        measures.band_quantiles("residual").alias("residual_quantiles"),
     )
     return with_quantile_columns(scores)
 
 
 def with_quantile_columns(scores: DataFrame) -> DataFrame:
     """Spread the array ``residual_quantiles`` over one column per quantile."""
-    return scores.withColumns({name: F.col("residual_quantiles")[i] for i, name in enumerate(QUANTILES)})
+    return scores.withColumns({name: F.expr(f"residual_quantiles[{i}]") for i, name in enumerate(QUANTILES)})
 
 
 def error_metrics(predictions: DataFrame) -> DataFrame:
@@ -102,27 +102,33 @@ def residual_quantiles(predictions: DataFrame) -> DataFrame:
     return scorecard(predictions).select(*series_keys(predictions), "model", "mode", "n_test", *QUANTILES)
 
 
-def model_cards(
-    scores: DataFrame, preference: Sequence[str], decimals: int | None = None, band_mode: str = "one_step"
-) -> DataFrame:
-    """One row per series and model: recursive metrics, the quantiles for its bands, and whether it ``is_best``.
+def _from_row_where(condition: str, names: Iterable[str]) -> list[Column]:
+    """Aggregates: the named columns of the group's one row that meets the condition."""
+    return named(**{name: f"max({name}) filter (where {condition})" for name in names})
 
-    The lowest recursive RMSE wins, compared at ``decimals`` if given; ties go by the order of ``preference``.
-    """
-    keys = series_keys(scores)
 
-    def in_mode(mode: str, names: Sequence[str]) -> list[Column]:
-        return [F.max(F.when(F.col("mode") == mode, F.col(name))).alias(name) for name in names]
+def with_winner(cards: DataFrame, preference: Sequence[str], decimals: int | None = None) -> DataFrame:
+    """Mark the model with each series' lowest ``rmse`` as ``is_best``, and add the RMSE of the next best.
 
+    Errors are compared at ``decimals`` if given; ties go by the order of ``preference``.
+    """
     error = F.col("rmse") if decimals is None else F.round("rmse", decimals)
     tie_break = F.array_position(F.lit(list(preference)), F.col("model"))
-    best_first = Window.partitionBy(*keys).orderBy(error.asc_nulls_last(), tie_break)
-    ranking = {"is_best": F.row_number().over(best_first) == 1, "runner_up_rmse": F.lead("rmse").over(best_first)}
-    return (
-        scores.groupBy(*keys, "model")
-        .agg(*in_mode("recursive", ("test_start", "test_end", "n_test", *METRICS)), *in_mode(band_mode, QUANTILES))
-        .withColumns(ranking)
+    best_first = Window.partitionBy(*series_keys(cards)).orderBy(error.asc_nulls_last(), tie_break)
+    return cards.withColumns(
+        {"is_best": F.row_number().over(best_first) == 1, "runner_up_rmse": F.lead("rmse").over(best_first)}
+    )
+
+
+def model_cards(
+    scores: DataFrame, preference: Sequence[str], decimals: int | None = None, band_mode: str = "one_step"
+) -> DataFrame:
+    """One row per series and model: recursive metrics, the quantiles for its bands, and whether it ``is_best``."""
+    cards = scores.groupBy(*series_keys(scores), "model").agg(
+        *_from_row_where("mode = 'recursive'", ("test_start", "test_end", "n_test", *METRICS)),
+        *_from_row_where(f"mode = '{band_mode}'", QUANTILES),
     )
+    return with_winner(cards, preference, decimals)
 
 
 def leaderboard(cards: DataFrame) -> DataFrame:
@@ -134,15 +140,11 @@ def leaderboard(cards: DataFrame) -> DataFrame:
 
 def model_comparison(cards: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per series: its test window, every model's recursive RMSE, and the best model with its metrics."""
-
-    def of_best(name: str) -> Column:
-        return F.max(F.when(F.col("is_best"), F.col(name)))
-
     return cards.groupBy(*series_keys(cards)).agg(
-        *(of_best(name).alias(name) for name in ("test_start", "test_end", "n_test")),
-        *(F.max(F.when(F.col("model") == model, F.col("rmse"))).alias(f"rmse_{model}") for model in models),
-        of_best("model").alias("best_model"),
-        *(of_best(name).alias(name) for name in METRICS),
+        *_from_row_where("is_best", ("test_start", "test_end", "n_test")),
+        *named(**{f"rmse_{model}": f"max(rmse) filter (where model = '{model}')" for model in models}),
+        *named(best_model="max(model) filter (where is_best)"),
+        *_from_row_where("is_best", METRICS),
     )
 
 

@@ -72,7 +72,7 @@ def store_constants(stores: DataFrame) -> DataFrame:
         F.log1p(F.coalesce("competition_distance", F.lit(0.0))).alias("log_competition_distance"),
         opening.alias("competitor_opening"),
         F.when(F.col("promo2_enrolled") == 1, joined_in).alias("promo2_first_week"),
-        store_rules.month_bits(F.col("promo2_months")).alias("promo2_month_bits"),
+        store_rules.month_bits("promo2_months").alias("promo2_month_bits"),
     )
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from storecast.functions import measures
 from storecast.functions.dates import week_start
 from storecast.functions.measures import BOUNDS, FIGURES, QUANTILES
-from storecast.operators.panel import CHART_DAYS, recent_history
-from storecast.operators.series import series_keys, union_all
+from storecast.functions.sql_text import by_name
+from storecast.operators.panel import CHART_DAYS, days_back
+from storecast.operators.series import series_keys
 
 PREVIEW_DAYS = 10
 
@@ -50,13 +51,12 @@ def daily_rows(paths: DataFrame) -> DataFrame:
     return steps.withColumns(per_day).drop("_index", "pred_logs", "standard_errors")
 
 
-def banded_rows(paths: DataFrame) -> DataFrame:
-    """Daily rows with the point forecast and its 80% and 95% bands in sales units.
+def with_bands(rows: DataFrame) -> DataFrame:
+    """Add the point forecast and its 80% and 95% bands in sales units to rows with a ``pred_log``.
 
-    Bands are Gaussian where the path has standard errors, and come from the residual quantiles of its model card
-    elsewhere. Nothing is clipped.
+    Bands are Gaussian where a row has a standard error ``se``, and come from the residual quantiles of its model
+    card elsewhere. Nothing is clipped.
     """
-    rows = daily_rows(paths)
     columns, choices = rows.columns, []
     if "se" in columns:
         choices.append(measures.gaussian_offsets(F.col("se")))
@@ -66,6 +66,11 @@ def banded_rows(paths: DataFrame) -> DataFrame:
     return rows.withColumns(measures.banded(F.col("pred_log"), offsets))
 
 
+def banded_rows(paths: DataFrame) -> DataFrame:
+    """The paths' daily rows with their bands."""
+    return with_bands(daily_rows(paths))
+
+
 def total_sales(pred_logs: Column) -> Column:
     """The sales that a path adds up to."""
     return F.aggregate(pred_logs, F.lit(0.0), lambda total, value: total + measures.to_sales(value))
@@ -101,16 +106,25 @@ def forecast_preview(forecasts: DataFrame, days: int = PREVIEW_DAYS) -> DataFram
     return first_days.select(*series_keys(forecasts), "model", "step", "forecast_date", *FIGURES)
 
 
-def history_with_forecast(panel: DataFrame, forecasts: DataFrame, history_days: int = CHART_DAYS) -> DataFrame:
-    """One timeline per series for charts: its last days of sales, then one banded forecast."""
-    keys = series_keys(panel)
-    history = recent_history(panel, history_days).select(
-        *keys, F.col("sale_date").alias("timeline_date"), F.lit("history").alias("kind"), "sales"
-    )
-    future = forecasts.select(
-        *keys, F.col("forecast_date").alias("timeline_date"), F.lit("forecast").alias("kind"), "model", *FIGURES
+def recent_sales(days: int = CHART_DAYS) -> Column:
+    """Aggregate over a series' panel days: the array ``recent_sales`` of its last ``days``, newest first."""
+    recent = F.when(days_back() < days, F.struct(days_back(), "sales"))
+    return F.sort_array(F.collect_list(recent))["sales"].alias("recent_sales")
+
+
+def history_with_forecast(paths: DataFrame) -> DataFrame:
+    """One timeline per path for charts: the days of its ``recent_sales``, then its banded forecast."""
+    per_day = by_name(
+        timeline_date="date_add(last_date, step)",
+        kind="if(step > 0, 'forecast', 'history')",
+        sales="get(recent_sales, -step)",
+        model="if(step > 0, model, null)",
+        pred_log="get(pred_logs, step - 1)",
+        se="get(standard_errors, step - 1)" if "standard_errors" in paths.columns else "double(null)",
     )
-    return union_all([history, future])
+    steps = paths.selectExpr("*", "explode(sequence(1 - size(recent_sales), size(pred_logs))) as step")
+    timeline = with_bands(steps.withColumns(per_day))
+    return timeline.select(*series_keys(paths), "timeline_date", "kind", "sales", "model", *FIGURES)
 
 
 def stock_plan(forecasts: DataFrame) -> DataFrame:

@@ -88,13 +88,18 @@ def promo_distribution(panel: DataFrame) -> DataFrame:
 
 
 def promo_timing(reports: DataFrame) -> DataFrame:
-    """The promotion lift per series and weekday, ranked. Only open days of the same weekday are compared."""
+    """The promotion lift per series and weekday, ranked. Only open days of the same weekday are compared.
+
+    One shuffle by series serves both the grouping and the ranking.
+    """
     keys = series_keys(reports)
     sales, promoted = F.col("sales"), F.col("promo") == 1
     best_first = Window.partitionBy(*keys).orderBy(F.round("lift_pct", RANKING_DECIMALS).desc(), "day_of_week")
     return (
         _with_plain_promo_flag(reports)
         .where(F.col("is_open") == 1)
+        .select(*keys, "sale_date", "sales", "promo")
+        .repartition(*keys)
         .groupBy(*keys, F.weekday("sale_date").alias("day_of_week"))
         .agg(
             F.count_if(promoted).alias("n_promo"),
@@ -112,7 +117,7 @@ def segment_insights(insights: DataFrame, stores: DataFrame) -> DataFrame:
     """Store insights rolled up by store type and assortment, by type alone, and for the chain."""
     keys = series_keys(insights)
     grain = F.when(F.grouping("store_type") == 1, "chain").when(F.grouping("assortment") == 1, "type")
-    return (
+    segments = (
         insights.join(stores.select(*keys, "store_type", "assortment"), keys, "left")
         .rollup("store_type", "assortment")
         .agg(
@@ -125,6 +130,7 @@ def segment_insights(insights: DataFrame, stores: DataFrame) -> DataFrame:
             F.avg("holiday_delta_pct").alias("avg_holiday_delta_pct"),
         )
     )
+    return segments.select("grain", *segments.drop("grain").columns)
 
 
 def pooled_promo_quartiles(panel: DataFrame, stores: DataFrame) -> DataFrame:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.config import DEFAULTS, Settings
 from storecast.functions.cells import NO_HOLIDAY
-from storecast.functions.dates import iso_weekday
 from storecast.functions.measures import to_log
+from storecast.functions.sql_text import by_name
 from storecast.operators.cleaning import FIGURE_SOURCES, STORE_ATTRIBUTES
-from storecast.operators.series import in_time_order, series_keys, whole
+from storecast.operators.series import series_keys, window_clauses
 
 # A day without a report is a closed day.
 CLOSED_DAY = {**dict.fromkeys(FIGURE_SOURCES, 0), "state_holiday": NO_HOLIDAY}
@@ -25,8 +25,8 @@ CHART_DAYS = 120
 
 def forward_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls in ``columns`` by the series' most recent earlier value."""
-    so_far = in_time_order(rows).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    in_order, _ = window_clauses(rows)
+    return rows.withColumns(by_name(**{name: f"last(`{name}`) ignore nulls {in_order}" for name in columns}))
 
 
 def fill_missing_days(reports: DataFrame) -> DataFrame:
@@ -35,48 +35,38 @@ def fill_missing_days(reports: DataFrame) -> DataFrame:
     Also adds ``is_gap``, ``day_index`` (from 0) and the series' length ``n_days``. Each report emits the gap
     that follows it, so no calendar is joined and the rows stay partitioned by series for the steps to come.
     """
-    timeline = in_time_order(reports)
-    day = F.col("sale_date")
-    first_day, last_day = F.first(day).over(whole(timeline)), F.last(day).over(whole(timeline))
-    spans = reports.withColumns(
-        {
-            "_gap_length": F.coalesce(F.datediff(F.lead(day).over(timeline), day) - 1, F.lit(0)),
-            "day_index": F.datediff(day, first_day),
-            "n_days": F.datediff(last_day, first_day) + 1,
-        }
+    in_order, whole_series = window_clauses(reports)
+    first_day, last_day = f"first(sale_date) {whole_series}", f"last(sale_date) {whole_series}"
+    positions = by_name(
+        _gap_length=f"coalesce(datediff(lead(sale_date) {in_order}, sale_date) - 1, 0)",
+        day_index=f"datediff(sale_date, {first_day})",
+        n_days=f"datediff({last_day}, {first_day}) + 1",
     )
-    offset = F.col("_offset")
-    is_gap = offset > 0
-    gap_values = {**CLOSED_DAY, **dict.fromkeys(PROVENANCE)}
-    present = [name for name in reports.columns if name in gap_values]
-    return (
-        spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), "_gap_length")))
-        .withColumns(
-            {
-                "sale_date": F.date_add(day, offset),
-                "day_index": F.col("day_index") + offset,
-                "is_gap": is_gap,
-                **{name: F.when(is_gap, gap_values[name]).otherwise(F.col(name)) for name in present},
-            }
-        )
-        .drop("_gap_length", "_offset")
+    gap_values = {name: repr(value) for name, value in CLOSED_DAY.items()} | dict.fromkeys(PROVENANCE, "null")
+    days = by_name(
+        sale_date="date_add(sale_date, _offset)",
+        day_index="day_index + _offset",
+        is_gap="_offset > 0",
+        **{name: f"if(_offset > 0, {gap_values[name]}, {name})" for name in reports.columns if name in gap_values},
     )
+    spans = reports.withColumns(positions).selectExpr("*", "explode(sequence(0, _gap_length)) as _offset")
+    return spans.withColumns(days).drop("_gap_length", "_offset")
 
 
 def with_log_target(days: DataFrame) -> DataFrame:
-    """Add ``log_sales``, which all models predict, and the weekday of each date."""
-    return days.withColumns({"iso_weekday": iso_weekday(F.col("sale_date")), "log_sales": to_log(F.col("sales"))})
+    """Add ``log_sales``, which all models predict, and the weekday of each date, Monday 1."""
+    return days.withColumns({"iso_weekday": F.expr("weekday(sale_date) + 1"), "log_sales": to_log("sales")})
 
 
 def daily_panel(reports: DataFrame) -> DataFrame:
-    """The panel of cleaned reports, with notes carried forward if there are any."""
-    notes = [name for name in reports.columns if name == "note"]
-    return with_log_target(fill_missing_days(forward_fill(reports, notes)))
+    """The panel of cleaned reports. Free text, such as the note, is carried forward until there is a new one."""
+    free_text = [name for name, kind in reports.dtypes if kind == "string" and name not in CLOSED_DAY]
+    return with_log_target(fill_missing_days(forward_fill(reports, free_text)))
 
 
 def days_back() -> Column:
     """A panel row's distance from the last day of its series."""
-    return F.col("n_days") - 1 - F.col("day_index")
+    return F.expr("n_days - 1 - day_index")
 
 
 def recent_history(panel: DataFrame, days: int = CHART_DAYS) -> DataFrame:

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from storecast.functions.sql_text import listed
+
 KEY_COLUMNS = ("upload_id", "store_id")
 
 # The most stores that ``select_stores`` turns into a filter.
@@ -28,9 +30,9 @@ def series_keys(frame: DataFrame) -> list[str]:
     return [key for key in KEY_COLUMNS if key in columns]
 
 
-def in_time_order(frame: DataFrame, *within: str | Column) -> WindowSpec:
-    """A window over each series, or over each part of it named by ``within``, oldest day first."""
-    return Window.partitionBy(*series_keys(frame), *within).orderBy("sale_date")
+def in_time_order(frame: DataFrame) -> WindowSpec:
+    """A window over each series, oldest day first."""
+    return Window.partitionBy(*series_keys(frame)).orderBy("sale_date")
 
 
 def whole(window: WindowSpec) -> WindowSpec:
@@ -38,6 +40,12 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def window_clauses(frame: DataFrame) -> tuple[str, str]:
+    """``in_time_order`` and its ``whole`` as SQL clauses."""
+    order = f"partition by {', '.join(series_keys(frame))} order by sale_date"
+    return f"over ({order})", f"over ({order} rows between unbounded preceding and unbounded following)"
+
+
 def select_stores(frame: DataFrame, stores: DataFrame | Iterable[int] | None) -> DataFrame:
     """Keep the stores named in a list or in the ``store_id`` column of a table; ``None`` keeps all.
 
@@ -47,12 +55,12 @@ def select_stores(frame: DataFrame, stores: DataFrame | Iterable[int] | None) ->
     if stores is None:
         return frame
     if isinstance(stores, DataFrame):
-        named = stores.select("store_id").dropna().distinct()
-        stores = [row.store_id for row in named.take(MAX_LISTED_STORES + 1)]
+        wanted = stores.select("store_id").dropna().distinct()
+        stores = [row.store_id for row in wanted.take(MAX_LISTED_STORES + 1)]
         if len(stores) > MAX_LISTED_STORES:
-            return frame.join(named, "store_id").select(*frame.columns)
-    listed = ", ".join(str(int(store_id)) for store_id in stores)
-    return frame.where(f"store_id in ({listed})" if listed else "false")
+            return frame.join(wanted, "store_id").select(*frame.columns)
+    ids = listed(map(int, stores))
+    return frame.where(f"store_id in ({ids})" if ids else "false")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

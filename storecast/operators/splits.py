@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.config import DEFAULTS, Settings
+from storecast.functions.sql_text import by_name
 from storecast.operators.features import history_inputs, with_history_inputs, with_known_inputs
 from storecast.operators.series import series_keys
 
 
-def _leading_share(length: Column, share: float) -> Column:
-    return F.floor(length * share).cast("int")
+def _leading_share(length: str, share: float) -> str:
+    return f"int(floor({length} * double({share})))"
 
 
 def with_split(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -19,19 +20,23 @@ def with_split(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     The stages are 'fit', 'validation' and 'test'; the first two make up the train days.
     """
-    position = F.col("day_index")
-    split_idx = _leading_share(F.col("n_days"), settings.split_ratio)
-    fit_days = _leading_share(split_idx, 1 - settings.validation_share)
-    stage = F.when(position < fit_days, "fit").when(position < split_idx, "validation").otherwise("test")
-    return panel.withColumns({"split_idx": split_idx, "is_train": position < split_idx, "stage": stage})
+    n_train = _leading_share("n_days", settings.split_ratio)
+    n_fit = _leading_share(n_train, 1 - settings.validation_share)
+    stage = f"case when day_index < {n_fit} then 'fit' when day_index < {n_train} then 'validation' else 'test' end"
+    return panel.withColumns(by_name(split_idx=n_train, is_train=f"day_index < {n_train}", stage=stage))
 
 
-def ready_days(panel: DataFrame, stores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The split panel of the series that can be modelled: those with metadata and enough history."""
+def with_ready_flag(panel: DataFrame, stores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``is_ready``: whether the day's series has the metadata and the history to be modelled."""
     keys = series_keys(panel)
-    long_enough = panel.where(F.col("n_days") >= settings.required_days)
     # Spark would push a semi join down to the raw reports, where a single store can fill a partition.
-    return with_split(long_enough.join(stores.select(*keys), keys), settings)
+    joined = panel.join(stores.selectExpr(*keys, "true as is_ready"), keys, "left")
+    return joined.withColumn("is_ready", F.expr(f"is_ready is not null and n_days >= {settings.required_days}"))
+
+
+def ready_days(panel: DataFrame, stores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The split panel of the series that can be modelled."""
+    return with_split(with_ready_flag(panel, stores, settings).where("is_ready").drop("is_ready"), settings)
 
 
 def training_matrix(days: DataFrame, stores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,11 +65,11 @@ def fold_bounds(fold: int | Column, settings: Settings = DEFAULTS) -> tuple[Colu
 
 def expanding_folds(spans: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The sizes and dates of the cross-validation folds of each long enough series in ``date_spans``."""
-    n_days = F.datediff("last_date", "first_date") + 1
-    folds = spans.where(n_days >= settings.required_days).select(
+    n_days = "(datediff(last_date, first_date) + 1)"
+    folds = spans.where(f"{n_days} >= {settings.required_days}").selectExpr(
         "*",
-        _leading_share(n_days, settings.split_ratio).alias("split_idx"),
-        F.explode(F.lit(list(range(settings.trees.folds)))).alias("fold"),
+        f"{_leading_share(n_days, settings.split_ratio)} as split_idx",
+        f"explode(sequence(0, {settings.trees.folds - 1})) as fold",
     )
     start, end = fold_bounds(F.col("fold"), settings)
     return folds.select(

@@ -3,3 +3,22 @@
 A query whose job writes tables does so in a new workspace under ``spark.checkpoint.dir``. To keep the tables in
 a place of your choice, call the job in ``storecast.plans`` or ``storecast.streaming``.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storecast.queries import analysis, benchmarks, cleaning, features, jobs, models, streams, uploads
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package, by name."""
+    return {
+        name: query
+        for module in (cleaning, features, analysis, benchmarks, uploads, streams, models, jobs)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -87,9 +87,7 @@ def forecast_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's last 120 days and its better benchmark's next 30, as one timeline."""
-    panel = Chain(spark, data_dir).panel()
-    benchmarks = Benchmarks(panel)
-    return forecasts.history_with_forecast(benchmarks.days, benchmarks.forecasts([MONTH]).where("is_best"))
+    return forecasts.history_with_forecast(Chain(spark, data_dir).benchmarks().outlook(MONTH).where("is_best"))
 
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +120,7 @@ def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     chain, workspace = Chain(spark, data_dir), Workspace.scratch(spark, "publish")
     forecast_files.publish_forecasts(chain.benchmarks().forecasts(DEFAULTS.horizons), workspace.for_run("initial"))
     merged = combine_reports(chain.reports(), chain.reports("store_day_updates"))
-    refreshed = Benchmarks(daily_panel(select_stores(merged, chain.read("retrain_requests"))))
+    refreshed = Benchmarks.over(daily_panel(select_stores(merged, chain.read("retrain_requests"))))
     forecast_files.publish_forecasts(refreshed.forecasts(DEFAULTS.horizons), workspace.for_run("refresh"))
     return (
         forecast_files.read_forecasts(workspace)
@@ -142,7 +140,8 @@ def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of each store's nested summary, read back from the JSON that it was written to."""
     workspace = Workspace.scratch(spark, "summaries")
-    catalog.write_summaries(Chain(spark, data_dir).benchmarks().summaries(), workspace)
+    with Chain(spark, data_dir).benchmarks().cached() as benchmarks:
+        catalog.write_summaries(benchmarks.summaries(), workspace)
 
     def score(model: Column | str, mode: str) -> Column:
         return F.filter("scores", lambda entry: (entry["model"] == model) & (entry["mode"] == mode))[0]

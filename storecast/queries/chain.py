@@ -42,7 +42,7 @@ class Chain(RawTables):
 
     def benchmarks(self) -> Benchmarks:
         """The benchmark models over the panel."""
-        return Benchmarks(self.panel())
+        return Benchmarks.over(self.panel())
 
     def history(self) -> AbstractContextManager[History]:
         """The panel and store attributes, cached for training."""

@@ -2,7 +2,8 @@ SELECT
     store_id,
     nullif(store_type, '') AS store_type,
     nullif(assortment, '') AS assortment,
-    if(isfinite(competition_distance) AND competition_distance >= 0, competition_distance, NULL) AS competition_distance,
+    if(isfinite(competition_distance) AND competition_distance >= 0, competition_distance, NULL)
+        AS competition_distance,
     if(competition_since_month BETWEEN 1 AND 12, competition_since_month, NULL) AS competition_since_month,
     if(competition_since_year BETWEEN 1678 AND 2261, competition_since_year, NULL) AS competition_since_year,
     promo2_enrolled,

@@ -1,6 +1,7 @@
 -- uses: history_panel, differenced_series
 WITH RECURSIVE rolled AS (
-    SELECT store_id, 0 AS step, max(sale_date) AS day, list(log_sales ORDER BY sale_date DESC)[:8] AS recent, 0 AS growth
+    SELECT
+        store_id, 0 AS step, max(sale_date) AS day, list(log_sales ORDER BY sale_date DESC)[:8] AS recent, 0 AS growth
     FROM history_panel
     WHERE n_days >= 9
     GROUP BY store_id

@@ -1,7 +1,9 @@
 -- uses: trend_volatility, monthly_profile, promo_distribution, autocorrelation, partial_autocorrelation, seasonal_decomposition, feature_correlation
 SELECT *
 FROM (
-    SELECT store_id, count(*) AS n_days, last(std_30 ORDER BY sale_date) AS last_std_30 FROM trend_volatility GROUP BY ALL
+    SELECT store_id, count(*) AS n_days, last(std_30 ORDER BY sale_date) AS last_std_30
+    FROM trend_volatility
+    GROUP BY ALL
 )
 JOIN (SELECT store_id, first(month ORDER BY avg_sales DESC, month) AS peak_month FROM monthly_profile GROUP BY ALL)
     USING (store_id)

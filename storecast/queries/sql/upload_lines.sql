@@ -10,7 +10,8 @@ FROM (
     FROM (
         SELECT
             upload_id, file,
-            [line FOR line IN regexp_split_to_array(regexp_replace(text, '^\x{FEFF}', ''), '\r?\n') IF line != ''] AS lines
+            [line FOR line IN regexp_split_to_array(regexp_replace(text, '^\x{FEFF}', ''), '\r?\n') IF line != '']
+                AS lines
         FROM (SELECT upload_id, unnest(['train', 'store']) AS file, unnest([train_csv, store_csv]) AS text FROM uploads)
     )
 )

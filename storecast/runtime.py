@@ -27,13 +27,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder on storage that the whole cluster shares.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="storecast-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="storecast-")
+    if context.getCheckpointDir() is None:
+        # MLlib cuts the lineage of long fits only if the context has such a folder.
+        context.setCheckpointDir(root)
     return f"{root.rstrip('/')}/storecast-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once into shared scratch space and return it from there, with its lineage cut."""
+    """Write ``frame`` to scratch space and return it from there: computed once, of known size, read by column."""
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
     frame.write.parquet(path)

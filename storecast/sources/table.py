@@ -85,13 +85,13 @@ class Table:
                 age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("version")))
                 changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
             rows = untouched.unionByName(changes)
-        return rows.select(*StructType.fromJson(layout["schema"]).names)
+        return rows.select(*self._columns(layout))
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that this run wrote or, without a ``run_id``, those of the latest write."""
         commit = [commit for commit in self._commits() if self.run_id in (None, commit.run_id)][-1]
         layout = self._layout(commit)
-        return self._scan([commit], layout).select(*StructType.fromJson(layout["schema"]).names)
+        return self._scan([commit], layout).select(*self._columns(layout))
 
     def properties(self) -> dict[str, Any]:
         """The properties given with the latest write."""
@@ -123,6 +123,10 @@ class Table:
     def _layout(self, commit: Commit) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, f"{self._folder(commit.version)}/_layout"))
 
+    @staticmethod
+    def _columns(layout: Mapping[str, Any]) -> list[str]:
+        return StructType.fromJson(layout["schema"]).names
+
     def _scan(self, commits: Sequence[Commit], layout: Mapping[str, Any]) -> DataFrame:
         return (
             self.spark.read.format(layout["format"])
@@ -138,6 +142,8 @@ class Table:
             return self
         if not self.exists():
             kind = "replace"
+        elif kind != "replace" and rows.columns != (stored := self._columns(self._layout(self._commits()[-1]))):
+            raise ValueError(f"{self.path} has the columns {stored}, not {rows.columns}")
         # Folders of stopped writes keep their number, so a new write never meets their leftovers.
         taken = [name for name in files.list_names(self.spark, self.path) if name.startswith("version=")]
         version = 1 + max((int(name.removeprefix("version=")) for name in taken), default=0)
