@@ -12,6 +12,8 @@ WEEK = 7
 # Model families, in the order in which they win a tie.
 MODELS = ("sarima", "sequence", "gbt")
 
+SEQUENCE_FORMS = ("ridge", "recurrent")
+
 # Ways to predict a test day: from all sales before it, or from the train days and the model's own predictions.
 MODES = ("one_step", "recursive")
 
@@ -44,7 +46,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The recurrent network that can be trained for each store."""
+    """The recurrent form of the sequence model."""
 
     layers: int = 2
     units: int = 32
@@ -60,6 +62,7 @@ class NetworkSettings:
 class Settings:
     """Everything that shapes a training run.
 
+    ``sequence_form`` makes the sequence model a 'ridge' regression or a 'recurrent' network.
     ``band_mode`` names the test residuals from which the tree and sequence models get their bands: 'one_step', or
     'recursive' for bands that allow for errors building up.
     """
@@ -70,7 +73,8 @@ class Settings:
     lags: tuple[int, ...] = (1, 2, 7, 14, 30)
     rolling_widths: tuple[int, ...] = (7, 30)
     lookback: int = 30
-    ridge_penalties: tuple[float, ...] = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0)
+    sequence_form: str = "ridge"
+    ridge_penalties: tuple[float, ...] = (0.005, 0.03, 0.2, 1.0, 6.0)
     band_mode: str = "one_step"
     min_days: int = 60
     seed: int = 42
@@ -81,8 +85,9 @@ class Settings:
         for name in ("split_ratio", "validation_share"):
             if not 0 < getattr(self, name) < 1:
                 raise ValueError(f"{name} must lie strictly between 0 and 1, got {getattr(self, name)}")
-        if self.band_mode not in MODES:
-            raise ValueError(f"band_mode must be one of {MODES}, got {self.band_mode!r}")
+        for name, choices in (("sequence_form", SEQUENCE_FORMS), ("band_mode", MODES)):
+            if getattr(self, name) not in choices:
+                raise ValueError(f"{name} must be one of {choices}, got {getattr(self, name)!r}")
         for name in ("horizons", "lags", "rolling_widths"):
             days = getattr(self, name)
             if not days or min(days) < 1 or len(set(days)) < len(days):
@@ -99,9 +104,10 @@ class Settings:
         return cls(**frozen(values) | {name: part(**frozen(values.get(name, {}))) for name, part in parts.items()})
 
     @property
-    def input_layout(self) -> tuple:
-        """The settings that fix the meaning of a fitted model's inputs."""
-        return self.lags, self.rolling_widths, self.lookback
+    def model_layout(self) -> tuple:
+        """The settings that fix the meaning of a fitted model's inputs and weights."""
+        network = self.network.layers, self.network.units, self.network.head_units
+        return self.lags, self.rolling_widths, self.lookback, self.sequence_form, network
 
     @property
     def warm_up(self) -> int:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from storecast.functions.sql_text import listed
 
+_BLOCK_STEPS = 64
+
 
 def ordered_list(value: Column | str, by: Column | str) -> Column:
     """Aggregate: the group's values, nulls included, in ascending order of ``by``. Only for bounded groups."""
@@ -35,14 +37,23 @@ def dot(weights: Column, values: Column) -> Column:
 def linear_recursion(weights: Column, past: Column, shocks: Column) -> Column:
     """Continue x(t) = weights . (x(t-1), x(t-2), ...) + shock(t) for as many steps as there are shocks.
 
-    ``past`` holds the values so far, newest first. The result holds the new values, oldest first.
+    ``past`` holds the values so far, newest first. The result holds the new values, oldest first. Every step copies
+    the array that it extends, so steps are taken in blocks, each starting from no more of the past than it needs.
     """
-    return F.aggregate(
-        shocks,
-        past.cast("array<double>"),
-        lambda seen, shock: F.concat(F.array(dot(weights, seen) + shock), seen),
-        lambda seen: F.reverse(F.slice(seen, 1, F.size(shocks))),
-    )
+
+    def step(seen: Column, shock: Column) -> Column:
+        return F.concat(F.array(dot(weights, seen) + shock), seen)
+
+    def in_blocks(all_shocks: Column) -> Column:
+        def next_block(seen: Column, start: Column) -> Column:
+            block = F.slice(all_shocks, start, _BLOCK_STEPS)
+            extended = F.aggregate(block, F.slice(seen, 1, F.size(weights)), step)
+            return F.concat(F.slice(extended, 1, F.size(block)), seen)
+
+        starts = F.sequence(F.lit(1), F.size(all_shocks) + 1, F.lit(_BLOCK_STEPS))
+        return F.reverse(F.slice(F.aggregate(starts, past.cast("array<double>"), next_block), 1, F.size(all_shocks)))
+
+    return let(shocks, in_blocks)
 
 
 def running_sum(values: Column) -> Column:

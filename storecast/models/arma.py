@@ -6,7 +6,7 @@ search of Hyndman and Khandakar (2008), moving to the neighbour with the lowest
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +24,12 @@ MIN_RELATIVE_GAIN = 1e-4
 # Reflection coefficients stay below this, which keeps every root clear of the unit circle.
 MAX_REFLECTION = 0.999
 
-# A model is a vector with a slot for every possible coefficient. These give each slot's factor, degree and lag.
+# A model is a vector with a slot for every possible coefficient. These give each slot's factor, degree, lag and sign.
 _FACTOR = np.repeat(np.arange(4), MAX_ORDERS)
 _DEGREE = np.concatenate([np.arange(1, order + 1) for order in MAX_ORDERS])
 _LAG = _DEGREE * np.array([1, 1, WEEK, WEEK])[_FACTOR]
-_SIGNS = (np.arange(4)[:, None] == _FACTOR) * np.array([[-1.0], [1.0], [-1.0], [1.0]])
+_SIGN = np.array([-1.0, 1.0, -1.0, 1.0])[_FACTOR]
+_SIGN_BY_FACTOR = (np.arange(4)[:, None] == _FACTOR) * _SIGN
 
 # The exponent by which a series is damped, so that filtering by FFT wraps around by only about 1e-8.
 _DAMPING = 18.0
@@ -58,7 +59,7 @@ class ArmaFit(NamedTuple):
 
     def polynomials(self) -> tuple[np.ndarray, np.ndarray]:
         """The AR and the MA polynomial in the lag operator, each with its seasonal factor multiplied in."""
-        terms = (_SIGNS * self.slots) @ (_LAG[:, None] == np.arange(1, _LAG.max() + 1))
+        terms = (_SIGN_BY_FACTOR * self.slots) @ (_LAG[:, None] == np.arange(1, _LAG.max() + 1))
         ar, ma, seasonal_ar, seasonal_ma = (np.trim_zeros(np.append(1.0, row), "b") for row in terms)
         return np.convolve(ar, seasonal_ar), np.convolve(ma, seasonal_ma)
 
@@ -69,8 +70,9 @@ def _slots_in_use(orders: tuple[int, ...]) -> np.ndarray:
 
 def _is_admissible(slots: np.ndarray) -> bool:
     """Whether the model is stationary and invertible, by the Schur-Cohn test of each factor."""
-    for factor, signed in enumerate(_SIGNS * slots):
-        terms = signed[factor == _FACTOR].tolist()
+    signed = iter((_SIGN * slots).tolist())
+    for order in MAX_ORDERS:
+        terms = list(islice(signed, order))
         while terms:
             last = terms.pop()
             if not abs(last) < MAX_REFLECTION:
@@ -93,7 +95,7 @@ class _LeastSquares:
         return np.fft.irfft(spectra, self.size)[..., : len(self.damping)] / self.damping
 
     def _filter(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        factors = 1 + (_SIGNS * slots) @ self.lag_operators
+        factors = 1 + (_SIGN_BY_FACTOR * slots) @ self.lag_operators
         spectrum = self.spectrum * factors[0] * factors[2] / (factors[1] * factors[3])
         return self._in_time(spectrum), spectrum, factors
 

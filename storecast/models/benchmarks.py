@@ -87,8 +87,8 @@ class Benchmarks:
     @contextmanager
     def cached(self) -> Iterator[Benchmarks]:
         """The same benchmarks, computed once for a job that takes several results from them."""
-        with cached(self.days):
-            yield self
+        with cached(self.days, by=series_keys(self.days)) as days:
+            yield Benchmarks(days, self.settings)
 
     def predictions(self) -> DataFrame:
         """Both benchmarks' predictions of every test day, in both modes."""

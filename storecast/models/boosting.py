@@ -23,10 +23,7 @@ from storecast.functions.measures import mae, mean_where
 from storecast.models.family import History
 from storecast.operators.features import tree_inputs
 from storecast.operators.splits import fold_bounds, training_matrix
-from storecast.runtime import concurrently, materialize
-
-# Boosting runs several short jobs per tree, so partitions smaller than this cost more to schedule than to scan.
-MIN_ROWS_PER_TASK = 20_000
+from storecast.runtime import MIN_ROWS_PER_PARTITION, concurrently, materialize
 
 TREES_PER_CHECKPOINT = 25
 
@@ -61,7 +58,7 @@ def training_examples(history: History, levels: DataFrame) -> DataFrame:
     matrix = training_matrix(centred, history.stores, history.settings).withColumnRenamed("log_sales", "label")
     stored = materialize(matrix.select("day_index", "split_idx", "label", *inputs), "examples")
     examples = stored.select("day_index", "split_idx", "label", array_to_vector(F.array(*inputs)).alias("features"))
-    return examples.coalesce(max(1, math.ceil(stored.count() / MIN_ROWS_PER_TASK)))
+    return examples.coalesce(max(1, math.ceil(stored.count() / MIN_ROWS_PER_PARTITION)))
 
 
 def boost(examples: DataFrame, settings: Settings) -> GBTRegressionModel:
@@ -100,13 +97,13 @@ def _score_fold(examples: DataFrame, settings: Settings, fold: int) -> dict:
 def tune(examples: DataFrame, settings: Settings) -> tuple[Settings, DataFrame]:
     """The settings whose rate and depth have the lowest mean MAE over the folds, and one row per trial.
 
-    Ties go to the lower rate, then the lower depth. MLlib's own cross-validator is of no use here, as it would
-    train on days that follow the ones it validates.
+    Ties go to the lower rate, then the lower depth; a grid of one point needs no trials. MLlib's own cross-validator
+    is of no use here, as it would train on days that follow the ones it validates.
     """
     spark, folds = examples.sparkSession, range(settings.trees.folds)
-    if examples.isEmpty():
-        return settings, spark.createDataFrame(_TRIAL_SCHEMA.empty_table())
     grid = sorted(product(settings.trees.rate_grid, settings.trees.depth_grid))
+    if len(grid) == 1 or examples.isEmpty():
+        return _with_trial(settings, *grid[0]), spark.createDataFrame(_TRIAL_SCHEMA.empty_table())
     fits = [partial(_score_fold, examples, _with_trial(settings, *point), fold) for point, fold in product(grid, folds)]
     outcomes = iter(concurrently(spark, fits))
     scores = {point: [next(outcomes) for _ in folds] for point in grid}

@@ -44,7 +44,7 @@ def cached_history(panel: DataFrame, stores: DataFrame, settings: Settings = DEF
     """A history that is cleaned and shuffled once, however many models then read it."""
     narrow = panel.select(*series_keys(panel), "sale_date", "day_index", "n_days", "sales", *OBSERVED)
     stores = materialize(stores, "stores")
-    with cached(with_ready_flag(narrow, stores, settings)) as flagged:
+    with cached(with_ready_flag(narrow, stores, settings), by=series_keys(panel)) as flagged:
         yield History(flagged, with_split(flagged.where("is_ready"), settings), stores, settings)
 
 
@@ -78,8 +78,8 @@ class ModelFamily(ABC):
     def save(self, workspace: Workspace) -> None:
         """Save the models with their settings, in place of those of the same series."""
         storage = self.storage(workspace)
-        if storage.exists() and Settings.from_dict(storage.properties()).input_layout != self.settings.input_layout:
-            raise ValueError(f"{storage.path} holds models with other lags, widths or lookback; use a new folder")
+        if storage.exists() and Settings.from_dict(storage.properties()).model_layout != self.settings.model_layout:
+            raise ValueError(f"{storage.path} holds models with other inputs or another shape; use a new folder")
         storage.upsert(self.table, series_keys(self.table), asdict(self.settings))
 
     @classmethod

@@ -1,8 +1,7 @@
-"""A small recurrent network for each series: stacked LSTM layers and a ReLU head over the lookback windows.
+"""A small recurrent network over one series' lookback windows, inside a Spark task.
 
-Spark scales the days, spreads the series over tasks and stores the weights; each task trains its series' networks
-with Adam and keeps the state that did best on the validation days. This costs about a hundred times as much as
-the ridge regression, which is why that one is the default sequence model.
+It has stacked LSTM layers and a ReLU head. Training it costs over a hundred times as much as the ridge regression,
+which is why that one is the default form of the sequence model.
 
 Arrays are laid out as (day, ..., unit, example), so that one forward pass serves a batch of windows for one
 network as well as one window for each of many networks.
@@ -15,7 +14,9 @@ from typing import Any
 import numpy as np
 
 from storecast.config import NetworkSettings, Settings
-from storecast.models.sequence import Examples, WindowFamily, WindowModel
+
+# What ``fit`` reports besides the weights and their validation error.
+DETAILS = "best_epoch int, n_epochs int"
 
 # Adam's decay rates for the gradient and its square, and the guard against division by zero.
 ADAM_DECAYS = (0.9, 0.999)
@@ -39,49 +40,44 @@ def _with_bias(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values, np.ones_like(values[..., :1, :])], axis=-2)
 
 
-def _lstm_forward(matrix: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """The layer's output for every day, and what the backward pass needs. Gates: output, input, forget, update."""
-    days, n = len(inputs), matrix.shape[-2] // 4
-    outputs, cells = np.zeros((2, days + 1, *inputs.shape[1:-2], n, inputs.shape[-1]), inputs.dtype)
-    seen = _with_bias(np.concatenate([outputs[:-1], inputs], axis=-2))
-    gates = np.empty((days, *inputs.shape[1:-2], 4 * n, inputs.shape[-1]), inputs.dtype)
-    # sigmoid(x) = (1 + tanh(x / 2)) / 2, so halving their weights lets one tanh serve all gates.
+def _lstm_forward(matrix: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    """The layer's output for every day, and what the backward pass needs of each day."""
+    n = matrix.shape[-2] // 4
+    # sigmoid(x) = (1 + tanh(x / 2)) / 2, so halving the three gates' weights lets one tanh serve the update too.
     halved = matrix * np.repeat(np.float32([0.5, 0.5, 0.5, 1]), n)[:, None]
-    sigmoids, (release, admit, keep, update) = gates[..., : 3 * n, :], np.split(gates, 4, axis=-2)
-    for day in range(days):
-        seen[day, ..., :n, :] = outputs[day]
-        np.tanh(halved @ seen[day], out=gates[day])
-        sigmoids[day] = 0.5 * sigmoids[day] + 0.5
-        cells[day + 1] = keep[day] * cells[day] + admit[day] * update[day]
-        outputs[day + 1] = release[day] * np.tanh(cells[day + 1])
-    return outputs[1:], (seen, gates, cells)
-
-
-def _lstm_backward(matrix: np.ndarray, trace: tuple, by_output: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bias = np.ones_like(inputs[0, ..., :1, :])
+    output = cell = np.repeat(0 * bias, n, axis=-2)
+    outputs, trace = [], []
+    for day in inputs:
+        seen = np.concatenate([output, day, bias], axis=-2)
+        squashed = np.tanh(halved @ seen)
+        gates, update = 0.5 * squashed[..., : 3 * n, :] + 0.5, squashed[..., 3 * n :, :]
+        release, admit, keep = gates[..., :n, :], gates[..., n : 2 * n, :], gates[..., 2 * n :, :]
+        kept, admitted = keep * cell, admit * update
+        cell = kept + admitted
+        memory = np.tanh(cell)
+        output = release * memory
+        outputs.append(output)
+        trace.append((seen, gates, update, kept, admitted, memory))
+    return np.array(outputs), trace
+
+
+def _lstm_backward(matrix: np.ndarray, trace: list[tuple], by_outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss gradient by the layer's matrix and by its inputs, given the one by its outputs."""
-    seen, gates, cells = trace
-    n = len(matrix) // 4
-    release, admit, keep, update = np.split(gates, 4, axis=1)
-    squashed = np.tanh(cells[1:])
-    output_by_cell = release * (1 - squashed**2)
-    by_gates = np.stack(
-        [
-            squashed * release * (1 - release),
-            update * admit * (1 - admit),
-            cells[:-1] * keep * (1 - keep),
-            admit * (1 - update**2),
-        ],
-        axis=1,
-    )
-    flat, recurrent = by_gates.reshape(gates.shape), np.ascontiguousarray(matrix[:, :n].T)
-    by_state = by_cell = 0
-    for day in reversed(range(len(gates))):
-        by_state = by_state + by_output[day]
-        by_cell = by_cell + by_state * output_by_cell[day]
-        by_gates[day, 0] *= by_state
-        by_gates[day, 1:] *= by_cell
-        by_state, by_cell = recurrent @ flat[day], by_cell * keep[day]
-    return (flat @ seen.transpose(0, 2, 1)).sum(axis=0), matrix[:, n:-1].T @ flat
+    n, transposed = len(matrix) // 4, np.ascontiguousarray(matrix[:, :-1].T)
+    by_matrix, by_inputs, by_later_days, by_cell = np.zeros_like(matrix), [], 0, 0
+    for (seen, gates, update, kept, admitted, memory), by_output in zip(trace[::-1], by_outputs[::-1], strict=True):
+        release, admit, keep = gates[:n], gates[n : 2 * n], gates[2 * n :]
+        by_memory = (by_output + by_later_days) * release
+        by_cell = by_cell + by_memory * (1 - memory * memory)
+        by_update = by_cell * (admit - admitted * update)
+        by_sums = np.concatenate([by_memory * memory, by_cell * admitted, by_cell * kept, by_update])
+        by_sums[: 3 * n] *= 1 - gates
+        by_matrix += by_sums @ seen.T
+        by_seen = transposed @ by_sums
+        by_inputs.append(by_seen[n:])
+        by_later_days, by_cell = by_seen[:n], by_cell * keep
+    return by_matrix, np.array(by_inputs[::-1])
 
 
 def _forward(matrices: list[np.ndarray], inputs: np.ndarray, masks: list | None = None) -> tuple[np.ndarray, tuple]:
@@ -112,30 +108,30 @@ def _gradient(matrices: list[np.ndarray], inputs: np.ndarray, targets: np.ndarra
     return np.concatenate([part.ravel() for part in gradients])
 
 
-def _fit_network(fit: Examples, validation: Examples, settings: Settings) -> dict[str, Any]:
+def fit(windows: np.ndarray, targets: np.ndarray, n_fit: int, settings: Settings) -> dict[str, Any]:
+    """Train on the first ``n_fit`` windows with Adam, and keep the epoch that does best on the others."""
     network, random = settings.network, np.random.default_rng(settings.seed)
-    _, days, channels = fit.windows.shape
+    _, days, channels = windows.shape
     shapes = _shapes(channels, network)
     limit = network.units**-0.5
     weights = random.uniform(-limit, limit, sum(rows * columns for rows, columns in shapes)).astype(np.float32)
     matrices, moments = _matrices(weights, shapes), np.zeros((2, len(weights)), np.float32)
     decays, keep_share = np.float32(ADAM_DECAYS)[:, None], np.float32(1 - network.dropout)
 
-    def laid_out(windows: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(windows.transpose(1, 2, 0), np.float32)
+    def inputs(examples: np.ndarray | slice) -> np.ndarray:
+        return np.ascontiguousarray(windows[examples].transpose(1, 2, 0), np.float32)
 
     best, n_steps = {"validation_mse": np.inf, "best_epoch": 0}, 0
     for epoch in range(1, network.max_epochs + 1):
-        order = random.permutation(len(fit.targets))
+        order = random.permutation(n_fit)
         for batch in np.split(order, range(network.batch_size, len(order), network.batch_size)):
             kept = random.random((network.layers - 1, days, network.units, len(batch)), np.float32) < keep_share
-            targets = fit.targets[batch].astype(np.float32)
-            gradient = _gradient(matrices, laid_out(fit.windows[batch]), targets, [1, *(kept / keep_share)])
+            gradient = _gradient(matrices, inputs(batch), targets[batch].astype(np.float32), [1, *(kept / keep_share)])
             n_steps += 1
             moments = decays * moments + (1 - decays) * np.stack([gradient, gradient**2])
             mean, mean_square = moments / (1 - decays**n_steps)
             weights -= network.learning_rate * mean / (np.sqrt(mean_square) + ADAM_EPSILON)
-        error = np.mean((_forward(matrices, laid_out(validation.windows))[0] - validation.targets) ** 2)
+        error = np.mean((_forward(matrices, inputs(slice(n_fit, None)))[0] - targets[n_fit:]) ** 2)
         if error < best["validation_mse"]:
             best = {"weights": weights.astype(np.float64), "validation_mse": error, "best_epoch": epoch}
         elif epoch - best["best_epoch"] >= network.patience:
@@ -143,16 +139,7 @@ def _fit_network(fit: Examples, validation: Examples, settings: Settings) -> dic
     return {**best, "n_epochs": epoch}
 
 
-def _predict_networks(weights: np.ndarray, windows: np.ndarray, settings: Settings) -> np.ndarray:
+def predict(weights: np.ndarray, windows: np.ndarray, settings: Settings) -> np.ndarray:
+    """The output of each network in ``weights`` for the window in the same position."""
     matrices = _matrices(weights.astype(np.float32), _shapes(windows.shape[-1], settings.network))
     return _forward(matrices, windows.transpose(1, 0, 2)[..., None].astype(np.float32))[0]
-
-
-class RecurrentModels(WindowFamily):
-    """One network per series. It backtests and forecasts like any other family."""
-
-    name = "recurrent"
-
-    @staticmethod
-    def form() -> WindowModel:
-        return WindowModel(_fit_network, _predict_networks, "best_epoch int, n_epochs int")

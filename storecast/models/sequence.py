@@ -1,25 +1,24 @@
-"""The sequence model: for each series, a ridge regression from a window of scaled days to the day's scaled sales.
+"""The sequence model: for each series, a map from a window of scaled days to the day's scaled log sales.
 
-Its output is held within the range of the targets that it was fitted on. A linear model could otherwise run
-away when it is fed its own predictions, or inputs from a season that a short series has never seen.
+Spark scales the days, spreads the series over tasks and stores the weights. A day reaches its task once and is
+viewed there as part of many windows, so windows are never shuffled or stored.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Callable
-from typing import Any, NamedTuple, Self
+from typing import Any, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.config import Settings
 from storecast.functions.arrays import ordered_list
 from storecast.functions.sql_text import named
+from storecast.models import recurrent, ridge
 from storecast.models.family import History
 from storecast.models.rollout import Predictor, RolledFamily, pack_runs, roll_forward
 from storecast.operators.features import with_known_inputs
@@ -27,24 +26,7 @@ from storecast.operators.series import series_keys
 from storecast.operators.windows import CHANNELS, KNOWN_CHANNELS, fit_scalers, standardize, window_rows
 from storecast.runtime import cached, materialize
 
-
-class Examples(NamedTuple):
-    """One series' windows (example, day, channel) of one stage, with their targets."""
-
-    windows: np.ndarray
-    targets: np.ndarray
-
-
-class WindowModel(NamedTuple):
-    """A form of model over windows, as two functions that run inside tasks.
-
-    ``fit`` takes the fit and the validation examples. It returns a flat vector ``weights``, its ``validation_mse``
-    and the columns declared in ``details``. ``predict`` takes weight vectors and one window for each.
-    """
-
-    fit: Callable[[Examples, Examples, Settings], dict[str, Any]]
-    predict: Callable[[np.ndarray, np.ndarray, Settings], np.ndarray]
-    details: str
+_FORMS = {"ridge": ridge, "recurrent": recurrent}
 
 
 def _packed_series(scaled: DataFrame, lookback: int) -> DataFrame:
@@ -55,44 +37,48 @@ def _packed_series(scaled: DataFrame, lookback: int) -> DataFrame:
         n_validation=f"count_if({validates})",
         zero_mse=f"avg(target * target) filter (where {validates})",
     )
-    days = F.flatten(ordered_list(F.array_append("row", F.col("target")), "day_index"))
+    days = F.flatten(ordered_list(F.concat("row", F.array("target")), "day_index"))
     return window_rows(scaled).groupBy(*series_keys(scaled)).agg(*counts, days.alias("days"))
 
 
+def _fitted_model(settings: Settings) -> Column:
+    """A struct with the ``weights`` fitted to a packed series, their ``validation_mse`` and the form's details."""
+    form, lookback, n_channels = _FORMS[settings.sequence_form], settings.lookback, len(CHANNELS)
+    fit = form.fit
+
+    def fit_series(flat_days: np.ndarray, n_fit: int) -> dict[str, Any]:
+        days = flat_days.reshape(-1, n_channels + 1)
+        windows = sliding_window_view(np.ascontiguousarray(days[:, :-1]), (lookback, n_channels))[:, 0]
+        return fit(windows, days[lookback - 1 :, -1], n_fit, settings)
+
+    @F.pandas_udf(f"weights array<double>, validation_mse double, {form.DETAILS}")
+    def fit_batch(days: pd.Series, n_fit: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(fit_series, days, n_fit)))
+
+    return fit_batch("days", "n_fit")
+
+
 def _as_matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-class WindowFamily(RolledFamily):
-    """Per-series models over lookback windows. Each row holds its scaler, channel list and window length too."""
+class SequenceModels(RolledFamily):
+    """One model per series, of the form that the settings name. Its row holds its scaler, channels and lookback."""
 
-    @staticmethod
-    @abstractmethod
-    def form() -> WindowModel:
-        """How the family fits and predicts."""
+    name = "sequence"
 
     @classmethod
     def fit(cls, history: History) -> Self:
-        """Days reach a task once each and are viewed as windows there, so windows are never shuffled or stored."""
-        form, settings = cls.form(), history.settings
-        lookback, n_channels = settings.lookback, len(CHANNELS)
-
-        def fit_series(flat_days: np.ndarray, n_fit: int) -> dict[str, Any]:
-            days = flat_days.reshape(-1, n_channels + 1)
-            windows = sliding_window_view(days[:, :-1], (lookback, n_channels))[:, 0]
-            targets = days[lookback - 1 :, -1]
-            stages = (Examples(windows[part], targets[part]) for part in (slice(n_fit), slice(n_fit, None)))
-            return form.fit(*stages, settings)
-
-        @F.pandas_udf(f"weights array<double>, validation_mse double, {form.details}")
-        def fit_batch(days: pd.Series, n_fit: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame(list(map(fit_series, days, n_fit)))
-
+        settings = history.settings
         train_days = with_known_inputs(history.days.where("is_train"), history.stores)
         with cached(fit_scalers(train_days)) as scalers:
-            series = _packed_series(standardize(train_days, scalers), lookback)
-            fitted = series.withColumn("fit", fit_batch("days", "n_fit")).select("*", "fit.*").drop("days", "fit")
-            table = fitted.withColumn("lookback", F.lit(lookback)).join(scalers, history.keys)
+            table = (
+                _packed_series(standardize(train_days, scalers), settings.lookback)
+                .withColumn("model", _fitted_model(settings))
+                .select("*", "model.*", F.lit(settings.lookback).alias("lookback"))
+                .drop("days", "model")
+                .join(scalers, history.keys)
+            )
             return cls(materialize(table, cls.name), settings)
 
     @property
@@ -100,15 +86,15 @@ class WindowFamily(RolledFamily):
         return self.settings.lookback
 
     def roll(self, days: DataFrame, variant: str) -> DataFrame:
-        form, settings, keys = self.form(), self.settings, series_keys(days)
-        parameters = ("weights", "means", "deviations")
+        settings, keys = self.settings, series_keys(days)
+        predict_scaled, parameters = _FORMS[settings.sequence_form].predict, ("weights", "means", "deviations")
 
         def predictor_for(batch: pa.RecordBatch) -> Predictor:
             weights, means, deviations = (_as_matrix(batch[name]) for name in parameters)
 
             def predict(runs: np.ndarray, sales: np.ndarray, known: np.ndarray) -> np.ndarray:
                 windows = (np.dstack([known, sales]) - means[runs, None]) / deviations[runs, None]
-                return form.predict(weights[runs], windows, settings) * deviations[runs, -1] + means[runs, -1]
+                return predict_scaled(weights[runs], windows, settings) * deviations[runs, -1] + means[runs, -1]
 
             return predict
 
@@ -118,39 +104,6 @@ class WindowFamily(RolledFamily):
     def with_scaled_predictions(self, predictions: DataFrame) -> DataFrame:
         """Add ``pred_scaled``, which is ``pred_log`` on the scale of the model's own output."""
         keys = series_keys(predictions)
-        mean, scale = F.element_at("means", -1).alias("mean"), F.element_at("deviations", -1).alias("scale")
-        scaled = (F.col("pred_log") - F.col("mean")) / F.col("scale")
-        joined = predictions.join(self.table.select(*keys, mean, scale), keys)
-        return joined.select(*predictions.columns, scaled.alias("pred_scaled"))
-
-
-def _predict_ridge(weights: np.ndarray, windows: np.ndarray, settings: Settings) -> np.ndarray:
-    """A weight vector holds the intercept, the lowest and highest output, and then one slope per window cell."""
-    intercept, lowest, highest = weights[..., :3].T
-    linear = intercept + np.vecdot(windows.reshape(len(windows), -1), weights[..., 3:])
-    return np.clip(linear, lowest, highest)
-
-
-def _fit_ridge(fit: Examples, validation: Examples, settings: Settings) -> dict[str, Any]:
-    cells = fit.windows.reshape(len(fit.targets), -1)
-    centre = cells.mean(axis=0)
-    centred = cells - centre
-    covariance, alignment = centred.T @ centred / len(cells), centred.T @ fit.targets / len(cells)
-
-    def candidate(penalty: float) -> dict[str, Any]:
-        slopes = np.linalg.solve(covariance + penalty * np.eye(len(centre)), alignment)
-        weights = np.concatenate([[fit.targets.mean() - centre @ slopes, fit.targets.min(), fit.targets.max()], slopes])
-        errors = _predict_ridge(weights, validation.windows, settings) - validation.targets
-        return {"weights": weights, "validation_mse": np.mean(errors**2), "penalty": penalty}
-
-    return min(map(candidate, settings.ridge_penalties), key=lambda model: model["validation_mse"])
-
-
-class SequenceModels(WindowFamily):
-    """Ridge regressions, each with the penalty that does best on its series' validation days."""
-
-    name = "sequence"
-
-    @staticmethod
-    def form() -> WindowModel:
-        return WindowModel(_fit_ridge, _predict_ridge, "penalty double")
+        target = self.table.select(*keys, *named(mean="element_at(means, -1)", scale="element_at(deviations, -1)"))
+        scaled = named(pred_scaled="(pred_log - mean) / scale")
+        return predictions.join(target, keys).select(*predictions.columns, *scaled)

@@ -5,10 +5,10 @@ One holdout picks the winner, sets the bands and is reported, so the winner's sc
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.config import DEFAULTS, MODELS, Settings
@@ -28,6 +28,7 @@ from storecast.plans.catalog import write_summaries
 from storecast.plans.diagnostics import write_diagnostics
 from storecast.plans.preparation import quarantine
 from storecast.runtime import concurrently, materialize
+from storecast.sources.csv_dataset import open_dataset
 from storecast.sources.forecast_files import publish_forecasts
 from storecast.sources.workspace import Workspace
 
@@ -112,23 +113,24 @@ def best_forecasts(history: History, models: ModelSuite, cards: DataFrame, horiz
 
 
 def train_and_forecast(
-    raw: DataFrame,
-    store_file: DataFrame,
-    workspace: Workspace,
-    stores: Iterable[int] | None = None,
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    stores: Collection[int] | None = None,
     settings: Settings = DEFAULTS,
+    run_id: str | None = None,
 ) -> DataFrame:
     """The whole batch run, for the given stores or all: from raw reports to published forecasts of every model.
 
-    Returns the published daily rows, with each store's winner marked ``is_best``. Every output replaces that of
-    the same stores, so a run can be repeated safely; under the same ``run_id`` it picks up where it stopped.
+    The horizons and the split ratio are those of ``settings``. Returns the published daily rows, with each store's
+    winner marked ``is_best``. Every output replaces that of the same stores, so a run can be repeated safely; under
+    the same ``run_id`` it picks up where it stopped.
     """
-    chosen = None if stores is None else list(stores)
-    raw = select_stores(raw, chosen)
-    metadata = clean_metadata(select_stores(store_file, chosen))
+    raw, store_file = (select_stores(table, stores) for table in open_dataset(spark, input_folder))
+    workspace, metadata = Workspace(spark, output_folder, run_id), clean_metadata(store_file)
     with cached_history(daily_panel(clean_reports(raw)), metadata, settings) as history:
         training, *_ = concurrently(
-            workspace.spark,
+            spark,
             [
                 lambda: train(history, workspace),
                 lambda: quarantine(raw, workspace),

@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
+from storecast.config import DEFAULTS, Settings
 from storecast.models.benchmarks import Benchmarks
 from storecast.models.family import History, cached_history
 from storecast.operators.cleaning import clean_metadata, clean_reports, valid_reports
@@ -44,6 +45,6 @@ class Chain(RawTables):
         """The benchmark models over the panel."""
         return Benchmarks.over(self.panel())
 
-    def history(self) -> AbstractContextManager[History]:
+    def history(self, settings: Settings = DEFAULTS) -> AbstractContextManager[History]:
         """The panel and store attributes, cached for training."""
-        return cached_history(self.panel(), self.stores())
+        return cached_history(self.panel(), self.stores(), settings)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.config import DEFAULTS, SCENARIOS
+from storecast.functions.sql_text import named
 from storecast.operators import calendars, features, future, splits
 from storecast.operators.features import CALENDAR_INPUTS, CYCLICAL_INPUTS, HOLIDAY_INPUTS, KNOWN_INPUTS, STORE_INPUTS
 from storecast.operators.forecasts import SCENARIO_DAYS
@@ -127,9 +128,8 @@ def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     days = splits.ready_days(chain.panel(), stores)
     stored = preparation.export_windows(days, stores, Workspace.scratch(spark, "windows"))
     row_sum = " + ".join(f"{channel + 1} * day[{channel}]" for channel in range(len(CHANNELS)))
-    weighted_sum = F.expr(f"aggregate(transform(window, (day, i) -> (i + 1) * ({row_sum})), 0d, (a, b) -> a + b)")
-    digest = F.element_at("window", -1).alias("last_row"), weighted_sum.alias("weighted_sum")
-    return stored.select(*_DAY, "stage", "target", *digest)
+    weighted_sum = f"aggregate(transform(window, (day, i) -> (i + 1) * ({row_sum})), 0d, (total, row) -> total + row)"
+    return stored.select(*_DAY, "stage", "target", *named(last_row="element_at(window, -1)", weighted_sum=weighted_sum))
 
 
 def promo_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storecast.config import Settings
 from storecast.functions.measures import FIGURES, to_sales
 from storecast.models.family import History, ModelFamily
-from storecast.models.recurrent import RecurrentModels
 from storecast.models.sarima import ORDERS, SarimaModels
 from storecast.models.sequence import SequenceModels
 from storecast.models.suite import ModelSuite, holdout_predictions
@@ -128,8 +128,8 @@ def sequence_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurrent_network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the training of each store's recurrent network went: epochs run, the epoch kept and its error."""
-    with Chain(spark, data_dir).history() as history:
-        models = _fit_and_save(RecurrentModels, history)
+    with Chain(spark, data_dir).history(Settings(sequence_form="recurrent")) as history:
+        models = _fit_and_save(SequenceModels, history)
     progress = ("n_epochs", "best_epoch", "zero_mse", "validation_mse")
     return models.table.select("store_id", "n_fit", "n_validation", F.size("weights").alias("n_weights"), *progress)
 

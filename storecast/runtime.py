@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 16
 
+# A partition smaller than this costs more to schedule than to scan.
+MIN_ROWS_PER_PARTITION = 20_000
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach and which outlives each of them.
@@ -43,16 +46,22 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors within the block.
 
     Unlike a written table this keeps the partitioning, so that work by series needs no new shuffle. A lost
-    executor's share is recomputed from the lineage.
+    executor's share is recomputed from the lineage. Spark never merges the partitions of a cached shuffle, so a
+    frame that is partitioned ``by`` some columns is merged here if it turns out far too small for their number.
     """
+    spark = frame.sparkSession
     frame.persist()
     try:
-        frame.count()
-        yield frame
+        worthwhile = max(spark.sparkContext.defaultParallelism, frame.count() // MIN_ROWS_PER_PARTITION)
+        if by and 2 * worthwhile < int(spark.conf.get("spark.sql.shuffle.partitions")):
+            with cached(frame.repartition(worthwhile, *by)) as merged:
+                yield merged
+        else:
+            yield frame
     finally:
         frame.unpersist()
 

@@ -24,6 +24,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _FORMAT_OPTIONS = {
     "parquet": {},
+    "orc": {},
     "csv": {"header": "true", "escape": '"', "timestampFormat": TIMESTAMP_FORMAT},
     "json": {"ignoreNullFields": "false", "mode": "DROPMALFORMED", "timestampFormat": TIMESTAMP_FORMAT},
 }

@@ -27,8 +27,8 @@ from tests.running import stopped_before_writing
 from tests.samples import QUICK, READY_STORES, frame, request, retrain_job, sales_file, upload
 
 
-def run_batch(chain, workspace, stores=None):
-    return train_and_forecast(chain.read("store_days"), chain.read("store_meta"), workspace, stores, QUICK)
+def run_batch(chain, workspace):
+    return train_and_forecast(chain.spark, chain.folder, workspace.root, settings=QUICK, run_id=workspace.run_id)
 
 
 def forbid_fitting(patch):
@@ -62,7 +62,8 @@ def test_a_restarted_run_publishes_every_forecast_once(batch_run):
     published = read_forecasts(workspace)
     assert published.count() == len(READY_STORES) * len(MODELS) * sum(QUICK.horizons)
     assert_same_rows(published.drop("scenario", "published_by").toArrow(), returned.drop("is_best").toArrow())
-    assert_same_rows(read_forecasts(workspace, 3).toArrow(), published.where("store_id = 3").toArrow())
+    wanted = published.where("store_id = 3 and horizon = 7 and model = 'gbt'")
+    assert_same_rows(read_forecasts(workspace, 3, 7, "gbt").toArrow(), wanted.toArrow())
 
 
 def test_a_run_accounts_for_what_it_left_out(batch_run):

@@ -10,17 +10,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from storecast.config import NetworkSettings, TreeSettings
-from storecast.models import boosting, recurrent, trees
+from storecast.models import boosting, recurrent, ridge, trees
 from storecast.models.family import cached_history
-from storecast.models.recurrent import RecurrentModels
 from storecast.models.sequence import SequenceModels
 from storecast.models.suite import ModelSuite, holdout_predictions
 from storecast.models.trees import TreeModels
 from storecast.operators import evaluation, windows
 from storecast.operators.features import tree_inputs, with_known_inputs
 from storecast.operators.future import standing_orders
+from storecast.operators.series import union_all
 from storecast.operators.splits import training_matrix
 from storecast.plans.training import promo_impact
+from storecast.runtime import materialize
 from tests import samples
 from tests.compare import assert_same_rows
 
@@ -44,12 +45,14 @@ def boosted(history):
 
 @pytest.fixture(scope="module")
 def families(history, boosted):
-    return {models.name: models for models in (boosted[0], SequenceModels.fit(history), RecurrentModels.fit(history))}
+    for_networks = replace(history, settings=replace(history.settings, sequence_form="recurrent"))
+    return {"gbt": boosted[0], "ridge": SequenceModels.fit(history), "recurrent": SequenceModels.fit(for_networks)}
 
 
 @pytest.fixture(scope="module")
 def predictions(history, families):
-    return holdout_predictions(history, *families.values()).checkpoint()
+    each = (holdout_predictions(history, models).withColumn("model", F.lit(name)) for name, models in families.items())
+    return materialize(union_all(each), "predictions")
 
 
 def with_own_predictions(days, predictions, model):
@@ -76,10 +79,10 @@ def test_tree_rollout_equals_mllib_on_inputs_built_by_spark(history, boosted, pr
 
 @pytest.mark.parametrize("mode", ["one_step", "recursive"])
 def test_sequence_rollout_equals_the_weights_applied_to_exported_windows(history, families, predictions, mode):
-    table = families["sequence"].table
-    days = history.days if mode == "one_step" else with_own_predictions(history.days, predictions, "sequence")
+    table = families["ridge"].table
+    days = history.days if mode == "one_step" else with_own_predictions(history.days, predictions, "ridge")
     exported = windows.lookback_windows(windows.standardize(with_known_inputs(days, history.stores), table))
-    rows = exported.join(of(predictions, "sequence", mode), ["store_id", "sale_date"]).join(table, "store_id").collect()
+    rows = exported.join(of(predictions, "ridge", mode), ["store_id", "sale_date"]).join(table, "store_id").collect()
     assert len(rows) == history.days.where("not is_train").count()
     for row in rows:
         intercept, lowest, highest, *slopes = row.weights
@@ -87,14 +90,14 @@ def test_sequence_rollout_equals_the_weights_applied_to_exported_windows(history
         assert row.pred_log == pytest.approx(scaled * row.deviations[-1] + row.means[-1], abs=1e-9)
 
 
-@pytest.mark.parametrize("model", ["sequence", "recurrent"])
-def test_validation_error_is_that_of_the_kept_weights(history, families, model):
+@pytest.mark.parametrize(("model", "predict"), [("ridge", ridge.predict), ("recurrent", recurrent.predict)])
+def test_validation_error_is_that_of_the_kept_weights(history, families, model, predict):
     models = families[model]
     scaled = windows.standardize(with_known_inputs(history.days.where("store_id = 1"), history.stores), models.table)
     examples = windows.lookback_windows(scaled).where("stage = 'validation'").collect()
     kept = models.table.where("store_id = 1").first()
     weights = np.tile(kept.weights, (len(examples), 1))
-    outputs = models.form().predict(weights, np.array([row.window for row in examples]), models.settings)
+    outputs = predict(weights, np.array([row.window for row in examples]), models.settings)
     assert kept.n_validation == len(examples)
     assert kept.validation_mse == pytest.approx(np.mean((outputs - [row.target for row in examples]) ** 2), rel=1e-4)
 
@@ -150,7 +153,7 @@ def test_each_store_keeps_its_own_ensemble_however_they_are_broadcast(history, b
 
 
 def test_models_with_other_inputs_cannot_share_a_folder(families, workspace):
-    models = families["sequence"]
+    models = families["ridge"]
     models.save(workspace)
     assert SequenceModels.load(workspace).settings == models.settings
     with pytest.raises(ValueError, match="new folder"):
