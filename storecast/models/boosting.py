@@ -27,6 +27,9 @@ from storecast.runtime import MIN_ROWS_PER_PARTITION, concurrently, materialize
 
 TREES_PER_CHECKPOINT = 25
 
+# Every fit caches its own copy of the rows, so fits run side by side only up to this many rows per core.
+CACHED_ROWS_PER_CORE = 400_000
+
 _TRIAL_SCHEMA = pa.schema(
     {
         "learning_rate": pa.float64(),
@@ -102,10 +105,12 @@ def tune(examples: DataFrame, settings: Settings) -> tuple[Settings, DataFrame]:
     """
     spark, folds = examples.sparkSession, range(settings.trees.folds)
     grid = sorted(product(settings.trees.rate_grid, settings.trees.depth_grid))
-    if len(grid) == 1 or examples.isEmpty():
+    n_rows = examples.count()
+    if len(grid) == 1 or n_rows == 0:
         return _with_trial(settings, *grid[0]), spark.createDataFrame(_TRIAL_SCHEMA.empty_table())
     fits = [partial(_score_fold, examples, _with_trial(settings, *point), fold) for point, fold in product(grid, folds)]
-    outcomes = iter(concurrently(spark, fits))
+    at_once = max(1, CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // n_rows)
+    outcomes = iter(concurrently(spark, fits, at_once))
     scores = {point: [next(outcomes) for _ in folds] for point in grid}
     means = {point: fmean(score["fold_mae"] for score in scores[point]) for point in grid}
     best = min(grid, key=means.get)

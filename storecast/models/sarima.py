@@ -146,7 +146,8 @@ class SarimaModels(ModelFamily):
 
     def forecast(self, history: History, orders: DataFrame) -> DataFrame:
         wanted = orders.select(*history.keys, "scenario", "horizon")
-        return _paths(self.advance(history.days).table.join(wanted, history.keys), "scenario")
+        needed = replace(self, table=self.table.join(wanted, history.keys, "left_semi"))
+        return _paths(needed.advance(history.days).table.join(wanted, history.keys), "scenario")
 
     def project(self, horizon: int) -> DataFrame:
         """Each model's path from the last day taken in, with that day's value and the days since its fit."""

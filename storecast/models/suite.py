@@ -13,7 +13,6 @@ from storecast.models.sarima import SarimaModels
 from storecast.models.sequence import SequenceModels
 from storecast.models.trees import TreeModels
 from storecast.operators.evaluation import align_predictions, as_predictions
-from storecast.operators.forecasts import daily_rows
 from storecast.operators.series import union_all
 from storecast.runtime import concurrently
 from storecast.sources.workspace import Workspace
@@ -24,8 +23,7 @@ _FAMILIES = (SarimaModels, SequenceModels, TreeModels)
 def holdout_predictions(history: History, *families: ModelFamily) -> DataFrame:
     """The families' predictions of every test day in both modes, next to the actual sales."""
     paths = union_all(family.backtest(history).withColumn("model", F.lit(family.name)) for family in families)
-    predicted = daily_rows(paths).select(*history.keys, "model", "mode", "step", "pred_log")
-    return as_predictions(align_predictions(predicted, history.days))
+    return as_predictions(align_predictions(paths, history.days))
 
 
 class ModelSuite(NamedTuple):

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from storecast.config import WEEK
 from storecast.functions import measures
+from storecast.functions.arrays import ordered_list
 from storecast.functions.cells import NO_HOLIDAY
 from storecast.functions.measures import QUANTILES, RANKING_DECIMALS
 from storecast.functions.sql_text import named
+from storecast.operators.forecasts import daily_rows
 from storecast.operators.series import in_time_order, series_keys, whole
 
 METRICS = ("mae", "rmse", "mape", "mase")
@@ -58,10 +60,17 @@ def as_predictions(rows: DataFrame) -> DataFrame:
     )
 
 
-def align_predictions(predicted: DataFrame, days: DataFrame) -> DataFrame:
-    """Pair predicted steps with the test days that they stand for."""
-    key = [*series_keys(days), "step"]
-    return predicted.join(holdout_days(with_naive_mae(days)).select(*key, *ACTUALS), key)
+def align_predictions(paths: DataFrame, days: DataFrame) -> DataFrame:
+    """The daily rows of paths that start on the first test day, each with the ``ACTUALS`` of its day.
+
+    A series' test days are packed into one row for the join. So the panel is not shuffled again, and each
+    series' predictions come out together and in order.
+    """
+    keys = series_keys(days)
+    test_days = holdout_days(with_naive_mae(days)).groupBy(*keys)
+    packed = test_days.agg(ordered_list(F.struct(*ACTUALS), "step").alias("actuals"))
+    rows = daily_rows(paths.join(packed, keys))
+    return rows.select("*", *named(**{name: f"actuals[step - 1].{name}" for name in ACTUALS})).drop("actuals")
 
 
 def _error_measures() -> list[Column]:

@@ -55,7 +55,7 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's whole test period, forecast by its seasonal ARIMA with the model's own widening bands."""
     with Chain(spark, data_dir).history() as history:
         paths = SarimaModels.fit(history).backtest(history).where("mode = 'recursive'")
-        rows = evaluation.align_predictions(forecasts.banded_rows(paths), history.days)
+        rows = forecasts.with_bands(evaluation.align_predictions(paths, history.days))
         mean_log = F.col("pred_log").alias("mean_log")
         return materialize(rows.select("store_id", "sale_date", "step", "actual_log", mean_log, "se", *FIGURES), "rows")
 
