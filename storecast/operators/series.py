@@ -47,7 +47,7 @@ def window_clauses(frame: DataFrame) -> tuple[str, str]:
 
 
 def select_stores(frame: DataFrame, stores: DataFrame | Iterable[int] | None) -> DataFrame:
-    """Keep the stores named in a list or in the ``store_id`` column of a table; ``None`` keeps all.
+    """Keep the stores named in a list, or the series named in a table; ``None`` keeps all.
 
     A table is looked at right away. If it names few stores they become a filter that reaches the scan. Otherwise
     it is joined, so apply this to cleaned reports, in which no store has many rows.
@@ -55,10 +55,11 @@ def select_stores(frame: DataFrame, stores: DataFrame | Iterable[int] | None) ->
     if stores is None:
         return frame
     if isinstance(stores, DataFrame):
-        wanted = stores.select("store_id").dropna().distinct()
+        keys = series_keys(stores)
+        wanted = stores.select(*keys).dropna().distinct()
         stores = [row.store_id for row in wanted.take(MAX_LISTED_STORES + 1)]
-        if len(stores) > MAX_LISTED_STORES:
-            return frame.join(wanted, "store_id").select(*frame.columns)
+        if len(stores) > MAX_LISTED_STORES or keys != ["store_id"]:
+            return frame.join(wanted, keys).select(*frame.columns)
     ids = listed(map(int, stores))
     return frame.where(f"store_id in ({ids})" if ids else "false")
 

@@ -33,6 +33,13 @@ def read_summaries(workspace: Workspace) -> DataFrame:
     return records.dropna(subset=[*series_keys(records), "best_model"])
 
 
+def read_best_forecasts(workspace: Workspace, horizon: int) -> DataFrame:
+    """The published forecast of each series' best model, with promotions as in its last week."""
+    summaries = read_summaries(workspace)
+    winners = summaries.select(*series_keys(summaries), F.col("best_model").alias("model"))
+    return read_forecasts(workspace, horizon=horizon).where("scenario = 'repeat'").join(winners, winners.columns)
+
+
 def store_overview(workspace: Workspace) -> DataFrame:
     """Each trained series' best model and test window, with its stored forecasts listed as in '30d_gbt'."""
     summaries = read_summaries(workspace)

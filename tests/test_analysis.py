@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storecast.config import MODELS
 from storecast.functions.measures import QUANTILES
-from storecast.operators import diagnostics, evaluation, forecasts, insights
+from storecast.operators import diagnostics, evaluation, forecasts, insights, quality
 from storecast.queries import analysis, benchmarks, cleaning
 from storecast.queries.chain import Chain
 from tests.samples import MONDAY, panel_of
@@ -125,3 +125,9 @@ def test_feed_coverage_is_within_five_percent(spark, chain):
     for truth, estimate in zip(sorted(exact), sorted(estimated), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
+
+
+def test_feed_coverage_ignores_repeats_and_row_order(chain):
+    raw = chain.read("store_days")
+    once, repeated = (quality.feed_coverage(rows).drop("n_rows") for rows in (raw, raw.union(raw).repartition(5)))
+    assert sorted(once.collect()) == sorted(repeated.collect())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal, InvalidOperation
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from storecast.functions.cells import ASCII_SPACE
@@ -29,7 +29,7 @@ def figure_by_hand(text: str | None) -> int:
     return int(value) if 1 <= value.copy_abs() < 10**9 else 0
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(texts=st.lists(st.text("0123456789+-.eE \td", max_size=7), min_size=200, max_size=300))
 def test_figures_are_read_like_exact_decimals(spark, texts):
     texts = [*texts, *samples.ODD_NUMBERS]

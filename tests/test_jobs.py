@@ -20,7 +20,8 @@ from storecast.models.sequence import SequenceModels
 from storecast.plans import catalog
 from storecast.plans.retraining import retrain_stores
 from storecast.plans.serving import serve_requests
-from storecast.plans.uploads import forecast_uploads, ingest_uploads
+from storecast.plans.uploads import forecast_uploads, ingest_uploads, read_uploaded
+from storecast.streaming.reports import read_open_alerts
 from tests import samples
 from tests.compare import assert_same_rows
 from tests.running import stopped_before_writing
@@ -175,6 +176,14 @@ def test_equal_store_numbers_in_two_uploads_are_separate_series(spark, planted,
     trained_uploads = {f"upload:{one['upload_id']}": one is not short for one in (small, large, short)}
     assert dict(status.select("dataset", "trained").collect()) == {"demo": True, **trained_uploads}
 
+    requests = frame(spark, "forecast_requests", [request(1, 7)]).withColumn("upload_id", F.lit(large["upload_id"]))
+    answers = serve_requests(requests, *read_uploaded(workspace), workspace)
+    assert answers.agg(F.avg("predicted_sales")).first()[0] == pytest.approx(levels[large["upload_id"]], abs=0.01)
+    jobs = frame(spark, "retrain_requests", [retrain_job(1)]).withColumn("upload_id", F.lit(small["upload_id"]))
+    assert retrain_stores(jobs, *read_uploaded(workspace), workspace, QUICK).first().status == "succeeded"
+    rewritten = catalog.summary_table(workspace).read_last_write()
+    assert [row.upload_id for row in rewritten.collect()] == [small["upload_id"]]
+
 
 def test_command_line_retrains_chosen_stores_and_keeps_the_others(planted, trained, tmp_path, capsys):
     settings = tmp_path / "settings.json"
@@ -189,14 +198,25 @@ def test_command_line_retrains_chosen_stores_and_keeps_the_others(planted, train
     assert ratios == {store_id: 0.5 if store_id < 3 else 0.8 for store_id in READY_STORES}
 
 
+def test_command_line_plans_and_alerts_from_the_published_winners(trained, tmp_path):
+    arrivals = [samples.report(samples.CONSTANT_STORE, 100, 500), samples.report(samples.CONSTANT_STORE, 101, 3)]
+    folders = ["--input", samples.write_tables(tmp_path, store_day_updates=arrivals), "--output", trained.root]
+    main(["stream-alerts", *folders, "--horizon", "7"])
+    assert read_open_alerts(trained).select("sale_date", "direction").collect() == [(samples.day(101), "below")]
+    main(["plan-stock", "--output", trained.root, "--horizon", "14"])
+    planned_days = trained.table("stock_plan").read().groupBy("store_id").sum("n_days")
+    assert dict(planned_days.collect()) == dict.fromkeys(READY_STORES, 14)
+
+
 @pytest.mark.parametrize(
     ("commands", "table"),
     [
         (["load"], "facts"),
         (["features", "refresh"], "features"),
         (["merge"], "panel"),
-        (["ingest"], "upload_log"),
-        (["stream next-day-inputs"], "next_day_inputs"),
+        (["ingest", "stream-uploads", "status"], "intake_counts"),
+        (["stream-inputs"], "next_day_inputs"),
+        (["stream-facts"], "daily_facts"),
         (["query weekday_profile"], "weekday_profile"),
     ],
 )

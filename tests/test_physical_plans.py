@@ -12,6 +12,7 @@ from storecast.operators.cleaning import clean_reports
 from storecast.operators.series import salted_lookup, select_stores
 from storecast.queries import all_queries
 from storecast.queries.chain import Chain
+from storecast.sources.forecast_files import publish_forecasts, read_forecasts
 from tests.samples import frame, sales_file, upload
 
 # These shuffle once by store and day to choose among reports, once by store, and no more.
@@ -67,6 +68,15 @@ def test_chosen_stores_are_filtered_in_the_scan(cluster_like, awkward):
     assert re.search(r"PushedFilters: \[.*In\(store_id", plan)
 
 
+def test_looking_up_a_forecast_prunes_the_folders_of_every_version(awkward, workspace):
+    forecasts = awkward.benchmarks().forecasts([7])
+    for _ in range(3):
+        publish_forecasts(forecasts, workspace)
+    filters = re.findall(r"PartitionFilters: \[(.*?), PushedFilters", plan_of(read_forecasts(workspace, store_id=1)))
+    assert len(filters) == 3
+    assert all("store_bucket" in pruning for pruning in filters)
+
+
 def test_one_store_with_all_the_reports_is_spread_over_tasks(cluster_like, awkward):
     raw = Chain(cluster_like, awkward.folder).read("store_days").where("store_id = 1")
     assert largest_share(clean_reports(raw)) < 0.3
