@@ -20,7 +20,7 @@ MODES = ("one_step", "recursive")
 # Ways to continue a store's promotions: as in its last week, never, or every day.
 SCENARIOS = ("repeat", "none", "full")
 
-# Training days that a store must keep after the warm-up, to fill every fold and stage.
+# Training days that a store must keep after those that only serve as inputs.
 MIN_TRAINING_ROWS = 18
 
 
@@ -114,11 +114,17 @@ class Settings:
         """Days that must pass before every lag and rolling input is complete."""
         return max(*self.lags, *self.rolling_widths)
 
+    @property
+    def lead_in(self) -> int:
+        """The most days that any model looks back."""
+        return max(self.warm_up, self.lookback)
+
     @property
     def required_days(self) -> int:
         """Days of history that make a store ready: ``min_days``, or more if the split leaves too little."""
-        train_days = max(self.warm_up, self.lookback) + MIN_TRAINING_ROWS
-        return max(self.min_days, math.ceil(train_days / self.split_ratio))
+        enough_for_folds = self.lead_in + max(MIN_TRAINING_ROWS, self.trees.folds + 1)
+        enough_for_a_window = math.ceil((self.lookback + 2) / (1 - self.validation_share))
+        return max(self.min_days, math.ceil(max(enough_for_folds, enough_for_a_window) / self.split_ratio))
 
 
 DEFAULTS = Settings()

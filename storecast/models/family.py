@@ -36,7 +36,7 @@ class History:
     @property
     def origins(self) -> DataFrame:
         """The ready series' last days, as many as any model looks back."""
-        return forecast_origins(self.days, max(self.settings.warm_up, self.settings.lookback))
+        return forecast_origins(self.days, self.settings.lead_in)
 
 
 @contextmanager

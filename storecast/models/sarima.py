@@ -145,6 +145,7 @@ class SarimaModels(ModelFamily):
         return _paths(self.table.join(test_days, history.keys), F.explode(F.lit(list(MODES))).alias("mode"))
 
     def forecast(self, history: History, orders: DataFrame) -> DataFrame:
+        """Models first catch up with the history. One that has seen later days forecasts from the last of those."""
         wanted = orders.select(*history.keys, "scenario", "horizon")
         needed = replace(self, table=self.table.join(wanted, history.keys, "left_semi"))
         return _paths(needed.advance(history.days).table.join(wanted, history.keys), "scenario")

@@ -99,10 +99,11 @@ def test_summaries_are_nested_json_and_corrupt_ones_are_skipped(trained):
 def test_serving_fits_nothing_and_agrees_with_the_batch_run(spark, planted, batch_run, trained, monkeypatch):
     asked = [request(1, 14, model) for model in ("best", *MODELS)]
     scenarios = [request(2, 20, model, promo) for model in ("sarima", "gbt") for promo in ("none", "full")]
-    refused = [request(None), request(1, 400), request(samples.SHORT_STORE), request(1, 30, "prophet")]
+    refused = [request(None), request(1, 400), request(samples.SHORT_STORE), request(1, 30, "guess"), request(3)]
     forbid_fitting(monkeypatch)
     requests = frame(spark, "forecast_requests", asked * 2 + scenarios + refused)
-    answers = serve_requests(requests, planted.reports(), planted.stores(), trained).toArrow().to_pandas()
+    reports = planted.reports().where("store_id != 3")
+    answers = serve_requests(requests, reports, planted.stores(), trained).toArrow().to_pandas()
 
     def answer(to):
         return answers[answers.request_id == to["request_id"]].sort_values("step")[list(FIGURES)].to_numpy()
@@ -114,7 +115,7 @@ def test_serving_fits_nothing_and_agrees_with_the_batch_run(spark, planted, batc
     assert (answer(scenarios[0]) == answer(scenarios[1])).all()
     assert (answer(scenarios[2]) < answer(scenarios[3])).all()
     statuses = [row.status for row in trained.table("refused_requests").read().orderBy("request_id").collect()]
-    assert statuses == ["no_store", "bad_horizon", "not_trained", "unknown_model"]
+    assert statuses == ["no_store", "bad_horizon", "not_trained", "unknown_model", "no_data"]
     assert read_forecasts(trained).count() == batch_run[1].count() + 20 * len(scenarios)
 
 
