@@ -29,19 +29,21 @@ class TreeSettings:
     """Boosted regression trees.
 
     Boosting ends at ``max_trees``, or once a tree removes less than the share ``min_gain`` of the squared error.
+    The many fits of tuning only have to rank the grid, so they use the coarser ``trial_min_gain``.
     """
 
     max_trees: int = 200
-    min_gain: float = 0.005
+    min_gain: float = 0.003
     learning_rate: float = 0.05
     max_depth: int = 5
-    max_bins: int = 128
+    max_bins: int = 64
     min_leaf_rows: int = 20
     row_share: float = 0.9
     input_share: float = 0.8
     rate_grid: tuple[float, ...] = (0.03, 0.08)
     depth_grid: tuple[int, ...] = (4, 6)
     folds: int = 4
+    trial_min_gain: float = 0.01
 
 
 @dataclass(frozen=True)

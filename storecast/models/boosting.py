@@ -20,16 +20,25 @@ from pyspark.sql import functions as F
 
 from storecast.config import Settings
 from storecast.functions.measures import mae, mean_where
+from storecast.functions.sql_text import by_name
 from storecast.models.family import History
-from storecast.operators.features import tree_inputs
+from storecast.operators.features import lag_names, tree_inputs
 from storecast.operators.splits import fold_bounds, training_matrix
 from storecast.runtime import MIN_ROWS_PER_PARTITION, concurrently, materialize
 
+# Centred lags are raised to this floor, about 5% of the usual sales. Closed days then share one value, and MLlib,
+# which splits only at quantiles, can part them from open days exactly. Otherwise a weak day passes for a closed one,
+# and a recursive forecast that meets one collapses to zero.
+CLOSED_LAG = -3.0
+
 TREES_PER_CHECKPOINT = 25
 
 # Every fit caches its own copy of the rows, so fits run side by side only up to this many rows per core.
 CACHED_ROWS_PER_CORE = 400_000
 
+# Together those fits keep the cores busy, so each does better with larger partitions than a lone fit would.
+TRIAL_ROWS_PER_PARTITION = 200_000
+
 _TRIAL_SCHEMA = pa.schema(
     {
         "learning_rate": pa.float64(),
@@ -50,15 +59,19 @@ def series_levels(history: History) -> DataFrame:
     return history.days.groupBy(*history.keys).agg(F.coalesce(level, F.lit(0.0)).alias("level"))
 
 
+def centred_matrix(days: DataFrame, levels: DataFrame, history: History) -> DataFrame:
+    """The training matrix of ``days`` as the trees see it, with the centred log sales as ``label``."""
+    centred = days.join(levels, history.keys).withColumn("log_sales", F.expr("log_sales - level"))
+    floored = {lag: f"greatest({lag}, {CLOSED_LAG})" for lag in lag_names(history.settings.lags)}
+    return training_matrix(centred, history.stores, history.settings).withColumns(by_name(**floored, label="log_sales"))
+
+
 def training_examples(history: History, levels: DataFrame) -> DataFrame:
-    """The centred train rows as MLlib's ``features`` and ``label``.
+    """The train rows as MLlib's ``features`` and ``label``.
 
     They are read from a table, since each of the hundreds of jobs in a fit would otherwise ship the whole lineage.
     """
-    inputs = tree_inputs(history.settings)
-    train_days = history.days.where("is_train")
-    centred = train_days.join(levels, history.keys).withColumn("log_sales", F.expr("log_sales - level"))
-    matrix = training_matrix(centred, history.stores, history.settings).withColumnRenamed("log_sales", "label")
+    inputs, matrix = tree_inputs(history.settings), centred_matrix(history.days.where("is_train"), levels, history)
     stored = materialize(matrix.select("day_index", "split_idx", "label", *inputs), "examples")
     examples = stored.select("day_index", "split_idx", "label", array_to_vector(F.array(*inputs)).alias("features"))
     return examples.coalesce(max(1, math.ceil(stored.count() / MIN_ROWS_PER_PARTITION)))
@@ -92,7 +105,8 @@ def _score_fold(examples: DataFrame, settings: Settings, fold: int) -> dict:
     start, end = fold_bounds(fold, settings)
     position = F.col("day_index")
     train, validation = examples.where(position < start), examples.where((position >= start) & (position < end))
-    scored = boost(train, settings).transform(validation)
+    coarser = replace(settings, trees=replace(settings.trees, min_gain=settings.trees.trial_min_gain))
+    scored = boost(train, coarser).transform(validation)
     n_validation, fold_mae = scored.agg(F.count("*"), mae(F.col("label"), F.col("prediction"))).first()
     return {"fold": fold, "n_train": train.count(), "n_validation": n_validation, "fold_mae": fold_mae}
 
@@ -108,6 +122,7 @@ def tune(examples: DataFrame, settings: Settings) -> tuple[Settings, DataFrame]:
     n_rows = examples.count()
     if len(grid) == 1 or n_rows == 0:
         return _with_trial(settings, *grid[0]), spark.createDataFrame(_TRIAL_SCHEMA.empty_table())
+    examples = examples.coalesce(2 + n_rows // TRIAL_ROWS_PER_PARTITION)
     fits = [partial(_score_fold, examples, _with_trial(settings, *point), fold) for point, fold in product(grid, folds)]
     at_once = max(1, CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // n_rows)
     outcomes = iter(concurrently(spark, fits, at_once))

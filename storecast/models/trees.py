@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from storecast.config import Settings
 from storecast.models import boosting
+from storecast.models.boosting import CLOSED_LAG
 from storecast.models.family import History
 from storecast.models.rollout import Predictor, RolledFamily, history_values, pack_runs, roll_forward
 from storecast.operators.features import KNOWN_INPUTS, tree_inputs
@@ -154,7 +155,8 @@ class TreeModels(RolledFamily):
             ensembles, levels = batch["ensemble"].to_numpy(), batch["level"].to_numpy()
 
             def predict(runs: np.ndarray, sales: np.ndarray, known: np.ndarray) -> np.ndarray:
-                inputs = np.column_stack([known[:, -1], history_values(sales - levels[runs, None], settings)])
+                recent = history_values(sales - levels[runs, None], settings, CLOSED_LAG)
+                inputs = np.column_stack([known[:, -1], recent])
                 return levels[runs] + _sum_of_leaves(shared.value, ensembles[runs], inputs)
 
             return predict

@@ -19,7 +19,6 @@ from storecast.operators import evaluation, windows
 from storecast.operators.features import tree_inputs, with_known_inputs
 from storecast.operators.future import standing_orders
 from storecast.operators.series import union_all
-from storecast.operators.splits import training_matrix
 from storecast.plans.training import promo_impact
 from storecast.runtime import materialize
 from tests import samples
@@ -28,9 +27,8 @@ from tests.compare import assert_same_rows
 REGULAR = f"store_id in {samples.REGULAR_STORES}"
 
 
-@pytest.fixture(scope="module")
-def boosted(history):
-    """Trees with the default settings, and the MLlib model that they were read from."""
+def fit_trees(history):
+    """A dozen trees, and the MLlib model that they were read from."""
     boost, fitted = boosting.boost, []
 
     def recording(examples, settings):
@@ -43,6 +41,18 @@ def boosted(history):
         return TreeModels.fit(replace(history, settings=settings)), fitted[0]
 
 
+def by_mllib(models, mllib_model, days, history):
+    """MLlib's own predictions of the regular stores' test days, from inputs built by Spark."""
+    matrix = boosting.centred_matrix(days, models.table, history).where(f"not is_train and {REGULAR}")
+    scored = mllib_model.transform(matrix.withColumn("features", array_to_vector(F.array(*tree_inputs()))))
+    return scored.selectExpr("store_id", "sale_date", "prediction + level as pred_log").toArrow()
+
+
+@pytest.fixture(scope="module")
+def boosted(history):
+    return fit_trees(history)
+
+
 @pytest.fixture(scope="module")
 def families(history, boosted):
     for_networks = replace(history, settings=replace(history.settings, sequence_form="recurrent"))
@@ -68,13 +78,19 @@ def of(predictions, model, mode):
 
 @pytest.mark.parametrize("mode", ["one_step", "recursive"])
 def test_tree_rollout_equals_mllib_on_inputs_built_by_spark(history, boosted, predictions, mode):
-    models, mllib_model = boosted
     days = history.days if mode == "one_step" else with_own_predictions(history.days, predictions, "gbt")
-    centred = days.join(models.table, "store_id").withColumn("log_sales", F.expr("log_sales - level"))
-    matrix = training_matrix(centred, history.stores).where(f"not is_train and {REGULAR}")
-    scored = mllib_model.transform(matrix.withColumn("features", array_to_vector(F.array(*tree_inputs()))))
-    expected = scored.selectExpr("store_id", "sale_date", "prediction + level as pred_log")
-    assert_same_rows(of(predictions, "gbt", mode).where(REGULAR).toArrow(), expected.toArrow())
+    assert_same_rows(of(predictions, "gbt", mode).where(REGULAR).toArrow(), by_mllib(*boosted, days, history))
+
+
+def test_trees_tell_closed_sundays_from_weak_days_all_through_a_recursive_forecast(planted):
+    is_shut = "weekday(sale_date) = 6 and store_id <= 3"
+    closures = {name: F.expr(f"if({is_shut}, 0, {name})") for name in ("sales", "log_sales")}
+    with cached_history(planted.panel().where(REGULAR).withColumns(closures), planted.stores()) as history:
+        models, mllib_model = fit_trees(history)
+        predictions = materialize(holdout_predictions(history, models), "predictions")
+        expected = by_mllib(models, mllib_model, with_own_predictions(history.days, predictions, "gbt"), history)
+    assert_same_rows(of(predictions, "gbt", "recursive").toArrow(), expected)
+    assert predictions.where(f"({is_shut}) != (predicted_sales < 10)").isEmpty()
 
 
 @pytest.mark.parametrize("mode", ["one_step", "recursive"])
