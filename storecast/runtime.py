@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from storecast.sources import files
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 16
@@ -37,12 +39,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/storecast-{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to scratch space and return it from there: computed once, of known size, read by column."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give the block a function like ``materialize``, whose tables are removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.remove_folder(spark, folder)
 
 
 @contextmanager

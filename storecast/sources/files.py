@@ -42,3 +42,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job made itself, with all that it holds."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
