@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storecast.operators.series import series_keys, union_all
 from storecast.operators.uploads import accepted
-from storecast.sources.forecast_files import forecast_table, read_forecasts
+from storecast.sources.forecast_files import forecast_index, read_forecasts
 from storecast.sources.table import Table
 from storecast.sources.workspace import Workspace
 
@@ -45,9 +45,9 @@ def store_overview(workspace: Workspace) -> DataFrame:
     summaries = read_summaries(workspace)
     keys = series_keys(summaries)
     overview, labels = summaries.select(*keys, *_OUTCOME), F.array().cast("array<string>")
-    if forecast_table(workspace).exists():
-        first_days = read_forecasts(workspace).where(F.col("step") == 1)
-        stored = first_days.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct("horizon", "model"))).alias("held"))
+    if forecast_index(workspace).exists():
+        published = forecast_index(workspace).read()
+        stored = published.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct("horizon", "model"))).alias("held"))
         overview = overview.join(stored, keys, "left")
         labels = F.coalesce(F.transform("held", lambda held: F.concat_ws("d_", held["horizon"], held["model"])), labels)
     return overview.select(*keys, *_OUTCOME, labels.alias("forecasts"), F.size(labels).alias("n_forecasts"))

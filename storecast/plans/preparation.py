@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storecast.config import DEFAULTS, Settings
 from storecast.operators import windows
@@ -14,22 +15,34 @@ from storecast.operators.future import OBSERVED
 from storecast.operators.panel import attach_metadata, daily_panel, series_without_metadata
 from storecast.operators.series import select_stores, series_keys
 from storecast.operators.updates import updatable_panel
-from storecast.runtime import materialize
+from storecast.runtime import concurrently, materialize, temporary_tables
 from storecast.sources.csv_dataset import open_dataset
+from storecast.sources.day_tables import DayTable
 from storecast.sources.workspace import Workspace
 
 
+def _quarantined(raw: DataFrame) -> DataFrame:
+    """The reports that cleaning drops, each with the ``source`` that identifies it: its file, or else its id."""
+    invalid = invalid_reports(raw)
+    source = F.col("source") if "source" in raw.columns else F.concat_ws(" ", F.lit("report"), "report_id")
+    return invalid.select(*invalid.drop("source").columns, source.alias("source"))
+
+
 def quarantine(raw: DataFrame, workspace: Workspace) -> None:
-    """Keep the reports that cleaning drops, with the reason. A report that comes again is kept once."""
-    workspace.table("quarantine").upsert(invalid_reports(raw), ["report_id"])
+    """Keep the reports that cleaning drops, with the reason. A report or file that comes again is kept once."""
+    workspace.table("quarantine").upsert(_quarantined(raw), ["source"])
 
 
 def load_dataset(folder: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Clean a data set folder into the tables ``facts``, ``stores`` and ``quarantine``; return the first two."""
-    raw, store_file = open_dataset(workspace.spark, folder)
-    tables = workspace.replace_tables(
-        {"facts": clean_reports(raw), "stores": clean_metadata(store_file), "quarantine": invalid_reports(raw)}
-    )
+    """Clean a data set folder into the tables ``facts``, ``stores`` and ``quarantine``; return the first two.
+
+    The first two are replaced, while the quarantine keeps the rows of earlier loads. Sales files are parsed once.
+    """
+    with temporary_tables(workspace.spark, "parsed") as keep_parsed:
+        raw, store_file = open_dataset(workspace.spark, folder, keep_parsed)
+        cleaned = {"facts": clean_reports(raw), "stores": clean_metadata(store_file)}
+        writes = [lambda: workspace.replace_tables(cleaned), lambda: quarantine(raw, workspace)]
+        tables, _ = concurrently(workspace.spark, writes)
     return tables["facts"], tables["stores"]
 
 
@@ -54,11 +67,13 @@ def save_features(
     """Store the whole feature stack as the table ``features``, and list the stores left out for lack of metadata."""
     stores = clean_metadata(store_file)
     panel = updatable_panel(daily_panel(clean_reports(raw)), "history")
-    tables = {
-        "features": build_features(panel, stores, settings),
-        "stores_without_metadata": series_without_metadata(valid_reports(raw), stores),
-    }
-    return workspace.replace_tables(tables)["features"]
+    features, unlisted = DayTable(workspace, "features"), workspace.table("stores_without_metadata")
+    writes = [
+        lambda: features.replace(build_features(panel, stores, settings)),
+        lambda: unlisted.replace(series_without_metadata(valid_reports(raw), stores)),
+    ]
+    concurrently(workspace.spark, writes)
+    return features.read()
 
 
 def scale_inputs(days: DataFrame, stores: DataFrame, workspace: Workspace) -> DataFrame:

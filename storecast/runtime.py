@@ -16,6 +16,9 @@ from storecast.sources import files
 
 Result = TypeVar("Result")
 
+# Writes a frame to scratch space and returns it from there.
+Stage = Callable[[DataFrame], DataFrame]
+
 MAX_CONCURRENT_ACTIONS = 16
 
 # A partition smaller than this costs more to schedule than to scan.
@@ -50,7 +53,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Stage]:
     """Give the block a function like ``materialize``, whose tables are removed when the block ends."""
     folder = scratch_folder(spark, purpose)
     try:

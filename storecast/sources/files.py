@@ -24,6 +24,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    file_system, location = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 REPORT_COLUMNS = {
     "report_id": "bigint",
     "store_id": "bigint",
@@ -74,9 +76,8 @@ class RawTables:
         return self.spark.read.schema(schema_of(table)).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up files as they are added to it."""
-        reader = self.spark.readStream.schema(schema_of(table))
-        if max_bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        """The table as a stream that picks up files as they are added to it, and works off a backlog in batches."""
+        n_bytes = max_bytes_per_batch or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(schema_of(table)).option("maxBytesPerTrigger", n_bytes)
         # A file stream takes a folder or a pattern. The braces make a pattern, so a single file works too.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

@@ -1,18 +1,19 @@
 """Output tables that can be replaced, appended to and upserted safely on plain files.
 
-Each write goes to a new folder ``version=N`` and counts only once an empty marker for it exists in
-``_commits``. A job that stops halfway therefore leaves the table as it was, and no write changes or removes
-an existing file. An upsert writes just the rows that it brings; reading lays them over the older versions, until
-``compact`` folds them in. A table has one writer at a time.
+Each write claims the next number N, fills the folder ``version=N`` and counts only once an empty marker for it exists
+in ``_commits``. A job that stops halfway therefore leaves the table as it was, and no write changes or removes an
+existing file. An upsert writes just the rows that it brings, and reading lays them over the older versions. Before
+these grow too many, the writer folds the newest into one. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from storecast.sources import files
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# The most versions that a read ever has to combine.
+MAX_LIVE_VERSIONS = 8
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
@@ -29,13 +33,23 @@ _FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "mode": "DROPMALFORMED", "timestampFormat": TIMESTAMP_FORMAT},
 }
 
+Layout = Mapping[str, Any]
+
 
-class Commit(NamedTuple):
+class Version(NamedTuple):
     """One finished write. ``kind`` is 'replace', 'append' or 'upsert'."""
 
-    version: int
+    number: int
     kind: str
-    run_id: str
+    n_bytes: int
+
+
+def _live(layout: Layout) -> list[Version]:
+    return [Version(*entry) for entry in layout["live"]]
+
+
+def _columns(layout: Layout) -> list[str]:
+    return StructType.fromJson(layout["schema"]).names
 
 
 @dataclass(frozen=True)
@@ -54,11 +68,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._commits())
+        return self._last_commit() is not None
 
     def written_by_this_run(self) -> bool:
         """Whether the table already holds the write of ``run_id``."""
-        return bool(self.run_id) and any(commit.run_id == self.run_id for commit in self._commits())
+        return self._own_commit() is not None
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the table's whole content."""
@@ -74,80 +88,101 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's content as of now. Later writes don't affect the returned frame."""
-        commits = self._live_commits()
-        layout = self._layout(commits[-1])
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
-        rows = self._scan([commit for commit in commits if commit.kind != "upsert"], layout)
-        if upserts:
-            key = self._layout(upserts[-1])["key"]
-            changes = self._scan(upserts, layout)
-            untouched = rows.join(changes.select(*key).distinct(), key, "left_anti")
-            if len(upserts) > 1:
-                age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("version")))
-                changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            rows = untouched.unionByName(changes)
-        return rows.select(*self._columns(layout))
+        layout = self._layout(self._last_commit())
+        return self._combine(_live(layout), layout)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that this run wrote or, without a ``run_id``, those of the latest write."""
-        commit = [commit for commit in self._commits() if self.run_id in (None, commit.run_id)][-1]
-        layout = self._layout(commit)
-        return self._scan([commit], layout).select(*self._columns(layout))
+        layout = self._layout(self._own_commit() if self.run_id else self._last_commit())
+        return self._combine(_live(layout)[-1:], layout)
 
     def properties(self) -> dict[str, Any]:
         """The properties given with the latest write."""
-        return self._layout(self._live_commits()[-1])["properties"]
+        return self._layout(self._last_commit())["properties"]
 
     def compact(self) -> Table:
         """Rewrite the content as one version, after which reading needs no join."""
-        layout = self._layout(self._live_commits()[-1])
-        alike = replace(self, file_format=layout["format"], partition_by=layout["partition_by"], run_id=None)
-        return alike._write("replace", self.read(), layout["key"], layout["properties"])
+        self._fold(self._layout(self._last_commit()), 0)
+        return self
 
     def live_folders(self) -> list[str]:
         """The version folders that make up the content, oldest first. All others can be expired."""
-        return [self._folder(commit.version) for commit in self._live_commits()]
+        return [self._folder(version.number) for version in _live(self._layout(self._last_commit()))]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/version={number}"
 
-    def _commits(self) -> list[Commit]:
-        markers = (name.split("-", 2) for name in files.list_names(self.spark, f"{self.path}/_commits"))
-        return sorted(Commit(int(version), kind, unquote(run_id)) for version, kind, run_id in markers)
+    def _run_folder(self) -> str:
+        return f"{self.path}/_runs/id={quote(self.run_id, safe='')}"
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        return commits[max(i for i, commit in enumerate(commits) if commit.kind == "replace") :]
+    def _is_marked(self, kind: str, number: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/_{kind}/{number}")
 
-    def _layout(self, commit: Commit) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, f"{self._folder(commit.version)}/_layout"))
+    def _last_claim(self) -> int:
+        """Claims are numbered without gaps, so the last is found by bisection, and no history is ever listed."""
+        beyond = 1
+        while self._is_marked("claims", beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._is_marked("claims", n)) - 1
 
-    @staticmethod
-    def _columns(layout: Mapping[str, Any]) -> list[str]:
-        return StructType.fromJson(layout["schema"]).names
+    def _last_commit(self) -> int | None:
+        return next((number for number in range(self._last_claim(), 0, -1) if self._is_marked("commits", number)), None)
 
-    def _scan(self, commits: Sequence[Commit], layout: Mapping[str, Any]) -> DataFrame:
+    def _own_commit(self) -> int | None:
+        attempts = map(int, files.list_names(self.spark, self._run_folder())) if self.run_id else ()
+        return next((number for number in attempts if self._is_marked("commits", number)), None)
+
+    def _layout(self, number: int | None) -> Layout:
+        if number is None:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return json.loads(files.read_text(self.spark, f"{self._folder(number)}/_layout"))
+
+    def _scan(self, versions: Sequence[Version], layout: Layout) -> DataFrame:
         return (
             self.spark.read.format(layout["format"])
             .schema(StructType.fromJson(layout["schema"]).add("version", IntegerType()))
             .options(basePath=self.path, **_FORMAT_OPTIONS[layout["format"]])
-            .load([self._folder(commit.version) for commit in commits])
+            .load([self._folder(version.number) for version in versions])
         )
 
+    def _combine(self, versions: Sequence[Version], layout: Layout) -> DataFrame:
+        """The oldest of the versions, with the later ones applied to it."""
+        upserts = [version for version in versions[1:] if version.kind == "upsert"]
+        rows = self._scan([version for version in versions if version not in upserts], layout)
+        if upserts:
+            key, changes = layout["key"], self._scan(upserts, layout)
+            untouched = rows.join(changes.select(*key).distinct(), key, "left_anti")
+            if len(upserts) > 1:
+                age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("version")))
+                changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            rows = untouched.unionByName(changes)
+        return rows.select(*_columns(layout))
+
+    def _fold(self, layout: Layout, n_kept: int) -> Layout:
+        """Rewrite all live versions but the oldest ``n_kept`` as one."""
+        kept, folded = _live(layout)[:n_kept], _live(layout)[n_kept:]
+        kind = "upsert" if any(version.kind == "upsert" for version in folded) else "append"
+        return replace(self, run_id=None)._commit(self._combine(folded, layout), kind, kept, layout)
+
+    def _with_room(self, layout: Layout) -> Layout:
+        """Fold if the table has its fill of versions. An old version joins in only once the newer ones outweigh it."""
+        sizes = [version.n_bytes for version in _live(layout)]
+        if len(sizes) < MAX_LIVE_VERSIONS:
+            return layout
+        outweighed = (place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :]))
+        return self._fold(layout, next(outweighed, len(sizes) - 2))
+
     def _write(
         self, kind: str, rows: DataFrame, key: Sequence[str] = (), properties: Mapping[str, Any] | None = None
     ) -> Table:
         if self.written_by_this_run():
             return self
-        if not self.exists():
-            kind = "replace"
-        elif kind != "replace" and rows.columns != (stored := self._columns(self._layout(self._commits()[-1]))):
-            raise ValueError(f"{self.path} has the columns {stored}, not {rows.columns}")
-        # Folders of stopped writes keep their number, so a new write never meets their leftovers.
-        taken = [name for name in files.list_names(self.spark, self.path) if name.startswith("version=")]
-        version = 1 + max((int(name.removeprefix("version=")) for name in taken), default=0)
+        older: list[Version] = []
+        if kind != "replace" and (last := self._last_commit()):
+            stored = self._layout(last)
+            if rows.columns != _columns(stored):
+                raise ValueError(f"{self.path} has the columns {_columns(stored)}, not {rows.columns}")
+            older, key = _live(self._with_room(stored)), key or stored["key"]
         layout = {
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
@@ -155,12 +190,23 @@ class Table:
             "key": list(key),
             "properties": properties or {},
         }
-        if self.partition_by:
-            # Rebalancing merges small partitions into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *rows.columns)
-        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(self._folder(version))
-        files.create_text(self.spark, f"{self._folder(version)}/_layout", json.dumps(layout))
-        marker = f"{version}-{kind}-{quote(self.run_id or '', safe='')}"
-        files.create_text(self.spark, f"{self.path}/_commits/{marker}", "")
+        self._commit(rows, kind, older, layout)
         return self
+
+    def _commit(self, rows: DataFrame, kind: str, older: Sequence[Version], layout: Layout) -> Layout:
+        # A stopped write keeps its claim, so a new write never meets its leftovers.
+        number, partition_by = self._last_claim() + 1, layout["partition_by"]
+        folder = self._folder(number)
+        files.create_text(self.spark, f"{self.path}/_claims/{number}", "")
+        if partition_by:
+            # Rebalancing merges small partitions into one file each and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *rows.columns)
+        writer = rows.write.format(layout["format"]).options(**_FORMAT_OPTIONS[layout["format"]])
+        writer.partitionBy(*partition_by).save(folder)
+        version = Version(number, kind if older else "replace", files.total_bytes(self.spark, folder))
+        layout = {**layout, "live": [*older, version]}
+        files.create_text(self.spark, f"{folder}/_layout", json.dumps(layout))
+        if self.run_id:
+            files.create_text(self.spark, f"{self._run_folder()}/{number}", "")
+        files.create_text(self.spark, f"{self.path}/_commits/{number}", "")
+        return layout

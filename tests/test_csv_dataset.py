@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import csv
+import gzip
 
 import pytest
 
-from storecast.operators.cleaning import invalid_reports
-from storecast.plans.preparation import load_dataset
-from storecast.sources.csv_dataset import MissingColumnsError, read_report_files
+from storecast.operators.cleaning import clean_reports, invalid_reports
+from storecast.plans.preparation import load_dataset, quarantine
+from storecast.sources.csv_dataset import MissingColumnsError, open_dataset, read_report_files
+from storecast.sources.raw_tables import REPORT_COLUMNS
 from tests.compare import assert_same_rows
 from tests.samples import SALES_HEADER, day
 
 
-def write_csv(path, rows, columns, headers=None):
+def write_csv(path, rows, columns, headers=None, line_end="\n"):
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", encoding="utf-8", newline="") as file:
-        writer = csv.writer(file, lineterminator="\n")
+        writer = csv.writer(file, lineterminator=line_end)
         writer.writerow(headers or columns)
         writer.writerows([row[name] for name in columns] for row in rows)
 
@@ -25,7 +27,7 @@ def test_files_with_different_column_orders_give_the_same_tables_as_parquet(awkw
     raw, store_file = awkward.read("store_days"), awkward.read("store_meta")
     reports, columns = raw.toArrow().to_pylist(), raw.columns
     folder = tmp_path / "data set"
-    write_csv(folder / "store_days.csv" / "a.csv", reports[:900], columns)
+    write_csv(folder / "store_days.csv" / "a.csv", reports[:900], columns, line_end="\r\n")
     write_csv(folder / "store_days.csv" / "b.csv", reports[900:1500], columns[::-1])
     write_csv(folder / "store_days.csv" / "c.csv", reports[1500:], columns, [f" {name.upper()}" for name in columns])
     (folder / "store_days.csv" / "d.csv").touch()
@@ -60,6 +62,36 @@ def test_plain_files_take_the_last_line_and_default_absent_attributes(workspace,
     assert load_dataset(str(tmp_path), workspace)[1].select(*attributes).collect() == [(1, None, 10000, 2013)]
 
 
+def test_one_sales_file_is_split_over_many_tasks_and_its_last_line_still_wins(spark, tmp_path):
+    lines = [f"{number % 3},2024-01-01,{number},1,0,0,0" for number in range(3000)]
+    (tmp_path / "train.csv").write_text("\n".join([SALES_HEADER, *lines]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    raw, _ = open_dataset(session, str(tmp_path))
+    assert raw.rdd.getNumPartitions() > 10
+    assert [row.sales_amount for row in raw.orderBy("report_id").collect()] == list(map(str, range(3000)))
+    assert dict(clean_reports(raw).select("store_id", "sales").collect()) == {0: 2997, 1: 2998, 2: 2999}
+
+
+def test_quarantined_rows_of_two_loads_are_both_kept_once(spark, workspace, tmp_path):
+    for name in ("first", "second"):
+        (tmp_path / name / "train.csv").mkdir(parents=True)
+        (tmp_path / name / "train.csv" / "a.csv.gz").write_bytes(gzip.compress(f"{SALES_HEADER}\n1,{name}".encode()))
+        load_dataset(str(tmp_path / name), workspace)
+    quarantine(open_dataset(spark, str(tmp_path / "first"))[0], workspace)
+    assert sorted(row.sale_date for row in workspace.table("quarantine").read().collect()) == ["first", "second"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_inside_a_note_stay_as_they_are(spark, tmp_path, line_end):
+    notes = ["a\r\nb", "a\nb", "a\rb\n", "\r\n", '"\r\n"', "plain"]
+    rows = [dict.fromkeys(REPORT_COLUMNS) | {"report_id": number, "note": note} for number, note in enumerate(notes)]
+    write_csv(tmp_path / "in" / "inner.csv", rows, list(REPORT_COLUMNS), line_end=line_end)
+    write_csv(tmp_path / "in" / "last.csv", rows, sorted(REPORT_COLUMNS, key="note".__eq__), line_end=line_end)
+    found = read_report_files(spark, str(tmp_path / "in")).select("report_id", "note").collect()
+    assert sorted(found) == sorted(2 * list(enumerate(notes)))
+
+
 def test_a_folder_without_a_data_set_is_refused(workspace, tmp_path):
     with pytest.raises(FileNotFoundError, match="train.csv"):
         load_dataset(str(tmp_path), workspace)

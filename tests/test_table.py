@@ -10,6 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from storecast.sources import files
+from storecast.sources.table import MAX_LIVE_VERSIONS
+from tests.running import stopped_before_writing
+
 
 @pytest.fixture
 def rows(spark):
@@ -43,11 +47,41 @@ def test_a_stopped_write_leaves_the_table_as_it_was(workspace, rows):
     failing = rows((1, 2), (2, 3)).repartition(2).withColumn("value", F.raise_error("stopped").cast("double"))
     with pytest.raises(PySparkException, match="stopped"):
         table.upsert(failing, ["store_id"])
-    rows((1, 7)).write.parquet(f"{table.path}/version=5")
+    with stopped_before_writing("t"):
+        table.upsert(rows((1, 7)), ["store_id"])
     assert content(table) == [(1, 1)]
     assert content(table.append(rows((2, 3)))) == [(1, 1), (2, 3)]
 
 
+@pytest.mark.parametrize("appending", [False, True])
+def test_folding_bounds_the_versions_spares_a_large_base_and_survives_stops(spark, workspace, rows, appending):
+    base = spark.range(100, 20_100).selectExpr("id as store_id", "rand(0) as value", "'m' as model")
+    table, expected = workspace.table("t").replace(base), {}
+    first_folder = table.live_folders()[0]
+
+    def write(batch):
+        own, store_id = workspace.for_run(f"batch-{batch}").table("t"), batch if appending else batch % 5
+        own.append(rows((store_id, batch))) if appending else own.upsert(rows((store_id, batch)), ["store_id"])
+        expected[store_id] = batch
+
+    for batch in range(2 * MAX_LIVE_VERSIONS):
+        if len(table.live_folders()) == MAX_LIVE_VERSIONS:
+            with stopped_before_writing("t"):
+                write(batch)
+        write(batch)
+        write(batch)
+        assert len(table.live_folders()) <= MAX_LIVE_VERSIONS
+    assert content(table)[: -base.count()] == sorted(expected.items())
+    assert table.live_folders()[0] == first_folder
+    assert workspace.for_run("batch-0").table("t").written_by_this_run()
+
+
+def test_neither_reading_nor_writing_lists_the_history(workspace, rows, monkeypatch):
+    monkeypatch.delattr(files, "list_names")
+    table = workspace.table("t").append(rows((1, 1))).append(rows((2, 2))).append(rows((3, 3)))
+    assert content(table) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_a_run_writes_only_once(workspace, rows):
     first = workspace.for_run("nightly/2024-01-01").table("t")
     first.append(rows((1, 1))).append(rows((1, 1)))
