@@ -6,7 +6,6 @@ A chunk of texts is reduced to its distinct words, and these to their distinct p
 from __future__ import annotations
 
 import json
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -14,14 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storecast.llm.batches import CHUNK_SIZE, per_row
 from storecast.llm.frames import text_of
 from storecast.llm.merges import Merges
-from storecast.llm.ragged import as_lists, offsets_of, row_sums
+from storecast.llm.ragged import as_lists, as_structs, offsets_of, row_sums
 from storecast.llm.words import Words, text_bytes
 
 # How the supported files prepare a text: they compose characters, lower the case, split by this pattern and read bytes.
@@ -36,6 +35,9 @@ PRETOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# Larger chunks repeat more of their words.
+_CHUNK_BYTES = 2 * CHUNK_SIZE
+
 
 def _byte_letters() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if it is visible, else one from U+0100 on."""
@@ -138,22 +140,39 @@ class Encoder:
         return _joined(word_ids, words.codes, words.counts)
 
 
+class Decoder:
+    """Turns chunks of lists of ids into the bytes of texts."""
+
+    def __init__(self, vocabulary: Vocabulary, readable: bool = False) -> None:
+        byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())} | {" ": 0x20}
+        spelled = {number: (token + " " * readable).encode() for token, number in vocabulary.special_ids.items()}
+        for token, number in vocabulary.ids.items():
+            plain = (byte_of[letter] for letter in token.replace(vocabulary.word_end, " "))
+            spelled.setdefault(number, bytes(plain) if readable else token.encode())
+        self._spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
+        self._separator = b"" if readable else b" "
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list."""
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
+        counts = rows.value_lengths().fill_null(0).to_numpy()
+        if tokens.null_count:
+            counts = row_sums(tokens.is_valid().to_numpy(zero_copy_only=False), offsets_of(counts))
+        return pc.binary_join(as_lists(tokens.drop_null(), counts), pa.scalar(self._separator))
+
+
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Add each text's token ``ids``. No special tokens are added, but those written in a text are recognised.
 
     A null or wordless text has no ids. Texts and words of any length are encoded whole. Each row is encoded alone, so
     repeated rows agree and an empty table stays empty.
     """
-    return docs.withColumn("ids", per_row(Encoder(vocabulary).encode, "array<int>", text_of(text), size=2 * CHUNK_SIZE))
-
-
-def _decode_chunk(spellings: pa.Array, separator: bytes, rows: pa.ListArray) -> pa.Array:
-    ids = rows.flatten().fill_null(-1).to_numpy()
-    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-    counts = rows.value_lengths().fill_null(0).to_numpy()
-    if tokens.null_count:
-        counts = row_sums(tokens.is_valid().to_numpy(zero_copy_only=False), offsets_of(counts))
-    return pc.binary_join(as_lists(tokens.drop_null(), counts), pa.scalar(separator))
+    return docs.withColumn("ids", per_row(Encoder(vocabulary).encode, "array<int>", text_of(text), size=_CHUNK_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False, *, ids: str = "ids") -> DataFrame:
@@ -164,12 +183,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False, *, i
 
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that aren't UTF-8 become U+FFFD.
     """
-    byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())} | {" ": 0x20}
-    spelled = {number: (token + " " * readable).encode() for token, number in vocabulary.special_ids.items()}
-    for token, number in vocabulary.ids.items():
-        plain = (byte_of[letter] for letter in token.replace(vocabulary.word_end, " "))
-        spelled.setdefault(number, bytes(plain) if readable else token.encode())
-    spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
-    join = partial(_decode_chunk, spellings, b"" if readable else b" ")
-    decoded = per_row(join, "binary", F.col(ids), size=CHUNK_SIZE // 4)
-    return rows.withColumn("decoded", F.make_valid_utf8(decoded.cast("string")))
+    decoded = per_row(Decoder(vocabulary, readable).decode, "binary", F.col(ids), size=CHUNK_SIZE // 4)
+    return rows.withColumn("decoded", _as_text(decoded))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """The same as ``encode`` and then ``decode``, in one pass through one Python worker."""
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        return as_structs(ids=ids, decoded=decoder.decode(ids))
+
+    coded = per_row(there_and_back, "ids array<int>, decoded binary", text_of(text), size=_CHUNK_BYTES)
+    return docs.withColumns({"ids": coded.ids, "decoded": _as_text(coded.decoded)})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storecast.llm.frames import Stage
+from storecast.runtime import Stage
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:

@@ -142,7 +142,8 @@ class Guesser:
                     yield Piece(start, end + 1, "word", bits + 1)
 
     def _repeats(self, value: str) -> Iterator[Piece]:
-        for start, end, unit in sorted({(*found.span(), found[1]) for one in _REPEATS for found in one.finditer(value)}):
+        repeats = {(*found.span(), found[1]) for pattern in _REPEATS for found in pattern.finditer(value)}
+        for start, end, unit in sorted(repeats):
             unit = unit[: (unit + unit).find(unit, 1)]
             yield Piece(start, end, "repeat", self.cheapest(unit)[0] - SEGMENT_BITS + log2((end - start) / len(unit)))
 

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from storecast.llm.batches import CHUNK_SIZE, per_chunk, per_row
 from storecast.llm.components import connected_components
-from storecast.llm.frames import Stage, staged, text_of, unused_name
+from storecast.llm.frames import staged, text_of, unused_name
 from storecast.llm.ragged import as_lists, as_structs, owners_of
 from storecast.llm.screening import screen
 from storecast.llm.segments import Bands
-from storecast.runtime import materialize
+from storecast.runtime import Stage, materialize
 
 # The first wave holds about this many members of each list, and each further wave so many times more.
 FIRST_WAVE = 4

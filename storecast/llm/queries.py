@@ -127,8 +127,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that these decode to."""
-    vocabulary = default_vocabulary(tokenizer_folder)
-    coded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    coded = bpe.round_trip(read_table(spark, folder, "documents"), default_vocabulary(tokenizer_folder))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.llm.batches import CHUNK_SIZE, per_chunk
-from storecast.llm.frames import Stage
 from storecast.llm.ragged import as_lists, as_structs, number_values, offsets_of
 from storecast.llm.segments import Bands, shingle_sets
 from storecast.llm.words import combine
+from storecast.runtime import Stage
 
 # A subset that more documents than this have is crowded.
 CROWD = 8
