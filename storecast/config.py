@@ -26,14 +26,9 @@ MIN_TRAINING_ROWS = 18
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosted regression trees.
-
-    Boosting ends at ``max_trees``, or once a tree removes less than the share ``min_gain`` of the squared error.
-    The many fits of tuning only have to rank the grid, so they use the coarser ``trial_min_gain``.
-    """
+    """Boosted regression trees. Every fit grows all ``max_trees``, and tuning varies only rate and depth."""
 
     max_trees: int = 200
-    min_gain: float = 0.003
     learning_rate: float = 0.05
     max_depth: int = 5
     max_bins: int = 64
@@ -43,7 +38,6 @@ class TreeSettings:
     rate_grid: tuple[float, ...] = (0.03, 0.08)
     depth_grid: tuple[int, ...] = (4, 6)
     folds: int = 4
-    trial_min_gain: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -67,6 +61,7 @@ class Settings:
     ``sequence_form`` makes the sequence model a 'ridge' regression or a 'recurrent' network.
     ``band_mode`` names the test residuals from which the tree and sequence models get their bands: 'one_step', or
     'recursive' for bands that allow for errors building up.
+    ``band_probabilities`` are those at which forecasts get bounds of their own, besides the 80% and 95% bands.
     """
 
     split_ratio: float = 0.8
@@ -78,6 +73,7 @@ class Settings:
     sequence_form: str = "ridge"
     ridge_penalties: tuple[float, ...] = (0.005, 0.03, 0.2, 1.0, 6.0)
     band_mode: str = "one_step"
+    band_probabilities: tuple[float, ...] = (0.025, 0.10, 0.90, 0.975)
     min_days: int = 60
     seed: int = 42
     trees: TreeSettings = TreeSettings()
@@ -90,6 +86,10 @@ class Settings:
         for name, choices in (("sequence_form", SEQUENCE_FORMS), ("band_mode", MODES)):
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {choices}, got {getattr(self, name)!r}")
+        if not self.band_probabilities or not all(0 < probability < 1 for probability in self.band_probabilities):
+            raise ValueError(f"band_probabilities must lie strictly between 0 and 1, got {self.band_probabilities}")
+        if min(self.ridge_penalties, default=0) <= 0:
+            raise ValueError(f"ridge_penalties must be positive, got {self.ridge_penalties}")
         for name in ("horizons", "lags", "rolling_widths"):
             days = getattr(self, name)
             if not days or min(days) < 1 or len(set(days)) < len(days):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from statistics import NormalDist
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,6 +68,16 @@ def band_quantiles(residual: Column | str) -> Column:
     return F.sort_array(F.percentile(residual, list(QUANTILES.values())))
 
 
+def band_offsets(residual: Column | str, probabilities: Iterable[float]) -> Column:
+    """Aggregate: for each ``probability``, in ascending order, the exact ``quantile`` and the normal ``z_score``."""
+    ascending = sorted(set(probabilities))
+    return F.arrays_zip(
+        F.lit(ascending).alias("probability"),
+        F.sort_array(F.percentile(residual, ascending)).alias("quantile"),
+        F.lit([NormalDist().inv_cdf(probability) for probability in ascending]).alias("z_score"),
+    )
+
+
 def residual_offsets() -> dict[str, Column]:
     """Each bound's distance from the log forecast, taken from the row's residual quantile columns."""
     return {bound: F.col(quantile) for bound, quantile in BOUND_QUANTILES.items()}

@@ -1,7 +1,7 @@
 """Training boosted regression trees with MLlib, pooled over all series, and tuning them on time-ordered folds.
 
-Sales, lags and rolling means are centred on each series' ``level``, the mean log sales of its train days with
-sales. That lets one set of trees serve stores of every size.
+Sales, lags and rolling means are centred on each series' ``level``, the mean log sales of its train days. That lets
+one set of trees serve stores of every size.
 """
 
 from __future__ import annotations
@@ -19,17 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.config import Settings
-from storecast.functions.measures import mae, mean_where
-from storecast.functions.sql_text import by_name
+from storecast.functions.measures import mae
 from storecast.models.family import History
-from storecast.operators.features import lag_names, tree_inputs
+from storecast.operators.features import tree_inputs
 from storecast.operators.splits import fold_bounds, training_matrix
-from storecast.runtime import MIN_ROWS_PER_PARTITION, concurrently, materialize
-
-# Centred lags are raised to this floor, about 5% of the usual sales. Closed days then share one value, and MLlib,
-# which splits only at quantiles, can part them from open days exactly. Otherwise a weak day passes for a closed one,
-# and a recursive forecast that meets one collapses to zero.
-CLOSED_LAG = -3.0
+from storecast.runtime import MIN_ROWS_PER_PARTITION, Stage, concurrently
 
 TREES_PER_CHECKPOINT = 25
 
@@ -54,31 +48,29 @@ _TRIAL_SCHEMA = pa.schema(
 
 
 def series_levels(history: History) -> DataFrame:
-    """Each ready series' ``level``; 0 if it sold nothing on its train days."""
-    level = mean_where(F.col("log_sales"), F.col("is_train") & (F.col("sales") > 0))
-    return history.days.groupBy(*history.keys).agg(F.coalesce(level, F.lit(0.0)).alias("level"))
+    """Each ready series' ``level``."""
+    return history.days.where("is_train").groupBy(*history.keys).agg(F.avg("log_sales").alias("level"))
 
 
 def centred_matrix(days: DataFrame, levels: DataFrame, history: History) -> DataFrame:
-    """The training matrix of ``days`` as the trees see it, with the centred log sales as ``label``."""
+    """The training matrix of the series in ``levels`` as the trees see it, with the centred log sales as ``label``."""
     centred = days.join(levels, history.keys).withColumn("log_sales", F.expr("log_sales - level"))
-    floored = {lag: f"greatest({lag}, {CLOSED_LAG})" for lag in lag_names(history.settings.lags)}
-    return training_matrix(centred, history.stores, history.settings).withColumns(by_name(**floored, label="log_sales"))
+    return training_matrix(centred, history.stores, history.settings).withColumn("label", F.col("log_sales"))
 
 
-def training_examples(history: History, levels: DataFrame) -> DataFrame:
+def training_examples(history: History, levels: DataFrame, stage: Stage) -> DataFrame:
     """The train rows as MLlib's ``features`` and ``label``.
 
     They are read from a table, since each of the hundreds of jobs in a fit would otherwise ship the whole lineage.
     """
     inputs, matrix = tree_inputs(history.settings), centred_matrix(history.days.where("is_train"), levels, history)
-    stored = materialize(matrix.select("day_index", "split_idx", "label", *inputs), "examples")
+    stored = stage(matrix.select("day_index", "split_idx", "label", *inputs))
     examples = stored.select("day_index", "split_idx", "label", array_to_vector(F.array(*inputs)).alias("features"))
     return examples.coalesce(max(1, math.ceil(stored.count() / MIN_ROWS_PER_PARTITION)))
 
 
 def boost(examples: DataFrame, settings: Settings) -> GBTRegressionModel:
-    """Fit trees on all examples, until one more would lower the squared error by less than ``min_gain`` of it."""
+    """Fit all trees on all examples."""
     trees = settings.trees
     regressor = GBTRegressor(
         maxIter=trees.max_trees,
@@ -90,14 +82,12 @@ def boost(examples: DataFrame, settings: Settings) -> GBTRegressionModel:
         featureSubsetStrategy=str(float(trees.input_share)),
         seed=settings.seed,
         checkpointInterval=TREES_PER_CHECKPOINT,
-        validationIndicatorCol="is_watched",
-        validationTol=trees.min_gain,
     )
-    # MLlib watches the error only on rows that it doesn't fit, so each row is given once for either purpose.
-    return regressor.fit(examples.withColumn("is_watched", F.explode(F.lit([False, True]))))
+    return regressor.fit(examples)
 
 
-def _with_trial(settings: Settings, learning_rate: float, max_depth: int) -> Settings:
+def with_tuning(settings: Settings, learning_rate: float, max_depth: int) -> Settings:
+    """The settings with this rate and depth for the trees."""
     return replace(settings, trees=replace(settings.trees, learning_rate=learning_rate, max_depth=max_depth))
 
 
@@ -105,8 +95,7 @@ def _score_fold(examples: DataFrame, settings: Settings, fold: int) -> dict:
     start, end = fold_bounds(fold, settings)
     position = F.col("day_index")
     train, validation = examples.where(position < start), examples.where((position >= start) & (position < end))
-    coarser = replace(settings, trees=replace(settings.trees, min_gain=settings.trees.trial_min_gain))
-    scored = boost(train, coarser).transform(validation)
+    scored = boost(train, settings).transform(validation)
     n_validation, fold_mae = scored.agg(F.count("*"), mae(F.col("label"), F.col("prediction"))).first()
     return {"fold": fold, "n_train": train.count(), "n_validation": n_validation, "fold_mae": fold_mae}
 
@@ -121,9 +110,9 @@ def tune(examples: DataFrame, settings: Settings) -> tuple[Settings, DataFrame]:
     grid = sorted(product(settings.trees.rate_grid, settings.trees.depth_grid))
     n_rows = examples.count()
     if len(grid) == 1 or n_rows == 0:
-        return _with_trial(settings, *grid[0]), spark.createDataFrame(_TRIAL_SCHEMA.empty_table())
-    examples = examples.coalesce(2 + n_rows // TRIAL_ROWS_PER_PARTITION)
-    fits = [partial(_score_fold, examples, _with_trial(settings, *point), fold) for point, fold in product(grid, folds)]
+        return with_tuning(settings, *grid[0]), spark.createDataFrame(_TRIAL_SCHEMA.empty_table())
+    examples = examples.coalesce(1 + n_rows // TRIAL_ROWS_PER_PARTITION)
+    fits = [partial(_score_fold, examples, with_tuning(settings, *point), fold) for point, fold in product(grid, folds)]
     at_once = max(1, CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // n_rows)
     outcomes = iter(concurrently(spark, fits, at_once))
     scores = {point: [next(outcomes) for _ in folds] for point in grid}
@@ -134,4 +123,4 @@ def tune(examples: DataFrame, settings: Settings) -> tuple[Settings, DataFrame]:
         for point in grid
         for score in scores[point]
     ]
-    return _with_trial(settings, *best), spark.createDataFrame(pa.Table.from_pylist(trials, _TRIAL_SCHEMA))
+    return with_tuning(settings, *best), spark.createDataFrame(pa.Table.from_pylist(trials, _TRIAL_SCHEMA))

@@ -67,8 +67,16 @@ class ModelFamily(ABC):
         """Paths over the test days, one per series and ``mode``."""
 
     @abstractmethod
+    def paths(self, orders: DataFrame, stores: DataFrame) -> DataFrame:
+        """One path per order, and so per series and ``scenario``, from the models as they are."""
+
+    def advance(self, days: DataFrame) -> Self:
+        """The models after taking in the days that are new to them. Only those with a state have anything to do."""
+        return self
+
     def forecast(self, history: History, orders: DataFrame) -> DataFrame:
-        """Paths from the end of the history, one per order and so per series and ``scenario``. Nothing is refitted."""
+        """The orders' paths from the end of the history. Nothing is refitted."""
+        return self.advance(history.days).paths(orders, history.stores)
 
     @classmethod
     def storage(cls, workspace: Workspace) -> Table:

@@ -1,7 +1,7 @@
 """Ridge regression over one series' lookback windows, inside a Spark task.
 
-Its output is held within the range of the targets that it was fitted on. A linear model could otherwise run
-away when it is fed its own predictions, or inputs from a season that a short series has never seen.
+Its output is never clipped. A linear model could run away when it is fed its own predictions, or inputs from a season
+that a short series has never seen, so the fit itself rules out both.
 """
 
 from __future__ import annotations
@@ -11,30 +11,49 @@ from typing import Any
 import numpy as np
 
 from storecast.config import Settings
+from storecast.functions.dates import DAYS_PER_YEAR
+from storecast.operators.windows import CHANNELS
 
 # What ``fit`` reports besides the weights and their validation error.
 DETAILS = "penalty double"
 
+_YEARLY_CHANNELS = ("sin_doy", "cos_doy")
+
 
 def predict(weights: np.ndarray, windows: np.ndarray, settings: Settings) -> np.ndarray:
-    """A weight vector holds the intercept, the lowest and highest output, and then one slope per window cell."""
-    intercept, lowest, highest = weights[..., :3].T
-    linear = intercept + np.vecdot(windows.reshape(len(windows), -1), weights[..., 3:])
-    return np.clip(linear, lowest, highest)
+    """A weight vector holds the intercept and then one slope per window cell."""
+    return weights[..., 0] + np.vecdot(windows.reshape(len(windows), -1), weights[..., 1:])
+
+
+def is_stable(sales_slopes: np.ndarray) -> bool:
+    """Whether a recursion with these slopes on the days before, oldest first, lets every disturbance die away."""
+    return np.abs(np.roots(np.append(1, -sales_slopes[::-1]))).max(initial=0) < 1
 
 
 def fit(windows: np.ndarray, targets: np.ndarray, n_fit: int, settings: Settings) -> dict[str, Any]:
-    """Fit the first ``n_fit`` windows under each penalty, and keep the one that does best on the others."""
+    """Fit the first ``n_fit`` windows under each penalty, and keep the one that does best on the others.
+
+    The penalty on earlier sales is doubled until the recursion is stable. The time of year gets slopes only if the
+    windows span a whole year.
+    """
+    channels = np.tile(CHANNELS, settings.lookback)
+    is_sales = channels == CHANNELS[-1]
+    used = ~np.isin(channels, _YEARLY_CHANNELS) | (n_fit >= DAYS_PER_YEAR)
     cells, known = windows[:n_fit].reshape(n_fit, -1), targets[:n_fit]
     centre = cells.mean(axis=0)
-    centred = cells - centre
+    centred = (cells - centre) * used
     system, alignment = centred.T @ centred, centred.T @ known
     diagonal = system.diagonal().copy()
 
     def candidate(penalty: float) -> dict[str, Any]:
-        np.fill_diagonal(system, diagonal + penalty * n_fit)
-        slopes = np.linalg.solve(system, alignment)
-        weights = np.concatenate([[known.mean() - centre @ slopes, known.min(), known.max()], slopes])
+        penalties = np.full(len(channels), penalty * n_fit, float)
+        while True:
+            np.fill_diagonal(system, diagonal + penalties)
+            slopes = np.linalg.solve(system, alignment)
+            if is_stable(slopes[is_sales]):
+                break
+            penalties[is_sales] *= 2
+        weights = np.append(known.mean() - centre @ slopes, slopes)
         errors = predict(weights, windows[n_fit:], settings) - targets[n_fit:]
         return {"weights": weights, "validation_mse": np.mean(errors**2), "penalty": penalty}
 

@@ -74,10 +74,10 @@ def roll_forward(
     return runs.mapInArrow(roll, runs.select(*labels, doubles().alias("pred_logs")).schema)
 
 
-def history_values(sales: np.ndarray, settings: Settings, lag_floor: float = -np.inf) -> np.ndarray:
+def history_values(sales: np.ndarray, settings: Settings) -> np.ndarray:
     """The columns of ``history_inputs`` for the day after the given log sales (run, day)."""
     spans = [sales[:, -width:] for width in settings.rolling_widths]
-    lagged = [np.maximum(sales[:, -lag], lag_floor) for lag in settings.lags]
+    lagged = [sales[:, -lag] for lag in settings.lags]
     return np.column_stack([*lagged, *(span.mean(axis=1) for span in spans), *(span.std(axis=1) for span in spans)])
 
 
@@ -110,5 +110,5 @@ class RolledFamily(ModelFamily):
     def backtest(self, history: History) -> DataFrame:
         return self.roll(with_known_inputs(holdout_runs(history.days, self.lead_in), history.stores), "mode")
 
-    def forecast(self, history: History, orders: DataFrame) -> DataFrame:
-        return self.roll(with_known_inputs(future_days(orders, self.lead_in), history.stores), "scenario")
+    def paths(self, orders: DataFrame, stores: DataFrame) -> DataFrame:
+        return self.roll(with_known_inputs(future_days(orders, self.lead_in), stores), "scenario")

@@ -1,7 +1,7 @@
 """A weekly seasonal ARIMA model for each series, on log sales differenced at lags 1 and 7.
 
-A fitted model is a table row: the weights of its recursion and the last values and errors that it has seen. Only
-the fit runs in Python. Taking in new days and forecasting are array expressions on that row.
+A fitted model is a table row: the weights of its recursion, the values that it has seen and its last errors. Only
+the fit runs in Python. Taking in new or corrected days and forecasting are array expressions on that row.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ ORDERS = ("ar_order", "ma_order", "seasonal_ar_order", "seasonal_ma_order")
 # The polynomial (1 - B)(1 - B^7) in the lag operator B.
 DIFFERENCING = (1, -1, 0, 0, 0, 0, 0, -1, 1)
 
-_ARRAYS = ("coefficients", "value_weights", "error_weights", "recent_values", "recent_errors")
+_ARRAYS = ("coefficients", "value_weights", "error_weights", "seen_values", "recent_errors")
 _MODEL_SCHEMA = ", ".join(
     [
         "n_obs bigint, base_mse double, sigma2 double",
@@ -52,7 +52,7 @@ def _fit_series(log_sales: np.ndarray) -> dict[str, Any]:
         "coefficients": fit.coefficients,
         "value_weights": value_weights,
         "error_weights": ma[1:],
-        "recent_values": log_sales[::-1][: len(value_weights)],
+        "seen_values": log_sales[::-1],
         "recent_errors": fit.errors[::-1][: len(ma) - 1],
     }
 
@@ -74,12 +74,24 @@ def _with_paths(models: DataFrame) -> DataFrame:
     variance_growth = running_sum(F.transform(impulse_response, lambda weight: weight * weight))
     return models.withColumns(
         {
-            "pred_logs": linear_recursion(values, F.col("recent_values"), then_zeros(echoes)),
+            "pred_logs": linear_recursion(values, F.slice("seen_values", 1, F.size(values)), then_zeros(echoes)),
             "standard_errors": F.transform(variance_growth, lambda growth: F.sqrt(F.col("sigma2") * growth)),
         }
     )
 
 
+def _errors_after(new: Column, values: Column, earlier_errors: Column) -> Column:
+    """A model's last errors once it has seen the ``new`` values, oldest first, with which ``values`` begin."""
+    weights = F.col("value_weights")
+    # Day i of the new ones is preceded by the values from position size(new) - i + 1.
+    surprises = F.transform(
+        new, lambda value, i: value - dot(weights, F.slice(values, F.size(new) - i + 1, F.size(weights)))
+    )
+    feedback = F.transform("error_weights", lambda weight: -weight)
+    errors = F.concat(F.reverse(linear_recursion(feedback, earlier_errors, surprises)), earlier_errors)
+    return F.slice(errors, 1, F.size("error_weights"))
+
+
 def _paths(models: DataFrame, *labels: str | Column) -> DataFrame:
     return _with_paths(models).select(*series_keys(models), "last_date", "pred_logs", "standard_errors", *labels)
 
@@ -116,27 +128,44 @@ class SarimaModels(ModelFamily):
             .groupBy(*keys)
             .agg(F.flatten(ordered_list(F.array_append("closed", F.col("log_sales")), "sale_date")).alias("new"))
         )
-        new, seen, weights = F.col("new"), F.col("seen"), F.col("value_weights")
-        # Day i of the new ones is preceded by the values from position size(new) - i + 1 of those seen.
-        surprises = F.transform(
-            new, lambda value, i: value - dot(weights, F.slice(seen, F.size(new) - i + 1, F.size(weights)))
-        )
-        feedback = F.transform("error_weights", lambda weight: -weight)
-        errors = F.concat(F.reverse(linear_recursion(feedback, F.col("recent_errors"), surprises)), "recent_errors")
+        new = F.col("new")
         advanced = (
             self.table.join(arrivals, keys, "left")
             .withColumn("new", F.coalesce(new, doubles()))
-            .withColumn("seen", F.concat(F.reverse(new), "recent_values"))
-            .withColumns(
-                {
-                    "last_date": F.date_add("last_date", F.size(new)),
-                    "recent_values": F.slice(seen, 1, F.size(weights)),
-                    "recent_errors": F.slice(errors, 1, F.size("error_weights")),
-                }
-            )
+            .withColumn("seen_values", F.concat(F.reverse(new), "seen_values"))
+            .withColumn("recent_errors", _errors_after(new, F.col("seen_values"), F.col("recent_errors")))
+            .withColumn("last_date", F.date_add("last_date", F.size(new)))
         )
         return replace(self, table=advanced.select(*self.table.columns))
 
+    def revise(self, days: DataFrame) -> Self:
+        """The models as if they had seen the given ``log_sales`` on the days that they have already taken in.
+
+        Errors are linear in the values, so only the differences are run through the recursion, from the oldest on.
+        """
+        keys, values, shifts = series_keys(self.table), F.col("seen_values"), F.col("shifts")
+        age = F.datediff("last_date", "sale_date")
+        entry = F.struct(age, "log_sales")
+        corrections = (
+            days.select(*keys, "sale_date", "log_sales")
+            .join(self.table.select(*keys, "last_date", values), keys)
+            .where(F.get(values, age) != F.col("log_sales"))
+            .groupBy(*keys)
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("by_age"), F.max(age).alias("age"))
+        )
+        corrected = F.transform(values, lambda value, i: F.coalesce(F.try_element_at("by_age", i), value))
+        differences = F.zip_with(corrected, values, lambda new, old: new - old)
+        at_rest = {name: F.array_repeat(F.lit(0.0), F.size(f"{name}_weights")) for name in ("value", "error")}
+        echoes = _errors_after(F.reverse(F.slice(shifts, 1, F.col("age") + 1)), shifts, at_rest["error"])
+        revised = (
+            self.table.join(corrections, keys)
+            .withColumn("shifts", F.concat(differences, at_rest["value"]))
+            .withColumn("recent_errors", F.zip_with("recent_errors", echoes, lambda error, echo: error + echo))
+            .withColumn("seen_values", corrected)
+        )
+        unchanged = self.table.join(corrections, keys, "left_anti")
+        return replace(self, table=unchanged.unionByName(revised.select(*self.table.columns)))
+
     def backtest(self, history: History) -> DataFrame:
         """Both modes get the same multi-step forecast from the last train day."""
         test_days = history.days.where(F.col("day_index") == 0).select(
@@ -144,16 +173,15 @@ class SarimaModels(ModelFamily):
         )
         return _paths(self.table.join(test_days, history.keys), F.explode(F.lit(list(MODES))).alias("mode"))
 
-    def forecast(self, history: History, orders: DataFrame) -> DataFrame:
-        """Models first catch up with the history. One that has seen later days forecasts from the last of those."""
-        wanted = orders.select(*history.keys, "scenario", "horizon")
-        needed = replace(self, table=self.table.join(wanted, history.keys, "left_semi"))
-        return _paths(needed.advance(history.days).table.join(wanted, history.keys), "scenario")
+    def paths(self, orders: DataFrame, stores: DataFrame) -> DataFrame:
+        """Each model forecasts from the last day that it has taken in."""
+        keys = series_keys(orders)
+        return _paths(self.table.join(orders.select(*keys, "scenario", "horizon"), keys), "scenario")
 
     def project(self, horizon: int) -> DataFrame:
         """Each model's path from the last day taken in, with that day's value and the days since its fit."""
         n_appended = F.datediff("last_date", "train_end").cast("bigint").alias("n_appended")
-        last_log = F.col("recent_values")[0].alias("last_log")
+        last_log = F.col("seen_values")[0].alias("last_log")
         return _paths(self.table.withColumn("horizon", F.lit(horizon)), n_appended, last_log)
 
 
@@ -167,7 +195,7 @@ def differencing_paths(panel: DataFrame, horizon: int) -> DataFrame:
         .agg(
             F.max("sale_date").alias("last_date"),
             F.avg(F.col("diff_1_7") * F.col("diff_1_7")).alias("sigma2"),
-            F.sort_array(recent)["log_sales"].alias("recent_values"),
+            F.sort_array(recent)["log_sales"].alias("seen_values"),
             doubles(*(-weight for weight in DIFFERENCING[1:])).alias("value_weights"),
             doubles().alias("error_weights"),
             doubles().alias("recent_errors"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from storecast.models.family import History, ModelFamily
 from storecast.models.sarima import SarimaModels
 from storecast.models.sequence import SequenceModels
-from storecast.models.trees import TreeModels
+from storecast.models.trees import TreeFit, TreeModels
 from storecast.operators.evaluation import align_predictions, as_predictions
-from storecast.operators.series import union_all
+from storecast.operators.series import series_keys, union_all
 from storecast.runtime import concurrently
 from storecast.sources.workspace import Workspace
 
@@ -34,8 +35,10 @@ class ModelSuite(NamedTuple):
     gbt: TreeModels
 
     @classmethod
-    def fit(cls, history: History, tune: bool = False, workspace: Workspace | None = None) -> ModelSuite:
-        """Fit all families side by side.
+    def fit(
+        cls, history: History, fit_trees: TreeFit = TreeModels.fit, workspace: Workspace | None = None
+    ) -> ModelSuite:
+        """Fit all families side by side, the trees by ``fit_trees``.
 
         With a workspace each is saved as soon as it is fitted, and one that the workspace's run has already saved
         is not fitted again.
@@ -44,7 +47,7 @@ class ModelSuite(NamedTuple):
         def fit_family(family: type[ModelFamily]) -> ModelFamily:
             if workspace and family.storage(workspace).written_by_this_run():
                 return family.load(workspace, last_run_only=True)
-            models = TreeModels.fit(history, tune) if family is TreeModels else family.fit(history)
+            models = fit_trees(history) if family is TreeModels else family.fit(history)
             if workspace:
                 models.save(workspace)
             return models
@@ -56,12 +59,21 @@ class ModelSuite(NamedTuple):
         """All models saved in the workspace."""
         return cls(*(family.load(workspace) for family in _FAMILIES))
 
-    def forecast(self, history: History, orders: DataFrame) -> DataFrame:
+    def advance(self, days: DataFrame) -> ModelSuite:
+        """The models after taking in the days that are new to them."""
+        return ModelSuite(*(family.advance(days) for family in self))
+
+    def paths(self, orders: DataFrame, stores: DataFrame) -> DataFrame:
         """The path of each order from the family in its ``model`` column or, without that column, from all."""
-        routed = "model" in orders.columns
 
-        def paths(family: ModelFamily) -> DataFrame:
-            own = orders.where(F.col("model") == family.name) if routed else orders
-            return family.forecast(history, own).withColumn("model", F.lit(family.name))
+        def paths_of(family: ModelFamily) -> DataFrame:
+            if "model" not in orders.columns:
+                return family.paths(orders, stores)
+            own = orders.where(F.col("model") == family.name)
+            return replace(family, table=family.table.join(own, series_keys(own), "left_semi")).paths(own, stores)
 
-        return union_all(map(paths, self))
+        return union_all(paths_of(family).withColumn("model", F.lit(family.name)) for family in self)
+
+    def forecast(self, history: History, orders: DataFrame) -> DataFrame:
+        """The orders' paths from the end of the history."""
+        return self.advance(history.days).paths(orders, history.stores)

@@ -1,30 +1,33 @@
 """Boosted trees as a model family.
 
-Each training run makes one *ensemble*: a table row with its inputs, settings and nodes. A series' own row names
+Each fit makes one *ensemble*: a table row with its inputs, settings and nodes. A series' own row names
 the ensemble that serves it, so retraining some stores leaves the forecasts of all others as they were.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.config import Settings
 from storecast.models import boosting
-from storecast.models.boosting import CLOSED_LAG
 from storecast.models.family import History
 from storecast.models.rollout import Predictor, RolledFamily, history_values, pack_runs, roll_forward
 from storecast.operators.features import KNOWN_INPUTS, tree_inputs
 from storecast.operators.series import series_keys, union_all
-from storecast.runtime import materialize, scratch_folder
+from storecast.runtime import concurrently, materialize, scratch_folder, temporary_tables
+from storecast.sources import files
 from storecast.sources.workspace import Workspace
 
 TOP_FEATURES = 20
@@ -32,16 +35,19 @@ TOP_FEATURES = 20
 # Ensembles are broadcast in groups of at most this many nodes, about 40 MB. More take further passes.
 MAX_BROADCAST_NODES = 1_000_000
 
-_ENSEMBLES = "models/gbt_ensembles"
+ENSEMBLE_TABLE = "models/gbt_ensembles"
 _NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, value double, gain double"
 
+# A way to fit the trees: ``TreeModels.fit``, ``TreeModels.tuned``, or the ``refit`` of saved ones.
+TreeFit = Callable[[History], "TreeModels"]
+
 
 def _nodes(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
     """The model's nodes, read from MLlib's saved form. Leaves have feature -1 and a value weighted by their tree."""
     folder = scratch_folder(spark, "mllib-trees")
     model.write().session(spark).save(folder)
     saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
-    return saved.select(
+    nodes = saved.select(
         "tree",
         F.col("id").alias("node"),
         F.col("split.featureIndex").alias("feature"),
@@ -50,7 +56,9 @@ def _nodes(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
         F.col("rightChild").alias("right"),
         (F.col("prediction") * F.lit(list(model.treeWeights))[F.col("tree")]).alias("value"),
         (F.greatest("gain", F.lit(0.0)) * F.col("rawCount")).alias("gain"),
-    )
+    ).toArrow()
+    files.remove_folder(spark, folder)
+    return spark.createDataFrame(nodes)
 
 
 def _ensemble_row(examples: DataFrame, settings: Settings, model_id: str) -> DataFrame:
@@ -59,7 +67,7 @@ def _ensemble_row(examples: DataFrame, settings: Settings, model_id: str) -> Dat
         nodes = spark.createDataFrame([], _NODE_SCHEMA)
     else:
         nodes = _nodes(spark, boosting.boost(examples, settings))
-    return nodes.agg(
+    row = nodes.agg(
         F.lit(model_id).alias("model_id"),
         F.lit(tree_inputs(settings)).alias("inputs"),
         F.lit(settings.trees.learning_rate).alias("learning_rate"),
@@ -67,6 +75,7 @@ def _ensemble_row(examples: DataFrame, settings: Settings, model_id: str) -> Dat
         F.count_if(F.col("node") == 0).alias("n_trees"),
         F.sort_array(F.collect_list(F.struct(*nodes.columns))).alias("nodes"),
     )
+    return materialize(row, "ensemble")
 
 
 def _numbered(rows: DataFrame, model_ids: list[str]) -> DataFrame:
@@ -94,13 +103,28 @@ def _lookup_arrays(ensembles: DataFrame, model_ids: list[str]) -> dict[str, np.n
     return {"roots": roots, **children, **{name: nodes[name] for name in ("feature", "threshold", "value")}}
 
 
-def _sum_of_leaves(arrays: dict[str, np.ndarray], ensemble: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Walk each row of ``inputs`` down all trees of its ensemble, a level at a time."""
-    at = arrays["roots"][ensemble]
+def _descend(arrays: dict[str, np.ndarray], ensemble: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """Walk each row of ``inputs`` down all trees of its ensemble. Gives the nodes (row, tree) of a level at a time."""
+    yield (at := arrays["roots"][ensemble])
     while ((tested := arrays["feature"][at]) >= 0).any():
         goes_left = np.take_along_axis(inputs, tested, axis=1) <= arrays["threshold"][at]
-        at = np.where(goes_left, arrays["left"][at], arrays["right"][at])
-    return arrays["value"][at].sum(axis=1)
+        yield (at := np.where(goes_left, arrays["left"][at], arrays["right"][at]))
+
+
+def _splits_passed(arrays: dict[str, np.ndarray], ensemble: int, inputs: np.ndarray) -> np.ndarray:
+    """For each input, how many of the nodes that test it are reached by at least one of the rows."""
+    reached = np.zeros(len(arrays["feature"]), bool)
+    for nodes in _descend(arrays, np.full(len(inputs), ensemble), inputs):
+        reached[nodes] = True
+    return np.bincount(arrays["feature"][reached & (arrays["feature"] >= 0)], minlength=inputs.shape[1])
+
+
+def _ranked(usage: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Rank features by their ``splits``, ties by name."""
+    most_used_first = Window.partitionBy(*within).orderBy(F.desc("splits"), "feature")
+    share = F.coalesce(F.try_divide(F.col("splits"), F.first("splits").over(most_used_first)), F.lit(0.0))
+    ranked = usage.withColumns({"relative_importance": share, "importance_rank": F.row_number().over(most_used_first)})
+    return ranked.withColumn("is_top", F.col("importance_rank") <= TOP_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -113,19 +137,44 @@ class TreeModels(RolledFamily):
     trials: DataFrame | None = None
 
     @classmethod
-    def fit(cls, history: History, tune: bool = False) -> Self:
-        model_id, settings, trials = uuid.uuid4().hex, history.settings, None
-        levels = materialize(boosting.series_levels(history), "levels")
-        examples = boosting.training_examples(history, levels)
-        if tune:
-            settings, trials = boosting.tune(examples, settings)
-        ensemble = _ensemble_row(examples, settings, model_id)
+    def fit(cls, history: History) -> Self:
+        return cls._pooled(history, boosting.series_levels(history), history.settings)
+
+    @classmethod
+    def tuned(cls, history: History) -> Self:
+        """Choose rate and depth by cross-validation on the train days, then fit with them."""
+        return cls._pooled(history, boosting.series_levels(history), history.settings, tune=True)
+
+    def refit(self, history: History) -> Self:
+        """Fit anew, each series with the rate and depth that it has here. New ones get those of the settings."""
+        given = history.settings.trees
+        tuning = {"learning_rate": given.learning_rate, "max_depth": given.max_depth}
+        saved = self.table.join(self.ensembles, "model_id").select(*history.keys, *tuning)
+        levels = materialize(boosting.series_levels(history).join(saved, history.keys, "left").fillna(tuning), "levels")
+
+        def fit_alike(rate: float, depth: int) -> Self:
+            own = levels.where((F.col("learning_rate") == rate) & (F.col("max_depth") == depth)).drop(*tuning)
+            return self._pooled(history, own, boosting.with_tuning(history.settings, rate, depth))
+
+        points = levels.select(*tuning).distinct().collect() or [tuning.values()]
+        fits = concurrently(levels.sparkSession, (partial(fit_alike, *point) for point in points))
+        tables, ensembles = union_all(fit.table for fit in fits), union_all(fit.ensembles for fit in fits)
+        return type(self)(tables, history.settings, ensembles)
+
+    @classmethod
+    def _pooled(cls, history: History, levels: DataFrame, settings: Settings, tune: bool = False) -> Self:
+        model_id, levels, trials = uuid.uuid4().hex, materialize(levels, "levels"), None
+        with temporary_tables(levels.sparkSession, "examples") as stage:
+            examples = boosting.training_examples(history, levels, stage)
+            if tune:
+                settings, trials = boosting.tune(examples, settings)
+            ensemble = _ensemble_row(examples, settings, model_id)
         return cls(levels.withColumn("model_id", F.lit(model_id)), settings, ensemble, trials)
 
     def save(self, workspace: Workspace) -> None:
         """Ensembles are saved first, so that a saved series never names one that is missing."""
         # A restarted run fits a new ensemble under a new id, so this write must not be skipped as a repeat.
-        workspace.for_run(None).table(_ENSEMBLES).upsert(self.ensembles, ["model_id"])
+        workspace.for_run(None).table(ENSEMBLE_TABLE).upsert(self.ensembles, ["model_id"])
         if self.trials is not None:
             workspace.for_run(None).table("models/gbt_trials").replace(self.trials)
         super().save(workspace)
@@ -133,36 +182,54 @@ class TreeModels(RolledFamily):
     @classmethod
     def _restore(cls, table: DataFrame, settings: Settings, workspace: Workspace) -> Self:
         in_use = table.select("model_id").distinct()
-        return cls(table, settings, workspace.table(_ENSEMBLES).read().join(in_use, "model_id", "left_semi"))
+        return cls(table, settings, workspace.table(ENSEMBLE_TABLE).read().join(in_use, "model_id", "left_semi"))
+
+    @classmethod
+    def retire_ensembles(cls, workspace: Workspace, still_served: DataFrame) -> None:
+        """Keep only the saved ensembles that a saved series, or a row of ``still_served``, names."""
+        storage = workspace.for_run(None).table(ENSEMBLE_TABLE)
+        in_use = cls.storage(workspace).read().select("model_id").union(still_served.select("model_id")).distinct()
+        if not storage.read().join(in_use, "model_id", "left_anti").isEmpty():
+            storage.replace(storage.read().join(in_use, "model_id", "left_semi"))
 
     @property
     def lead_in(self) -> int:
         return self.settings.warm_up
 
-    def roll(self, days: DataFrame, variant: str) -> DataFrame:
-        """MLlib models cannot be called inside a task, so the nodes are broadcast and walked there with NumPy."""
-        sizes = dict(self.ensembles.select("model_id", F.size("nodes")).collect())
+    def _by_group(self, work: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
+        """Stack what ``work`` makes of each group of ensembles, given its series and its broadcast nodes.
+
+        MLlib models cannot be called inside a task, so nodes are walked there with NumPy. Only the ensembles that
+        ``table`` names are fetched.
+        """
+        named = self.ensembles.join(self.table.select("model_id").distinct(), "model_id", "left_semi")
+        sizes = dict(named.select("model_id", F.expr("n_trees * shiftleft(2, max_depth)")).collect())
         per_group = max(1, MAX_BROADCAST_NODES // max([1, *sizes.values()]))
         groups = [list(group) for group in batched(sorted(sizes), per_group)] or [[]]
-        runs = pack_runs(days, variant, KNOWN_INPUTS)
-        return union_all(self._roll_group(runs, model_ids) for model_ids in groups)
+        broadcast = self.table.sparkSession.sparkContext.broadcast
+        return union_all(
+            work(_numbered(self.table, ids).drop("model_id"), broadcast(_lookup_arrays(self.ensembles, ids)))
+            for ids in groups
+        )
+
+    def roll(self, days: DataFrame, variant: str) -> DataFrame:
+        settings, keys = self.settings, series_keys(days)
 
-    def _roll_group(self, runs: DataFrame, model_ids: list[str]) -> DataFrame:
-        settings, keys = self.settings, series_keys(runs)
-        shared = runs.sparkSession.sparkContext.broadcast(_lookup_arrays(self.ensembles, model_ids))
+        def roll_group(served: DataFrame, shared: Broadcast) -> DataFrame:
+            def predictor_for(batch: pa.RecordBatch) -> Predictor:
+                ensembles, levels = batch["ensemble"].to_numpy(), batch["level"].to_numpy()
 
-        def predictor_for(batch: pa.RecordBatch) -> Predictor:
-            ensembles, levels = batch["ensemble"].to_numpy(), batch["level"].to_numpy()
+                def predict(runs: np.ndarray, sales: np.ndarray, known: np.ndarray) -> np.ndarray:
+                    inputs = np.column_stack([known[:, -1], history_values(sales - levels[runs, None], settings)])
+                    *_, leaves = _descend(shared.value, ensembles[runs], inputs)
+                    return levels[runs] + shared.value["value"][leaves].sum(axis=1)
 
-            def predict(runs: np.ndarray, sales: np.ndarray, known: np.ndarray) -> np.ndarray:
-                recent = history_values(sales - levels[runs, None], settings, CLOSED_LAG)
-                inputs = np.column_stack([known[:, -1], recent])
-                return levels[runs] + _sum_of_leaves(shared.value, ensembles[runs], inputs)
+                return predict
 
-            return predict
+            runs = pack_runs(days, variant, KNOWN_INPUTS).join(served, keys)
+            return roll_forward(runs, len(KNOWN_INPUTS), settings.warm_up, predictor_for)
 
-        served = _numbered(self.table, model_ids).select(*keys, "level", "ensemble")
-        return roll_forward(runs.join(served, keys), len(KNOWN_INPUTS), self.lead_in, predictor_for)
+        return self._by_group(roll_group)
 
     def importance(self) -> DataFrame:
         """Every input of each ensemble, ranked by how many nodes test it, with the squared error they removed."""
@@ -171,14 +238,34 @@ class TreeModels(RolledFamily):
             .groupBy("model_id", F.col("feature").alias("position"))
             .agg(F.count("*").alias("splits"), F.sum("gain").alias("gain"))
         )
-        most_used_first = Window.partitionBy("model_id").orderBy(F.desc("splits"), "feature")
-        share = F.try_divide(F.col("splits"), F.first("splits").over(most_used_first))
-        rank = F.row_number().over(most_used_first)
-        return (
-            self.ensembles.select("model_id", F.posexplode("inputs").alias("position", "feature"))
-            .join(usage, ["model_id", "position"], "left")
-            .fillna({"splits": 0, "gain": 0.0})
-            .withColumns({"relative_importance": F.coalesce(share, F.lit(0.0)), "importance_rank": rank})
-            .withColumn("is_top", F.col("importance_rank") <= TOP_FEATURES)
-            .drop("position")
-        )
+        inputs = self.ensembles.select("model_id", F.posexplode("inputs").alias("position", "feature"))
+        counted = inputs.join(usage, ["model_id", "position"], "left").fillna({"splits": 0, "gain": 0.0})
+        return _ranked(counted.drop("position"), ["model_id"])
+
+    def series_importance(self, history: History) -> DataFrame:
+        """Every input of each series, ranked by the ``splits`` on it that the series' ``n_train`` train rows reach.
+
+        ``model_splits`` counts all splits on it in the series' ensemble.
+        """
+        keys, inputs = history.keys, tree_inputs(self.settings)
+        n_inputs = len(inputs)
+
+        def count_group(served: DataFrame, shared: Broadcast) -> DataFrame:
+            @F.arrow_udf("array<bigint>")
+            def passed(ensembles: pa.Array, rows: pa.Array) -> pa.Array:
+                matrices = (flat.values.to_numpy().reshape(-1, n_inputs) for flat in rows)
+                counts = map(partial(_splits_passed, shared.value), ensembles.to_pylist(), matrices)
+                return pa.array(list(counts), pa.list_(pa.int64()))
+
+            return (
+                boosting.centred_matrix(history.days.where("is_train"), served, history)
+                .groupBy(*keys, "ensemble")
+                .agg(F.count("*").alias("n_train"), F.flatten(F.collect_list(F.array(*inputs))).alias("rows"))
+                .select(*keys, "n_train", F.map_from_arrays(F.lit(inputs), passed("ensemble", "rows")).alias("usage"))
+                .select(*keys, "n_train", F.explode_outer("usage").alias("feature", "splits"))
+            )
+
+        overall = self.importance().select("model_id", "feature", F.col("splits").alias("model_splits"))
+        usage = self._by_group(count_group).join(self.table.select(*keys, "model_id"), keys)
+        counted = usage.join(overall, ["model_id", "feature"])
+        return _ranked(counted.select(*keys, "feature", "n_train", "model_splits", "splits"), keys)

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storecast.config import WEEK
+from storecast.config import DEFAULTS, WEEK, Settings
 from storecast.functions import measures
 from storecast.functions.arrays import ordered_list
 from storecast.functions.cells import NO_HOLIDAY
@@ -78,7 +78,7 @@ def _error_measures() -> list[Column]:
     return [measures.mae(*pair).alias("mae"), measures.rmse(*pair).alias("rmse"), measures.mape(*pair).alias("mape")]
 
 
-def scorecard(predictions: DataFrame) -> DataFrame:
+def scorecard(predictions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per series, model and mode: the test window, the four metrics and the exact residual quantiles.
 
     Spark computes only the columns that are selected from it.
@@ -92,6 +92,7 @@ def scorecard(predictions: DataFrame) -> DataFrame:
         *_error_measures(),
         measures.mase(F.col("actual_sales"), F.col("predicted_sales"), F.col("naive_mae")).alias("mase"),
         measures.band_quantiles("residual").alias("residual_quantiles"),
+        measures.band_offsets("residual", settings.band_probabilities).alias("band_offsets"),
     )
     return with_quantile_columns(scores)
 
@@ -135,7 +136,7 @@ def model_cards(
     """One row per series and model: recursive metrics, the quantiles for its bands, and whether it ``is_best``."""
     cards = scores.groupBy(*series_keys(scores), "model").agg(
         *_from_row_where("mode = 'recursive'", ("test_start", "test_end", "n_test", *METRICS)),
-        *_from_row_where(f"mode = '{band_mode}'", QUANTILES),
+        *_from_row_where(f"mode = '{band_mode}'", (*QUANTILES, "band_offsets")),
     )
     return with_winner(cards, preference, decimals)
 

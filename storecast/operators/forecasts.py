@@ -31,7 +31,7 @@ BAND_TOLERANCE = 0.001
 def with_model_cards(paths: DataFrame, cards: DataFrame) -> DataFrame:
     """Give each path its model's residual quantiles, recursive test ``rmse`` and ``is_best`` flag."""
     key = [*series_keys(paths), "model"]
-    return paths.join(cards.select(*key, "is_best", "rmse", *QUANTILES), key)
+    return paths.join(cards.select(*key, "is_best", "rmse", *QUANTILES, "band_offsets"), key)
 
 
 def for_horizons(paths: DataFrame, horizons: Sequence[int]) -> DataFrame:
@@ -71,6 +71,28 @@ def banded_rows(paths: DataFrame) -> DataFrame:
     return with_bands(daily_rows(paths))
 
 
+def bound_rows(paths: DataFrame) -> DataFrame:
+    """One row per path, step and probability in the ``band_offsets`` of its card, with that bound in sales units.
+
+    A bound is named for the central band that it limits, so 0.05 gives 'lower_90'. Offsets are as in ``with_bands``.
+    """
+    probability = F.col("probability")
+    width = F.round(100 * F.abs(2 * probability - 1)).cast("int")
+    offset = F.coalesce(F.col("se") * F.col("z_score"), "quantile")
+    bounds = daily_rows(paths).select("*", F.inline("band_offsets"))
+    return bounds.select(
+        *series_keys(paths),
+        "model",
+        "step",
+        F.concat(F.when(probability < 0.5, "lower_").otherwise("upper_"), width).alias("band"),
+        probability,
+        "forecast_date",
+        "pred_log",
+        offset.alias("log_offset"),
+        measures.to_sales(F.col("pred_log") + offset).alias("bound_sales"),
+    )
+
+
 def total_sales(pred_logs: Column) -> Column:
     """The sales that a path adds up to."""
     return F.aggregate(pred_logs, F.lit(0.0), lambda total, value: total + measures.to_sales(value))
@@ -113,7 +135,12 @@ def recent_sales(days: int = CHART_DAYS) -> Column:
 
 
 def history_with_forecast(paths: DataFrame) -> DataFrame:
-    """One timeline per path for charts: the days of its ``recent_sales``, then its banded forecast."""
+    """One timeline per path for charts: the days of its ``recent_sales``, then its banded forecast.
+
+    A path with a ``horizon`` ends there, and keeps that column.
+    """
+    horizon = ["horizon"] if "horizon" in paths.columns else []
+    length = "horizon" if horizon else "size(pred_logs)"
     per_day = by_name(
         timeline_date="date_add(last_date, step)",
         kind="if(step > 0, 'forecast', 'history')",
@@ -122,9 +149,9 @@ def history_with_forecast(paths: DataFrame) -> DataFrame:
         pred_log="get(pred_logs, step - 1)",
         se="get(standard_errors, step - 1)" if "standard_errors" in paths.columns else "double(null)",
     )
-    steps = paths.selectExpr("*", "explode(sequence(1 - size(recent_sales), size(pred_logs))) as step")
+    steps = paths.selectExpr("*", f"explode(sequence(1 - size(recent_sales), {length})) as step")
     timeline = with_bands(steps.withColumns(per_day))
-    return timeline.select(*series_keys(paths), "timeline_date", "kind", "sales", "model", *FIGURES)
+    return timeline.select(*series_keys(paths), *horizon, "timeline_date", "kind", "sales", "model", *FIGURES)
 
 
 def stock_plan(forecasts: DataFrame) -> DataFrame:

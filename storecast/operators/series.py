@@ -64,6 +64,12 @@ def select_stores(frame: DataFrame, stores: DataFrame | Iterable[int] | None) ->
     return frame.where(f"store_id in ({ids})" if ids else "false")
 
 
+def nested(frame: DataFrame, name: str) -> DataFrame:
+    """Fold all columns but the series key into one struct."""
+    keys = series_keys(frame)
+    return frame.select(*keys, F.struct(*(column for column in frame.columns if column not in keys)).alias(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,4 +1,4 @@
-"""The summary of a trained series: one nested record with all that serving and browsing need to know."""
+"""The summary of a trained series: one nested record that says how its training went."""
 
 from __future__ import annotations
 
@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.config import DEFAULTS, Settings
-from storecast.operators.evaluation import METRICS, leaderboard, with_quantile_columns
-from storecast.operators.series import series_keys
-
-
-def _nested(frame: DataFrame, name: str) -> DataFrame:
-    """Fold all columns but the series key into one struct."""
-    keys = series_keys(frame)
-    return frame.select(*keys, F.struct(*(column for column in frame.columns if column not in keys)).alias(name))
+from storecast.operators.evaluation import METRICS, leaderboard
+from storecast.operators.series import nested, series_keys
 
 
 def build_summaries(
@@ -26,36 +20,22 @@ def build_summaries(
 ) -> DataFrame:
     """Nest a series' scorecard, best model, insights, error segments and promotion impact in one record."""
     keys = series_keys(scores)
-    score = F.struct("model", "mode", *METRICS, "residual_quantiles")
+    score = F.struct("model", "mode", *METRICS, "residual_quantiles", "band_offsets")
     backtests = scores.groupBy(*keys).agg(
         F.lit(settings.split_ratio).alias("split_ratio"),
+        F.lit(settings.band_mode).alias("band_mode"),
         F.max("split_idx").alias("split_idx"),
         F.min("test_start").alias("test_start"),
         F.max("test_end").alias("test_end"),
         F.sort_array(F.collect_list(score)).alias("scores"),
     )
     segment_lists = (
-        _nested(segments, "segment").groupBy(*keys).agg(F.sort_array(F.collect_list("segment")).alias("segments"))
+        nested(segments, "segment").groupBy(*keys).agg(F.sort_array(F.collect_list("segment")).alias("segments"))
     )
     return (
         backtests.join(leaderboard(cards).select(*keys, "best_model"), keys)
-        .join(_nested(insights, "insights"), keys)
+        .join(nested(insights, "insights"), keys)
         .join(segment_lists, keys)
-        .join(_nested(impact.select(*keys, "none_avg", "full_avg"), "promo_scenario"), keys)
+        .join(nested(impact.select(*keys, "none_avg", "full_avg"), "promo_scenario"), keys)
         .withColumn("test_dates", F.sequence("test_start", "test_end"))
     )
-
-
-def cards_from_summaries(summaries: DataFrame, band_mode: str = "one_step") -> DataFrame:
-    """What banding a forecast needs of the model cards, read from stored summaries."""
-    model = F.col("model")
-    recursive = F.filter("scores", lambda score: (score["model"] == model) & (score["mode"] == "recursive"))
-    scores = summaries.select(*series_keys(summaries), "best_model", "scores", F.inline("scores"))
-    cards = scores.where(F.col("mode") == band_mode).select(
-        *series_keys(summaries),
-        model,
-        (model == F.col("best_model")).alias("is_best"),
-        F.get(recursive, 0)["rmse"].alias("rmse"),
-        "residual_quantiles",
-    )
-    return with_quantile_columns(cards)

@@ -5,17 +5,19 @@ One holdout picks the winner, sets the bands and is reported, so the winner's sc
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.config import DEFAULTS, MODELS, Settings
+from storecast.functions.arrays import ordered_list
 from storecast.functions.measures import FIGURES
-from storecast.models.family import History, cached_history
+from storecast.models.family import History, ModelFamily, cached_history
+from storecast.models.forecasters import Forecasters
 from storecast.models.suite import ModelSuite, holdout_predictions
-from storecast.models.trees import TreeModels
+from storecast.models.trees import TreeFit, TreeModels
 from storecast.operators import evaluation, forecasts
 from storecast.operators.cleaning import clean_metadata, clean_reports
 from storecast.operators.future import standing_orders
@@ -27,7 +29,7 @@ from storecast.operators.uploads import default_attributes
 from storecast.plans.catalog import write_summaries
 from storecast.plans.diagnostics import write_diagnostics
 from storecast.plans.preparation import quarantine
-from storecast.runtime import concurrently, materialize
+from storecast.runtime import concurrently, materialize, temporary_tables
 from storecast.sources.csv_dataset import open_dataset
 from storecast.sources.forecast_files import publish_forecasts
 from storecast.sources.workspace import Workspace
@@ -52,16 +54,17 @@ class Training:
     """What a training run has stored, for the series that it trained."""
 
     models: ModelSuite
+    forecasters: Forecasters
     backtest: Backtest
     insights: DataFrame
     segments: DataFrame
     impact: DataFrame
 
 
-def backtest(history: History, models: ModelSuite, workspace: Workspace) -> Backtest:
+def backtest(history: History, models: Iterable[ModelFamily], workspace: Workspace) -> Backtest:
     """Score the models on the test days, into the tables ``predictions`` and ``metrics``."""
     predictions = workspace.upsert_series({"predictions": holdout_predictions(history, *models)})["predictions"]
-    scores = workspace.upsert_series({"metrics": evaluation.scorecard(predictions)})["metrics"]
+    scores = workspace.upsert_series({"metrics": evaluation.scorecard(predictions, history.settings)})["metrics"]
     return Backtest(predictions, scores, history.settings)
 
 
@@ -72,44 +75,56 @@ def promo_impact(history: History, trees: TreeModels) -> DataFrame:
 
 
 def write_importance(trees: TreeModels, workspace: Workspace) -> DataFrame:
-    """Store the full ranking of the trees' inputs as CSV, and return it."""
+    """Make each ensemble's ranking of its inputs the content of the CSV table ``feature_importance``; return it."""
     ranking = trees.importance().sortWithinPartitions("model_id", "importance_rank")
-    return workspace.table("feature_importance", "csv").upsert(ranking, ["model_id"]).read_last_write()
+    return workspace.table("feature_importance", "csv").replace(ranking).read()
 
 
-def train(history: History, workspace: Workspace, tune: bool = True) -> Training:
+def write_series_importance(history: History, trees: TreeModels, workspace: Workspace) -> DataFrame:
+    """Put each series' own ranking in the CSV table ``store_feature_importance``; return the rows written."""
+    name = "store_feature_importance"
+    return workspace.upsert_series({name: trees.series_importance(history)}, "csv")[name]
+
+
+def train(history: History, workspace: Workspace, fit_trees: TreeFit = TreeModels.tuned) -> Training:
     """Fit, save and backtest all families for the ready series, in place of their earlier models.
 
-    The summaries are written last. They are what marks a series as trained, so nothing is served from a half
-    finished run.
+    Forecasts come from the earlier models until the new forecasters are saved, in a single write. The summaries
+    follow, and mark a series as trained.
     """
-    spark = workspace.spark
-    models = ModelSuite.fit(history, tune, workspace)
+    spark, keys = workspace.spark, history.keys
+    models = ModelSuite.fit(history, fit_trees, workspace)
     outlook = {"insights": store_insights(history.days), "promo_impact": promo_impact(history, models.gbt)}
-    tested, importance, outlook = concurrently(
+    tested, ranking, outlook, _ = concurrently(
         spark,
         [
             lambda: backtest(history, models, workspace),
-            lambda: write_importance(models.gbt, workspace),
+            lambda: write_series_importance(history, models.gbt, workspace),
             lambda: workspace.upsert_series(outlook),
+            lambda: write_importance(TreeModels.load(workspace), workspace),
         ],
     )
+    forecasters = Forecasters.assemble(history, models, tested.cards).save(workspace)
     segments = evaluation.error_segments(tested.predictions, TreeModels.name)
-    top_features = F.map_from_entries(F.collect_list(F.struct("feature", "splits")))
+    top_features = F.map_from_entries(ordered_list(F.struct("feature", "splits"), "importance_rank"))
     summaries = build_summaries(
         tested.scores, tested.cards, outlook["insights"], segments, outlook["promo_impact"], history.settings
-    ).withColumn("feature_importance", importance.where("is_top").agg(top_features).scalar())
-    leaderboard = {"leaderboard": evaluation.leaderboard(tested.cards)}
-    concurrently(spark, [lambda: write_summaries(summaries, workspace), lambda: workspace.upsert_series(leaderboard)])
-    return Training(models, tested, outlook["insights"], segments, outlook["promo_impact"])
+    ).join(ranking.where("is_top").groupBy(*keys).agg(top_features.alias("feature_importance")), keys)
+    concurrently(
+        spark,
+        [
+            lambda: write_summaries(summaries, workspace),
+            lambda: workspace.upsert_series({"leaderboard": evaluation.leaderboard(tested.cards)}),
+            lambda: TreeModels.retire_ensembles(workspace, Forecasters.load(workspace).models.gbt.table),
+        ],
+    )
+    return Training(models, forecasters, tested, outlook["insights"], segments, outlook["promo_impact"])
 
 
-def best_forecasts(history: History, models: ModelSuite, cards: DataFrame, horizon: int) -> DataFrame:
+def best_forecasts(forecasters: Forecasters, stores: DataFrame, horizon: int) -> DataFrame:
     """Banded daily forecasts from each series' winner alone, with promotions as in its last week."""
-    winners = cards.where("is_best").select(*history.keys, "model")
-    orders = standing_orders(history.origins, horizon).join(winners, history.keys)
-    paths = forecasts.with_model_cards(models.forecast(history, orders), cards)
-    return forecasts.banded_rows(forecasts.for_horizons(materialize(paths, "paths"), [horizon]))
+    paths = materialize(forecasters.standing_paths(stores, horizon, best_only=True), "paths")
+    return forecasts.banded_rows(forecasts.for_horizons(paths, [horizon]))
 
 
 def train_and_forecast(
@@ -126,20 +141,21 @@ def train_and_forecast(
     winner marked ``is_best``. Every output replaces that of the same stores, so a run can be repeated safely; under
     the same ``run_id`` it picks up where it stopped.
     """
-    raw, store_file = (select_stores(table, stores) for table in open_dataset(spark, input_folder))
-    workspace, metadata = Workspace(spark, output_folder, run_id), clean_metadata(store_file)
-    with cached_history(daily_panel(clean_reports(raw)), metadata, settings) as history:
-        training, *_ = concurrently(
-            spark,
-            [
-                lambda: train(history, workspace),
-                lambda: quarantine(raw, workspace),
-                lambda: workspace.upsert_series({"readiness": store_readiness(history.panel, metadata, settings)}),
-                lambda: write_diagnostics(history, workspace),
-            ],
-        )
-        paths = training.models.forecast(history, standing_orders(history.origins, max(settings.horizons)))
-        paths = materialize(forecasts.with_model_cards(paths, training.backtest.cards), "paths")
+    workspace = Workspace(spark, output_folder, run_id)
+    with temporary_tables(spark, "parsed") as keep_parsed:
+        raw, store_file = (select_stores(table, stores) for table in open_dataset(spark, input_folder, keep_parsed))
+        with cached_history(daily_panel(clean_reports(raw)), clean_metadata(store_file), settings) as history:
+            readiness = store_readiness(history.panel, history.stores, settings)
+            training, *_ = concurrently(
+                spark,
+                [
+                    lambda: train(history, workspace),
+                    lambda: quarantine(raw, workspace),
+                    lambda: workspace.upsert_series({"readiness": readiness}),
+                    lambda: write_diagnostics(history, workspace),
+                ],
+            )
+    paths = materialize(training.forecasters.standing_paths(history.stores, max(settings.horizons)), "paths")
     rows = forecasts.banded_rows(forecasts.for_horizons(paths, settings.horizons))
     publish_forecasts(rows, workspace)
     return rows.select("store_id", "model", "horizon", "step", "forecast_date", *FIGURES, "is_best")
@@ -160,7 +176,7 @@ def forecast_sales(
     if stores is None:
         stores = daily_rows.select(*keys).distinct().withColumns(default_attributes())
     with cached_history(daily_panel(daily_rows), stores, settings) as history:
-        models = ModelSuite.fit(history, tune=True)
-        tested = backtest(history, models, Workspace.scratch(daily_rows.sparkSession, "backtest"))
-        rows = best_forecasts(history, models, tested.cards, horizon)
+        models, workspace = ModelSuite.fit(history, TreeModels.tuned), Workspace.scratch(stores.sparkSession, "best")
+        forecasters = Forecasters.assemble(history, models, backtest(history, models, workspace).cards).save(workspace)
+    rows = best_forecasts(forecasters, history.stores, horizon)
     return rows.select(*keys, "step", "forecast_date", "model", F.col("rmse").alias("test_rmse"), *FIGURES)

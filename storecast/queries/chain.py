@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from storecast.config import DEFAULTS, Settings
 from storecast.models.benchmarks import Benchmarks
 from storecast.models.family import History, cached_history
+from storecast.models.trees import TreeFit, TreeModels
 from storecast.operators.cleaning import clean_metadata, clean_reports, valid_reports
 from storecast.operators.panel import daily_panel, store_readiness
+from storecast.plans.training import train
 from storecast.sources.raw_tables import RawTables
+from storecast.sources.workspace import Workspace
 
 
 class Chain(RawTables):
@@ -48,3 +51,10 @@ class Chain(RawTables):
     def history(self, settings: Settings = DEFAULTS) -> AbstractContextManager[History]:
         """The panel and store attributes, cached for training."""
         return cached_history(self.panel(), self.stores(), settings)
+
+    def trained(self, settings: Settings = DEFAULTS, fit_trees: TreeFit = TreeModels.fit) -> Workspace:
+        """A new workspace in which all ready stores have been trained."""
+        workspace = Workspace.scratch(self.spark, "trained")
+        with self.history(settings) as history:
+            train(history, workspace, fit_trees)
+        return workspace

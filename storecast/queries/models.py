@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.config import Settings
+from storecast.config import DEFAULTS, Settings
 from storecast.functions.measures import FIGURES, to_sales
 from storecast.models.family import History, ModelFamily
 from storecast.models.sarima import ORDERS, SarimaModels
@@ -15,9 +17,11 @@ from storecast.models.trees import TreeModels
 from storecast.operators import evaluation, forecasts
 from storecast.operators.future import standing_orders
 from storecast.operators.panel import with_log_target
+from storecast.operators.series import union_all
 from storecast.plans import training, updating
 from storecast.queries.chain import Chain
 from storecast.runtime import materialize
+from storecast.sources.forecast_files import publish_forecasts
 from storecast.sources.workspace import Workspace
 
 MONTH = 30
@@ -29,8 +33,8 @@ def _fit_and_save(family: type[ModelFamily], history: History) -> ModelFamily:
     return models
 
 
-def _backtest(family: type[ModelFamily], chain: Chain) -> tuple[ModelFamily, DataFrame]:
-    with chain.history() as history:
+def _backtest(family: type[ModelFamily], chain: Chain, settings: Settings = DEFAULTS) -> tuple[ModelFamily, DataFrame]:
+    with chain.history(settings) as history:
         models = _fit_and_save(family, history)
         return models, materialize(holdout_predictions(history, models), "predictions")
 
@@ -72,37 +76,43 @@ def sarima_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gbt_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_one_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The boosted trees' prediction of each test day from observed history."""
-    _, predictions = _backtest(TreeModels, Chain(spark, data_dir))
+    _, predictions = _backtest(TreeModels, Chain(spark, data_dir), settings)
     one_step = predictions.where("mode = 'one_step'")
     return one_step.select("store_id", "sale_date", "actual_log", "pred_log", "predicted_sales")
 
 
-def gbt_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_recursive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The boosted trees' forecast of each store's whole test period, fed with their own predictions."""
-    _, predictions = _backtest(TreeModels, Chain(spark, data_dir))
+    _, predictions = _backtest(TreeModels, Chain(spark, data_dir), settings)
     return _recursive_beside_one_step(predictions)
 
 
-def gbt_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_tune(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cross-validation error of each learning rate, depth and fold. The winner is refitted and saved."""
-    with Chain(spark, data_dir).history() as history:
-        models = TreeModels.fit(history, tune=True)
+    with Chain(spark, data_dir).history(settings) as history:
+        models = TreeModels.tuned(history)
     models.save(Workspace.scratch(spark, "tuning"))
     return models.trials
 
 
-def gbt_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trees' inputs ranked by how often they are split on, written as CSV and read back."""
-    with Chain(spark, data_dir).history() as history:
+    with Chain(spark, data_dir).history(settings) as history:
         ranking = training.write_importance(TreeModels.fit(history), Workspace.scratch(spark, "importance"))
     return ranking.select("feature", "splits", "relative_importance", "importance_rank", "is_top")
 
 
-def promo_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each store's own ranking of the trees' inputs, by the splits that its train rows pass, as training saves it."""
+    ranking = Chain(spark, data_dir).trained(settings).table("store_feature_importance").read()
+    return ranking.drop("is_top")
+
+
+def promo_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What promoting every day would add to each store's next 30 days, by the trees' forecasts."""
-    with Chain(spark, data_dir).history() as history:
+    with Chain(spark, data_dir).history(settings) as history:
         return materialize(training.promo_impact(history, TreeModels.fit(history)), "promo-impact")
 
 
@@ -126,18 +136,34 @@ def sequence_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recursive_beside_one_step(predictions)
 
 
-def recurrent_network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurrent_network_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the training of each store's recurrent network went: epochs run, the epoch kept and its error."""
-    with Chain(spark, data_dir).history(Settings(sequence_form="recurrent")) as history:
+    with Chain(spark, data_dir).history(replace(settings, sequence_form="recurrent")) as history:
         models = _fit_and_save(SequenceModels, history)
     progress = ("n_epochs", "best_epoch", "zero_mse", "validation_mse")
     return models.table.select("store_id", "n_fit", "n_validation", F.size("weights").alias("n_weights"), *progress)
 
 
-def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurrent_network_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each store's saved recurrent network on its test days in both modes, then its banded forecast as 'future'."""
+    workspace = Workspace.scratch(spark, "networks")
+    with Chain(spark, data_dir).history(replace(settings, sequence_form="recurrent")) as history:
+        SequenceModels.fit(history).save(workspace)
+        networks = SequenceModels.load(workspace)
+        tested = training.backtest(history, [networks], workspace)
+        paths = networks.forecast(history, standing_orders(history.origins, max(settings.horizons)))
+        paths = forecasts.with_model_cards(paths.withColumn("model", F.lit(networks.name)), tested.cards)
+        paths = materialize(paths, "paths")
+    publish_forecasts(forecasts.banded_rows(forecasts.for_horizons(paths, settings.horizons)), workspace)
+    future = forecasts.banded_rows(paths).withColumns({"mode": F.lit("future"), "sale_date": F.col("forecast_date")})
+    rows = union_all([tested.predictions, future])
+    return rows.select("store_id", "mode", "sale_date", "step", "actual_log", "pred_log", *FIGURES)
+
+
+def model_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """30-day log forecasts of freshly fitted models, next to those of the same models after saving and loading."""
     workspace, key = Workspace.scratch(spark, "reload"), ["store_id", "model", "step", "forecast_date"]
-    with Chain(spark, data_dir).history() as history:
+    with Chain(spark, data_dir).history(settings) as history:
         orders = standing_orders(history.origins, MONTH)
         fresh = ModelSuite.fit(history, workspace=workspace).forecast(history, orders)
         reloaded = ModelSuite.load(workspace).forecast(history, orders)

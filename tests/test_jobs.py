@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import shutil
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from pathlib import Path
+from statistics import NormalDist
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,12 +16,18 @@ from storecast import Workspace, forecast_sales, read_forecasts, train_and_forec
 from storecast.cli import main
 from storecast.config import MODELS
 from storecast.functions.measures import FIGURES
-from storecast.models import boosting
+from storecast.models import boosting, trees
+from storecast.models.family import cached_history
+from storecast.models.forecasters import Forecasters
 from storecast.models.sarima import SarimaModels
 from storecast.models.sequence import SequenceModels
-from storecast.plans import catalog
-from storecast.plans.retraining import retrain_stores
-from storecast.plans.serving import serve_requests
+from storecast.models.suite import ModelSuite
+from storecast.operators.cleaning import clean_reports
+from storecast.operators.future import standing_orders
+from storecast.operators.panel import daily_panel
+from storecast.plans import catalog, reporting, updating
+from storecast.plans.retraining import retrain, retrain_stores
+from storecast.plans.serving import forecast_bounds, refresh_forecasts, serve_requests
 from storecast.plans.uploads import forecast_uploads, ingest_uploads, read_uploaded
 from storecast.streaming.reports import read_open_alerts
 from tests import samples
@@ -27,6 +35,8 @@ from tests.compare import assert_same_rows
 from tests.running import stopped_before_writing
 from tests.samples import QUICK, READY_STORES, frame, request, retrain_job, sales_file, upload
 
+UNTUNED = replace(QUICK, trees=replace(QUICK.trees, depth_grid=(3,)))
+
 
 def run_batch(chain, workspace):
     return train_and_forecast(chain.spark, chain.folder, workspace.root, settings=QUICK, run_id=workspace.run_id)
@@ -91,6 +101,8 @@ def test_summaries_are_nested_json_and_corrupt_ones_are_skipped(trained):
     assert first["insights"]["peak_dow"] == "Mon"
     # Made up: records damaged in three ways.
     (folder / "damaged.json").write_text('{"store_id": 1, "best_mo\nnot json\n{"store_id": 77}\n')
+    for file in Path(trained.root, "forecasts").rglob("*.csv"):
+        file.write_text("The overview must not need this file.")
     overview = catalog.store_overview(trained).collect()
     assert sorted(row.store_id for row in overview) == list(READY_STORES)
     assert overview[0].forecasts == [f"{days}d_{model}" for days in QUICK.horizons for model in sorted(MODELS)]
@@ -102,8 +114,7 @@ def test_serving_fits_nothing_and_agrees_with_the_batch_run(spark, planted, batc
     refused = [request(None), request(1, 400), request(samples.SHORT_STORE), request(1, 30, "guess"), request(3)]
     forbid_fitting(monkeypatch)
     requests = frame(spark, "forecast_requests", asked * 2 + scenarios + refused)
-    reports = planted.reports().where("store_id != 3")
-    answers = serve_requests(requests, reports, planted.stores(), trained).toArrow().to_pandas()
+    answers = serve_requests(requests, planted.stores().where("store_id != 3"), trained).toArrow().to_pandas()
 
     def answer(to):
         return answers[answers.request_id == to["request_id"]].sort_values("step")[list(FIGURES)].to_numpy()
@@ -145,6 +156,129 @@ def test_retraining_replaces_only_the_named_stores_and_records_each_job_once(spa
     assert of_others() == others
 
 
+def test_a_stopped_retraining_serves_the_old_models_and_a_finished_one_changes_no_other_store(
+    spark, planted, trained, monkeypatch
+):
+    def answers(store_id):
+        rows = Forecasters.load(trained, [store_id]).standing_paths(planted.stores(), 7).drop("band_offsets")
+        return sorted(rows.collect(), key=lambda row: row.model)
+
+    def tuning():
+        return trained.table("models/gbt_ensembles").read().select("learning_rate", "max_depth").collect()
+
+    before, tuned = {store_id: answers(store_id) for store_id in (1, 2)}, tuning()
+    doubled = planted.reports().withColumn("sales", F.col("sales") * 2)
+    arguments = [2], doubled, planted.stores(), trained, replace(QUICK, band_mode="recursive")
+    with stopped_before_writing("forecasters"):
+        retrain(*arguments)
+    assert answers(2) == before[2]
+    retrain(*arguments)
+    assert tuning() == 2 * tuned
+    assert trained.table("feature_importance").read().count() == 2 * 31
+
+    lookup_arrays, fetched = trees._lookup_arrays, []
+    monkeypatch.setattr(trees, "_lookup_arrays", lambda rows, ids: fetched.extend(ids) or lookup_arrays(rows, ids))
+    assert answers(1) == before[1]
+    assert len(fetched) == 1
+    for new, old in zip(answers(2), before[2], strict=True):
+        assert np.subtract(new.pred_logs, old.pred_logs) == pytest.approx(np.log(2), abs=0.2)
+
+
+def test_forecasters_are_saved_at_the_last_day_and_take_in_an_extract_like_a_whole_history(
+    spark, planted, trained, monkeypatch
+):
+    last_days = dict(planted.panel().groupBy("store_id").agg(F.max("sale_date")).collect())
+    saved = Forecasters.load(trained).models.sarima.table.collect()
+    assert {row.store_id: row.last_date for row in saved} == {store: last_days[store] for store in READY_STORES}
+
+    def update(store_id, days_on, sales, year=2030):
+        offset = (last_days[store_id] - samples.MONDAY).days + days_on
+        return samples.report(store_id, offset, sales, received_at=samples.NOON.replace(year=year), promo="1")
+
+    updates = [update(1, 3, 900), update(1, -2, 5), update(2, -40, 77), update(3, -1, 1, year=2000), update(4, 1, 800)]
+    extract = frame(spark, "store_day_updates", updates)
+    updating.start_panel(planted.read("store_days"), trained)
+    forbid_fitting(monkeypatch)
+    with stopped_before_writing("forecasts"):
+        refresh_forecasts(extract, planted.stores(), trained, 7)
+    refreshed = refresh_forecasts(extract, planted.stores(), trained, 7)
+    published = catalog.read_best_forecasts(trained, 7).drop("published_by")
+    assert_same_rows(refreshed.select(published.columns).toArrow(), published.toArrow())
+
+    merged = daily_panel(clean_reports(planted.read("store_days").unionByName(extract)))
+    with cached_history(merged, planted.stores(), QUICK) as history:
+        expected = ModelSuite.load(trained).forecast(history, standing_orders(history.origins, 7)).toArrow()
+    paths = Forecasters.load(trained).standing_paths(planted.stores(), 7)
+    assert_same_rows(paths.select(expected.column_names).toArrow(), expected)
+
+
+@pytest.fixture(scope="module")
+def reported(spark, planted, batch_run, tmp_path_factory):
+    """The batch run's workspace after a second training, which writes the report and has bands of its own."""
+    workspace = Workspace(spark, shutil.copytree(batch_run[0].root, str(tmp_path_factory.mktemp("report") / "copy")))
+    settings = replace(QUICK, band_probabilities=(0.7, 0.01))
+    reporting.write_report(planted.panel(), planted.stores(), workspace, settings)
+    return workspace
+
+
+def test_training_again_leaves_one_ensemble_and_one_ranking(reported):
+    counts = [reported.table(name).read().count() for name in ("feature_importance", "store_feature_importance")]
+    assert counts == [31, 31 * len(READY_STORES)]
+    assert reported.table("models/gbt_ensembles").read().count() == 1
+
+
+def test_every_table_of_the_report_follows_from_the_stored_predictions_and_models(planted, reported):
+    def table(name, *order):
+        return reported.table(name).read().toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+    predictions = table("predictions", "store_id", "model", "mode", "step")
+    predictions["error"] = (predictions.actual_sales - predictions.predicted_sales).abs()
+    recursive = predictions[predictions["mode"] == "recursive"].reset_index()
+    charted = table("report/actual_vs_predicted", "store_id", "model", "sale_date")
+    assert charted.equals(recursive[charted.columns])
+
+    comparison = table("report/model_comparison", "store_id", "model", "mode")
+    mean_errors = predictions.groupby(["store_id", "model", "mode"]).error.mean()
+    assert comparison.mae.tolist() == pytest.approx(mean_errors.values)
+    lowest = comparison[comparison["mode"] == "recursive"].groupby("store_id").rmse.min()
+    assert table("report/leaderboard", "store_id").rmse.tolist() == lowest.tolist()
+
+    segments = table("report/error_segments", "store_id", "segment")
+    by_promo = predictions.query("model == 'gbt' and mode == 'one_step'").groupby(["store_id", "promo"]).error.mean()
+    assert set(segments.dimension) == {"promo", "day_of_week", "holiday"}
+    assert segments[segments.dimension == "promo"].mae.tolist() == pytest.approx(by_promo.values)
+
+    top = table("report/top_features", "importance_rank")
+    assert top.feature.tolist() == table("feature_importance", "importance_rank").feature[:10].tolist()
+
+    forecasters = Forecasters.load(reported)
+    demand = standing_orders(forecasters.cards.where("model = 'gbt'").select("store_id", "model"), 30, ["full"])
+    promoted = forecasters.paths(demand, planted.stores()).orderBy("store_id").collect()
+    totals = [np.expm1(path.pred_logs).sum() for path in promoted]
+    assert table("report/promo_scenarios", "store_id").full_total.tolist() == pytest.approx(totals)
+
+    timeline = table("report/timelines", "store_id", "timeline_date").query("horizon == 14 and store_id == 1")
+    preview = table("report/forecast_preview", "store_id", "step").query("store_id == 1")
+    sales = [row.sales for row in planted.panel().where("store_id = 1").orderBy("sale_date").collect()]
+    best = Forecasters.load(reported, [1]).standing_paths(planted.stores(), 14, best_only=True).collect()[0]
+    assert timeline.sales[:120].tolist() == sales[-120:]
+    assert timeline.predicted_sales[120:].tolist() == pytest.approx(np.expm1(best.pred_logs))
+    assert preview.predicted_sales.tolist() == pytest.approx(np.expm1(best.pred_logs[:10]))
+
+
+def test_bounds_come_at_the_configured_probabilities(planted, reported):
+    bounds = forecast_bounds(planted.stores(), reported, 1, [1]).orderBy("probability").collect()
+    residuals = reported.table("predictions").read().where("store_id = 1 and model = 'gbt' and mode = 'one_step'")
+    expected = np.quantile([row.residual for row in residuals.collect()], [0.01, 0.7])
+    assert {row.band: row.log_offset for row in bounds if row.model == "gbt"} == pytest.approx(
+        dict(zip(["lower_98", "upper_40"], expected, strict=True))
+    )
+    lower, upper = (row.log_offset for row in bounds if row.model == "sarima")
+    assert lower / upper == pytest.approx(NormalDist().inv_cdf(0.01) / NormalDist().inv_cdf(0.7))
+    score = catalog.read_summaries(reported).where("store_id = 1").first().scores[0]
+    assert [offset.quantile for offset in score.band_offsets] == pytest.approx(expected)
+
+
 def test_jobs_that_all_fail_train_nothing(spark, planted, workspace):
     jobs = frame(spark, "retrain_requests", [retrain_job(samples.SHORT_STORE)])
     log = retrain_stores(jobs, planted.reports(), planted.stores(), workspace, QUICK)
@@ -165,10 +299,16 @@ def test_one_call_forecasts_any_horizon_without_store_attributes(planted):
     assert [row.predicted_sales for row in rows if row.store_id == samples.CONSTANT_STORE] == pytest.approx([500] * 3)
 
 
-def test_equal_store_numbers_in_two_uploads_are_separate_series(spark, planted, batch_run, workspace):
+def test_uploads_are_separate_series_and_a_new_one_changes_no_other(spark, planted, batch_run, workspace):
     small, large, short = upload(sales_file(90, 1)), upload(sales_file(100, 1, scale=50)), upload(sales_file(20, 1))
     verdicts = ingest_uploads(frame(spark, "uploads", [small, large, short, upload("")]), workspace)
-    forecast_uploads(workspace, 7, QUICK)
+    first = forecast_uploads(workspace, 7, UNTUNED, [small["upload_id"]]).toArrow()
+    both = forecast_uploads(workspace, 7, UNTUNED)
+    assert_same_rows(both.where(F.col("upload_id") == small["upload_id"]).toArrow(), first)
+    assert [row.upload_id for row in workspace.table("models/gbt").read_last_write().collect()] == [large["upload_id"]]
+    with pytest.MonkeyPatch.context() as patch:
+        forbid_fitting(patch)
+        assert_same_rows(forecast_uploads(workspace, 7, UNTUNED).toArrow(), both.toArrow())
     levels = dict(read_forecasts(workspace, 1).groupBy("upload_id").avg("predicted_sales").collect())
     assert levels == pytest.approx({small["upload_id"]: 1100, large["upload_id"]: 55000}, rel=0.2)
     skipped = workspace.table("readiness").read().where("status != 'ready'")
@@ -178,10 +318,10 @@ def test_equal_store_numbers_in_two_uploads_are_separate_series(spark, planted,
     assert dict(status.select("dataset", "trained").collect()) == {"demo": True, **trained_uploads}
 
     requests = frame(spark, "forecast_requests", [request(1, 7)]).withColumn("upload_id", F.lit(large["upload_id"]))
-    answers = serve_requests(requests, *read_uploaded(workspace), workspace)
+    answers = serve_requests(requests, read_uploaded(workspace)[1], workspace)
     assert answers.agg(F.avg("predicted_sales")).first()[0] == pytest.approx(levels[large["upload_id"]], abs=0.01)
     jobs = frame(spark, "retrain_requests", [retrain_job(1)]).withColumn("upload_id", F.lit(small["upload_id"]))
-    assert retrain_stores(jobs, *read_uploaded(workspace), workspace, QUICK).first().status == "succeeded"
+    assert retrain_stores(jobs, *read_uploaded(workspace), workspace, UNTUNED).first().status == "succeeded"
     rewritten = catalog.summary_table(workspace).read_last_write()
     assert [row.upload_id for row in rewritten.collect()] == [small["upload_id"]]
 

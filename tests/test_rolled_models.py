@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -98,12 +99,29 @@ def test_sequence_rollout_equals_the_weights_applied_to_exported_windows(history
     table = families["ridge"].table
     days = history.days if mode == "one_step" else with_own_predictions(history.days, predictions, "ridge")
     exported = windows.lookback_windows(windows.standardize(with_known_inputs(days, history.stores), table))
-    rows = exported.join(of(predictions, "ridge", mode), ["store_id", "sale_date"]).join(table, "store_id").collect()
+    predicted = families["ridge"].with_scaled_predictions(of(predictions, "ridge", mode))
+    rows = exported.join(predicted, ["store_id", "sale_date"]).join(table, "store_id").collect()
     assert len(rows) == history.days.where("not is_train").count()
     for row in rows:
-        intercept, lowest, highest, *slopes = row.weights
-        scaled = np.clip(intercept + np.ravel(row.window) @ slopes, lowest, highest)
-        assert row.pred_log == pytest.approx(scaled * row.deviations[-1] + row.means[-1], abs=1e-9)
+        intercept, *slopes = row.weights
+        assert row.pred_scaled == pytest.approx(intercept + np.ravel(row.window) @ slopes, abs=1e-9)
+        assert row.pred_log == pytest.approx(row.pred_scaled * row.deviations[-1] + row.means[-1], abs=1e-9)
+
+
+def test_ridge_follows_a_growing_store_beyond_all_that_it_was_fitted_on(planted):
+    growing = planted.panel().where("store_id = 1").withColumn("log_sales", 7 + 0.002 * F.col("day_index"))
+    with cached_history(growing, planted.stores()) as history:
+        earlier_maximum = history.days.where("is_train").agg(F.max("log_sales")).first()[0]
+        rows = holdout_predictions(history, SequenceModels.fit(history)).where("mode = 'one_step'").collect()
+    assert min(row.pred_log for row in rows if row.step > 30) > earlier_maximum
+    assert max(abs(row.residual) for row in rows) < 0.07
+
+
+def test_ridge_paths_stay_near_the_usual_sales_for_a_year_even_from_sixty_days(history, families):
+    models = families["ridge"]
+    paths = models.forecast(history, standing_orders(history.origins, 365)).join(models.table, "store_id").collect()
+    assert samples.BARELY_READY_STORE in {path.store_id for path in paths}
+    assert all(np.abs(np.array(path.pred_logs) - path.means[-1]).max() < 2 for path in paths)
 
 
 @pytest.mark.parametrize(("model", "predict"), [("ridge", ridge.predict), ("recurrent", recurrent.predict)])
@@ -156,6 +174,36 @@ def test_importance_counts_the_nodes_of_the_mllib_model(boosted):
     assert splits["holiday_a"] == 0 < splits["promo"]
 
 
+def test_trials_and_the_final_fit_all_grow_every_tree(history, monkeypatch):
+    boost, grown = boosting.boost, []
+
+    def recording(examples, settings):
+        grown.append((model := boost(examples, settings)).getNumTrees)
+        return model
+
+    monkeypatch.setattr(boosting, "boost", recording)
+    constant = replace(history, days=history.days.where(f"store_id = {samples.CONSTANT_STORE}"))
+    tuned = TreeModels.tuned(constant)
+    assert grown == [samples.QUICK.trees.max_trees] * (tuned.trials.count() + 1)
+    assert tuned.ensembles.first().n_trees == samples.QUICK.trees.max_trees
+    assert TreeSettings().max_trees == 200
+
+
+def test_a_store_is_credited_with_the_splits_that_its_train_rows_pass(history, boosted):
+    models, inputs = boosted[0], tree_inputs()
+    nodes = {(node.tree, node.node): node for node in models.ensembles.first().nodes}
+    passed = set()
+    for row in boosting.centred_matrix(history.days.where("is_train"), models.table, history).collect():
+        for node in (node for node in nodes.values() if node.node == 0):
+            while node.feature >= 0:
+                passed.add((row.store_id, node))
+                node = nodes[node.tree, node.left if row[inputs[node.feature]] <= node.threshold else node.right]
+    ranking = models.series_importance(history).collect()
+    assert len(ranking) == len(inputs) * len(samples.READY_STORES)
+    expected = Counter((store_id, inputs[node.feature]) for store_id, node in passed)
+    assert {(row.store_id, row.feature): row.splits for row in ranking if row.splits} == expected
+
+
 def test_each_store_keeps_its_own_ensemble_however_they_are_broadcast(history, boosted, workspace, monkeypatch):
     older, _ = boosted
     newer = TreeModels.fit(replace(history, days=history.days.where("store_id = 2")))
