@@ -73,15 +73,15 @@ class Vocabulary:
     """A tokenizer file, read where the job is submitted. It travels to the executors with their tasks."""
 
     def __init__(self, path: str | Path) -> None:
-        source = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(source)
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_supported(spec)
         self.word_end: str = spec["model"]["end_of_word_suffix"]
         self.special_ids: dict[str, int] = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
-        prepared = Tokenizer.from_str(source)
-        self.normalizer, self.pre_tokenizer = prepared.normalizer, prepared.pre_tokenizer[0]
+        without_tokens = spec | {"added_tokens": [], "model": spec["model"] | {"vocab": {}, "merges": []}}
+        steps = Tokenizer.from_str(json.dumps(without_tokens))
+        self.normalizer, self.pre_tokenizer = steps.normalizer, steps.pre_tokenizer[0]
 
 
 class Encoder:
