@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order: filter, deduplicate, redact, mix and encode.
+"""From raw documents to the token ids of a training mixture: filter, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before has kept, and the folder of input tables. All but the
 last return the columns of ``documents``.
