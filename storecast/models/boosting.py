@@ -25,7 +25,7 @@ from storecast.operators.features import tree_inputs
 from storecast.operators.splits import fold_bounds, training_matrix
 from storecast.runtime import MIN_ROWS_PER_PARTITION, Stage, concurrently
 
-TREES_PER_CHECKPOINT = 25
+TREES_PER_CHECKPOINT = 10
 
 # Every fit caches its own copy of the rows, so fits run side by side only up to this many rows per core.
 CACHED_ROWS_PER_CORE = 400_000

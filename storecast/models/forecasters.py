@@ -24,6 +24,7 @@ from storecast.operators.forecasts import with_model_cards
 from storecast.operators.future import OBSERVED, forecast_origins, standing_orders
 from storecast.operators.panel import CHART_DAYS, daily_panel
 from storecast.operators.series import nested, select_stores, series_keys
+from storecast.runtime import materialize
 from storecast.sources.workspace import Workspace
 
 _TABLE = "forecasters"
@@ -56,8 +57,19 @@ class Forecasters:
     def load(cls, workspace: Workspace, chosen: DataFrame | Collection[int] | None = None) -> Forecasters:
         """The saved forecasters of the chosen stores, or all."""
         table = workspace.table(_TABLE)
-        ensembles = workspace.table(ENSEMBLE_TABLE).read()
-        return cls(select_stores(table.read(), chosen), ensembles, Settings.from_dict(table.properties()))
+        records = select_stores(table.read(), chosen)
+        if len(table.live_folders()) > 1:
+            # Every family reads its own columns of the records, so the versions are combined once beforehand.
+            records = materialize(records, _TABLE)
+        return cls(records, workspace.table(ENSEMBLE_TABLE).read(), Settings.from_dict(table.properties()))
+
+    @staticmethod
+    def saved_trees(workspace: Workspace) -> TreeModels:
+        """Only the trees of all saved forecasters."""
+        table = workspace.table(_TABLE)
+        records, ensembles = table.read(), workspace.table(ENSEMBLE_TABLE).read()
+        trees = records.select(*series_keys(records), f"{TreeModels.name}.*")
+        return TreeModels(trees, Settings.from_dict(table.properties()), ensembles)
 
     @staticmethod
     def exist(workspace: Workspace) -> bool:

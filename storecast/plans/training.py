@@ -115,7 +115,7 @@ def train(history: History, workspace: Workspace, fit_trees: TreeFit = TreeModel
         [
             lambda: write_summaries(summaries, workspace),
             lambda: workspace.upsert_series({"leaderboard": evaluation.leaderboard(tested.cards)}),
-            lambda: TreeModels.retire_ensembles(workspace, Forecasters.load(workspace).models.gbt.table),
+            lambda: TreeModels.retire_ensembles(workspace, Forecasters.saved_trees(workspace).table),
         ],
     )
     return Training(models, forecasters, tested, outlook["insights"], segments, outlook["promo_impact"])
