@@ -2,6 +2,9 @@
 
 A template declares the markers around a turn, which segments count towards the loss, and the order in which roles
 may speak, as a finite-state machine. Markers inside roles and texts are escaped, so no text can forge a turn.
+
+Conversations are handled in parts of so many turn numbers, so that even a huge one is spread over tasks. The machine
+is run over each part from every state, and only these outcomes are chained for the whole conversation.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from storecast.llm.frames import text_of
 
 START, REJECTED = "start", "rejected"
+PART_TURNS = 1024
 SEGMENT_KINDS = ("opening", "role", "separator", "text", "closing")
 
 
@@ -29,6 +33,10 @@ def _alternating_turns() -> dict[str, dict[str, str]]:
     }
 
 
+def _machine(state: Column, accepted: Column) -> Column:
+    return F.struct(state.alias("state"), accepted.cast("long").alias("accepted"))
+
+
 @dataclass(frozen=True)
 class ChatTemplate:
     """How a turn is written: ``opening``, role, ``separator``, text, ``closing``.
@@ -80,7 +88,13 @@ class ChatTemplate:
 
         return F.array(*map(segment, SEGMENT_KINDS))
 
-    def run(self, roles: Column) -> Column:
+    @property
+    def states(self) -> list[str]:
+        """All states, 'start' first and 'rejected' last."""
+        reached = (state for allowed in self.transitions.values() for state in allowed.values())
+        return list(dict.fromkeys([START, *reached, REJECTED]))
+
+    def run(self, roles: Column, start: str) -> Column:
         """The machine's ``state`` after these roles, and how many it has ``accepted``. Rejection is final."""
 
         def step(machine: Column, role: Column) -> Column:
@@ -90,10 +104,9 @@ class ChatTemplate:
                 for speaker, following in allowed.items()
             )
             state = F.coalesce(*moves, F.lit(REJECTED))
-            accepted = machine.accepted + (state != REJECTED).cast("int")
-            return F.struct(state.alias("state"), accepted.alias("accepted"))
+            return _machine(state, machine.accepted + (state != REJECTED).cast("long"))
 
-        return F.aggregate(roles, F.struct(F.lit(START).alias("state"), F.lit(0).alias("accepted")), step)
+        return F.aggregate(roles, _machine(F.lit(start), F.lit(0)), step)
 
     def read_turns(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation."""
@@ -109,31 +122,62 @@ class ChatTemplate:
         return F.transform(F.transform(turns, lambda turn: split_at(turn, self.separator)), read)
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one training example for each conversation.
+def _in_parts(turns: DataFrame, fields: tuple[str, ...], part_turns: int) -> DataFrame:
+    """The ordered ``turns`` of each ``part`` of each conversation. Rows without a turn number make the last part."""
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1))
+    turn = F.struct("turn", *(text_of(name).alias(name) for name in fields))
+    return turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    Returns ``conv_id``, the formatted ``text``, the ``segments`` that make it up, and the machine's verdict: ``valid``
-    if every role spoke in its turn, else the position of the ``first_bad_turn`` from 0; and ``complete``. Invalid
-    conversations are formatted too, so the caller decides what to drop.
 
-    Rows are ordered by turn, null last, then by role and text. Repeated rows all stay. A null role or text is empty,
-    and rows without a ``conv_id`` form one conversation. Texts are never shortened, so a conversation must fit in a
-    row, as a document does. Other columns are ignored, and an empty table gives an empty result.
+def validate_turn_order(
+    turns: DataFrame, template: ChatTemplate | None = None, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """The machine's verdict on each ``conv_id``, with rows ordered as in ``format_conversations``.
+
+    A conversation is ``valid`` if every role spoke in its turn, and otherwise has the position of its
+    ``first_bad_turn``, from 0. It is ``complete`` if it ends in a final state.
     """
     template = template or ChatTemplate()
-    turn = F.struct(
-        F.col("turn").isNull().alias("unplaced"), "turn", text_of("role").alias("role"), text_of("text").alias("text")
-    )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    segments = F.flatten(F.transform("turns", template.segments))
+    outcomes = F.array(*(template.run(F.col("turns.role"), state) for state in template.states))
+
+    def continued(machine: Column, by_state: Column) -> Column:
+        outcome = F.element_at(by_state, F.array_position(F.lit(template.states), machine.state).cast("int"))
+        return _machine(F.coalesce(outcome.state, F.lit(REJECTED)), machine.accepted + outcome.accepted)
+
+    chain = F.sort_array(F.collect_list(F.struct("part", outcomes.alias("outcomes")))).outcomes
     machine = F.col("machine")
-    return conversations.select(
-        "conv_id", segments.alias("segments"), template.run(F.col("turns.role")).alias("machine")
-    ).select(
-        "conv_id",
-        F.array_join("segments.text", "").alias("text"),
-        "segments",
-        (machine.state != REJECTED).alias("valid"),
-        F.when(machine.state == REJECTED, machine.accepted).alias("first_bad_turn"),
-        machine.state.isin(list(template.final_states)).alias("complete"),
+    return (
+        _in_parts(turns, ("role",), part_turns)
+        .groupBy("conv_id")
+        .agg(F.aggregate(chain, _machine(F.lit(START), F.lit(0)), continued).alias("machine"))
+        .select(
+            "conv_id",
+            (machine.state != REJECTED).alias("valid"),
+            F.when(machine.state == REJECTED, machine.accepted).alias("first_bad_turn"),
+            machine.state.isin(list(template.final_states)).alias("complete"),
+        )
+    )
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate | None = None, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
+
+    Returns a row for each ``conv_id`` and ``part`` of ``part_turns`` turn numbers, so one for most conversations. It
+    has the formatted ``text``, the ``segments`` that make it up, and the whole conversation's verdict from
+    ``validate_turn_order``. Invalid conversations are formatted too, so the caller decides what to drop.
+
+    Rows are ordered by turn, null last, then by role and text. Repeated rows all stay. A null role or text is empty,
+    and rows without a ``conv_id`` form one conversation. Texts are never shortened, however long. Other columns are
+    ignored, and an empty table gives an empty result.
+    """
+    template = template or ChatTemplate()
+    verdicts = validate_turn_order(turns, template, part_turns).withColumnRenamed("conv_id", "judged")
+    return (
+        _in_parts(turns, ("role", "text"), part_turns)
+        # The hint gives the verdicts a shuffle of their own. Only then can Spark split the join at a hot conversation.
+        .join(verdicts.hint("rebalance"), F.col("conv_id").eqNullSafe(F.col("judged")))
+        .withColumn("segments", F.flatten(F.transform("turns", template.segments)))
+        .select("conv_id", "part", F.array_join("segments.text", "").alias("text"), "segments", *verdicts.columns[1:])
     )

@@ -62,9 +62,16 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def chat_report(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text as they are read back from the result."""
     template = ChatTemplate()
-    trained = F.array_join(F.filter("segments", lambda segment: segment.loss).text, "")
-    formatted = format_conversations(turns, template).withColumns(
-        {"turns": template.read_turns(F.col("text")), "trained": template.unescaped(trained)}
+    part = F.struct(
+        "part",
+        template.read_turns(F.col("text")).alias("turns"),
+        template.unescaped(F.array_join(F.filter("segments", lambda segment: segment.loss).text, "")).alias("trained"),
+    )
+    formatted = (
+        format_conversations(turns, template)
+        .groupBy("conv_id", "valid", "complete")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars"))
+        .withColumns({"turns": F.flatten("parts.turns"), "trained": F.array_join("parts.trained", "")})
     )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return formatted.select(
@@ -73,7 +80,7 @@ def chat_report(turns: DataFrame) -> DataFrame:
         _sha256(F.array_join(lines, "")).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         _sha256("trained").alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "valid",
         "complete",
     )

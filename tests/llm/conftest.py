@@ -5,9 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpora import read_rows
 
+# Spark shares the machine with these tests, so the time that one example takes says nothing about it.
+settings.register_profile("beside_spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def sample(data_root: Path) -> Path:

@@ -21,10 +21,11 @@ def turns_of(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
 
 
-def test_the_machine_accepts_what_a_regular_expression_does(spark):
+@pytest.mark.parametrize("part_turns", [2, 100])
+def test_the_machine_accepts_what_a_regular_expression_does(spark, part_turns):
     orders = ["".join(letters) for length in range(1, 5) for letters in product(ROLES, repeat=length)]
     rows = [(number, at, ROLES[letter], "hi") for number, order in enumerate(orders) for at, letter in enumerate(order)]
-    for row in format_conversations(turns_of(spark, rows)).collect():
+    for row in format_conversations(turns_of(spark, rows), part_turns=part_turns).collect():
         order = orders[row.conv_id]
         accepted = re.match("s?(u(a[ut])*a?)?", order).end()
         assert (row.valid, row.first_bad_turn) == ((True, None) if accepted == len(order) else (False, accepted))
@@ -38,8 +39,8 @@ def test_hostile_roles_and_texts_read_back_exactly(spark, template):
     bits = [part for marker in markers for part in (marker, marker[:-1], marker[-1])] + [template.escape, *"0123"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(8))) for _ in range(900)] + ODD_TEXTS
     rows = [(at // 6, at, draw.choice(["assistant", draw.choice(texts)]), text) for at, text in enumerate(texts)]
-    formatted = format_conversations(turns_of(spark, draw.sample(rows, len(rows))), template)
-    found = formatted.withColumn("turns", template.read_turns(F.col("text"))).orderBy("conv_id").collect()
+    formatted = format_conversations(turns_of(spark, draw.sample(rows, len(rows))), template, part_turns=4)
+    found = formatted.withColumn("turns", template.read_turns(F.col("text"))).orderBy("conv_id", "part").collect()
     assert [tuple(turn) for row in found for turn in row.turns] == [(role or "", text or "") for *_, role, text in rows]
     for row in found:
         assert row.text == "".join(segment.text for segment in row.segments)
@@ -54,10 +55,18 @@ def test_the_template_decides_what_is_trained_on(spark):
 
 def test_ties_repeats_and_nulls_have_one_order(spark):
     rows = [(None, None, "user", "d"), (None, 1, "user", "c"), *[(None, 1, "user", "b")] * 2, (None, 1, None, None)]
-    text = format_conversations(turns_of(spark, rows)).first().text
+    text = "".join(row.text for row in format_conversations(turns_of(spark, rows)).orderBy("part").collect())
     assert text == "<turn><says></turn>" + "".join(f"<turn>user<says>{said}</turn>" for said in "bbcd")
 
 
+def test_a_huge_conversation_is_formatted_in_parts_and_reported_whole(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(5000)]
+    assert format_conversations(turns_of(spark, rows)).count() == 5
+    report = queries.chat_report(turns_of(spark, rows[::-1])).first()
+    trained = "".join(text for *_, text in rows[1::2])
+    assert (report.n_turns, report.loss_sha256, report.complete) == (5000, sha256(trained), True)
+
+
 def test_empty_table(spark):
     assert queries.chat_report(turns_of(spark, [])).collect() == []
 
