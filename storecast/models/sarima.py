@@ -156,10 +156,11 @@ class SarimaModels(ModelFamily):
         corrected = F.transform(values, lambda value, i: F.coalesce(F.try_element_at("by_age", i), value))
         differences = F.zip_with(corrected, values, lambda new, old: new - old)
         at_rest = {name: F.array_repeat(F.lit(0.0), F.size(f"{name}_weights")) for name in ("value", "error")}
-        echoes = _errors_after(F.reverse(F.slice(shifts, 1, F.col("age") + 1)), shifts, at_rest["error"])
+        echoes = _errors_after(F.col("replayed"), shifts, at_rest["error"])
         revised = (
             self.table.join(corrections, keys)
             .withColumn("shifts", F.concat(differences, at_rest["value"]))
+            .withColumn("replayed", F.reverse(F.slice(shifts, 1, F.col("age") + 1)))
             .withColumn("recent_errors", F.zip_with("recent_errors", echoes, lambda error, echo: error + echo))
             .withColumn("seen_values", corrected)
         )

@@ -96,6 +96,13 @@ def test_days_may_arrive_in_any_number_of_batches_and_more_than_once(history, mo
     assert_same_rows(piecemeal.table.toArrow(), at_once.table.toArrow())
 
 
+def test_corrections_leave_the_state_as_if_the_days_had_been_right_at_first(history, models):
+    is_wrong = "store_id < 4 and n_days - day_index in (1, 2, 11, 40)"
+    wrong = history.days.selectExpr("store_id", "sale_date", f"if({is_wrong}, 1, log_sales) as log_sales")
+    revised = models.advance(wrong).revise(history.days)
+    assert_same_rows(revised.table.toArrow(), models.advance(history.days).table.toArrow())
+
+
 def test_missing_days_are_taken_in_as_closed(history, models):
     is_skipped = "n_days - day_index in (2, 3, 12)"
     zeroed = history.days.selectExpr("store_id", "sale_date", f"if({is_skipped}, 0, log_sales) as log_sales")
