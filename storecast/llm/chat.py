@@ -123,16 +123,17 @@ class ChatTemplate:
 
 
 def _in_parts(turns: DataFrame, fields: tuple[str, ...], part_turns: int) -> DataFrame:
-    """The ordered ``turns`` of each ``part`` of each conversation. Rows without a turn number make the last part."""
+    """The ordered ``turns`` at each ``place``: a conversation and a part. Rows without a turn make the last part."""
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1))
     turn = F.struct("turn", *(text_of(name).alias(name) for name in fields))
-    return turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    place = F.struct("conv_id", part.alias("part")).alias("place")
+    return turns.groupBy(place).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 def validate_turn_order(
     turns: DataFrame, template: ChatTemplate | None = None, part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """The machine's verdict on each ``conv_id``, with rows ordered as in ``format_conversations``.
+    """Each ``conv_id`` with its ``parts`` and the machine's verdict, for rows ordered as in formatting.
 
     A conversation is ``valid`` if every role spoke in its turn, and otherwise has the position of its
     ``first_bad_turn``, from 0. It is ``complete`` if it ends in a final state.
@@ -145,13 +146,15 @@ def validate_turn_order(
         return _machine(F.coalesce(outcome.state, F.lit(REJECTED)), machine.accepted + outcome.accepted)
 
     chain = F.sort_array(F.collect_list(F.struct("part", outcomes.alias("outcomes")))).outcomes
-    machine = F.col("machine")
+    machine, parts = F.col("machine"), F.sort_array(F.collect_list("part")).alias("parts")
     return (
         _in_parts(turns, ("role",), part_turns)
+        .select("place.*", "turns")
         .groupBy("conv_id")
-        .agg(F.aggregate(chain, _machine(F.lit(START), F.lit(0)), continued).alias("machine"))
+        .agg(F.aggregate(chain, _machine(F.lit(START), F.lit(0)), continued).alias("machine"), parts)
         .select(
             "conv_id",
+            "parts",
             (machine.state != REJECTED).alias("valid"),
             F.when(machine.state == REJECTED, machine.accepted).alias("first_bad_turn"),
             machine.state.isin(list(template.final_states)).alias("complete"),
@@ -165,7 +168,7 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
     Returns a row for each ``conv_id`` and ``part`` of ``part_turns`` turn numbers, so one for most conversations. It
-    has the formatted ``text``, the ``segments`` that make it up, and the whole conversation's verdict from
+    has ``n_parts``, the formatted ``text``, the ``segments`` that make it up, and the whole conversation's verdict from
     ``validate_turn_order``. Invalid conversations are formatted too, so the caller decides what to drop.
 
     Rows are ordered by turn, null last, then by role and text. Repeated rows all stay. A null role or text is empty,
@@ -173,11 +176,13 @@ def format_conversations(
     ignored, and an empty table gives an empty result.
     """
     template = template or ChatTemplate()
-    verdicts = validate_turn_order(turns, template, part_turns).withColumnRenamed("conv_id", "judged")
+    verdicts = validate_turn_order(turns, template, part_turns)
+    by_part = verdicts.select("*", F.size("parts").alias("n_parts"), F.explode("parts").alias("part")).drop("parts")
+    # Each part's copy of the verdict goes to where the part lies, so the texts are shuffled only once.
     return (
         _in_parts(turns, ("role", "text"), part_turns)
-        # The hint gives the verdicts a shuffle of their own. Only then can Spark split the join at a hot conversation.
-        .join(verdicts.hint("rebalance"), F.col("conv_id").eqNullSafe(F.col("judged")))
+        .join(by_part.withColumn("place", F.struct("conv_id", "part")), "place")
         .withColumn("segments", F.flatten(F.transform("turns", template.segments)))
-        .select("conv_id", "part", F.array_join("segments.text", "").alias("text"), "segments", *verdicts.columns[1:])
+        .withColumn("text", F.array_join("segments.text", ""))
+        .select("conv_id", "part", "n_parts", "text", "segments", "valid", "first_bad_turn", "complete")
     )

@@ -62,17 +62,25 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def chat_report(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text as they are read back from the result."""
     template = ChatTemplate()
-    part = F.struct(
-        "part",
+    trained = F.array_join(F.filter("segments", lambda segment: segment.loss).text, "")
+    parts = format_conversations(turns, template).select(
+        "*",
         template.read_turns(F.col("text")).alias("turns"),
-        template.unescaped(F.array_join(F.filter("segments", lambda segment: segment.loss).text, "")).alias("trained"),
+        template.unescaped(trained).alias("trained"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
-    formatted = (
-        format_conversations(turns, template)
+    # A digest needs its whole conversation, but only the few that come in several parts are shuffled again for that.
+    in_order = F.sort_array(F.collect_list(F.struct("part", "turns", "trained")))
+    rejoined = (
+        parts.where(F.col("n_parts") > 1)
         .groupBy("conv_id", "valid", "complete")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars"))
-        .withColumns({"turns": F.flatten("parts.turns"), "trained": F.array_join("parts.trained", "")})
+        .agg(
+            F.flatten(in_order.turns).alias("turns"),
+            F.array_join(in_order.trained, "").alias("trained"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+        )
     )
+    formatted = parts.where(F.col("n_parts") == 1).select(*rejoined.columns).union(rejoined)
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return formatted.select(
         "conv_id",
