@@ -8,11 +8,11 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.llm.batches import CHUNK_SIZE, per_chunk
-from storecast.llm.frames import text_of
+from storecast.llm.frames import staged, text_of
 from storecast.llm.guessing import Guesser
 from storecast.llm.ragged import as_structs
 from storecast.llm.spans import Span, beyond, in_order, scan
@@ -71,8 +71,14 @@ def frequent_words(docs: DataFrame, n_words: int = 30_000, *, text: str = "text"
     """An attacker's dictionary: the commonest words of 3 to 24 letters in all texts, ties by spelling."""
     texts = docs.select(text_of(text).alias("text"))
     counts = per_chunk(_count_words, "word string, count long", texts, 4 * CHUNK_SIZE)
-    ranked = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.take(n_words)]
+    with staged(docs.sparkSession, "words") as stage:
+        totals = stage(counts.groupBy("word").agg(F.sum("count").alias("total")))
+        # Without a floor on the total, every partition would hand in its own ``n_words`` best.
+        histogram = totals.groupBy("total").count()
+        n_commoner = F.sum("count").over(Window.orderBy(F.desc("total"))) - F.col("count")
+        floor = histogram.withColumn("in_reach", n_commoner < n_words).where("in_reach").agg(F.min("total")).first()[0]
+        ranked = totals.where(F.col("total") >= floor).orderBy(F.desc("total"), "word")
+        return [row.word for row in ranked.take(n_words)]
 
 
 def find_secrets(
