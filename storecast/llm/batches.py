@@ -28,6 +28,8 @@ def chunks(columns: tuple[pa.Array, ...], size: int) -> Iterator[tuple[pa.Array,
         n_rows = int(np.clip(fitting, 1, CHUNK_ROWS))
         yield tuple(column.slice(start, n_rows) for column in columns)
         start += n_rows
+    # Python workers outlive their tasks, and Arrow's allocator would hold on to its peak for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def per_row(function: Callable[..., pa.Array], returns: str, *columns: Column, size: int = CHUNK_SIZE) -> Column:

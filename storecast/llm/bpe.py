@@ -35,9 +35,6 @@ PRETOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Larger chunks repeat more of their words.
-_CHUNK_BYTES = 2 * CHUNK_SIZE
-
 
 def _byte_letters() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if it is visible, else one from U+0100 on."""
@@ -172,7 +169,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> Da
     A null or wordless text has no ids. Texts and words of any length are encoded whole. Each row is encoded alone, so
     repeated rows agree and an empty table stays empty.
     """
-    return docs.withColumn("ids", per_row(Encoder(vocabulary).encode, "array<int>", text_of(text), size=_CHUNK_BYTES))
+    return docs.withColumn("ids", per_row(Encoder(vocabulary).encode, "array<int>", text_of(text)))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False, *, ids: str = "ids") -> DataFrame:
@@ -195,5 +192,5 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
         ids = encoder.encode(texts)
         return as_structs(ids=ids, decoded=decoder.decode(ids))
 
-    coded = per_row(there_and_back, "ids array<int>, decoded binary", text_of(text), size=_CHUNK_BYTES)
+    coded = per_row(there_and_back, "ids array<int>, decoded binary", text_of(text))
     return docs.withColumns({"ids": coded.ids, "decoded": _as_text(coded.decoded)})
