@@ -7,10 +7,13 @@
 4. *Verify.* A probe meets its list in waves of growing size, and each pair that meets is verified on the full sets.
    Pairs that earlier waves have already connected are skipped. So a huge group of near copies costs a few comparisons
    for each member, and yet the components are those of all links.
+
+``similarity_join`` lists the links themselves. It can skip no pair, so there a probe meets its whole list, in blocks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
 
@@ -31,12 +34,27 @@ from storecast.runtime import Stage, materialize
 FIRST_WAVE = 4
 WAVE_GROWTH = 32
 
+# Where probes meet whole lists, these are spread over tasks in blocks of about this many members.
+MEMBERS_PER_BLOCK = 256
+
 SKETCH_WORDS = 8
 
 _CHUNK_ELEMENTS = CHUNK_SIZE // 8
 _ENTRIES = "key long, doc_id long, at_home boolean, heavy boolean, spare int, segment int, is_subset boolean"
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """All similar pairs of a corpus, without the pairs that copies would multiply.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles`` and ``representative``: the least id with an equal set.
+    ``links`` has each similar pair of representatives once, as ``left``, a larger ``right`` and their ``jaccard``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def _index_entries(
     bands: Bands, sets: pa.ListArray, doc_ids: pa.Array, home_levels: pa.Array, lower_levels: pa.Array
 ) -> pa.StructArray:
@@ -153,41 +171,71 @@ def _postings(entries: DataFrame) -> DataFrame:
     return _to_lists(entries, *routes).select("list", "doc_id", _wave(place).alias("wave"))
 
 
+def _index(sets: DataFrame, bands: Bands, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The probes of all sets, and the members of the lists that these probe."""
+    indexed = sets.select("shingles", "doc_id", "home_level", "lower_level")
+    entries = per_chunk(partial(_index_entries, bands), _ENTRIES, indexed, _CHUNK_ELEMENTS)
+    entries = stage(_with_list_lengths(entries, stage))
+    probes = stage(_allocate_probes(entries))
+    return probes, stage(_postings(entries).join(probes.select("list").distinct().hint("rebalance"), "list"))
+
+
+def _plausible(meetings: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs of a probe's ``own`` set and an ``other`` that pass the size and sketch filters."""
+    own, other = F.col("own"), F.col("other")
+    bits = reduce(add, (F.bit_count(own.sketch[i].bitwiseXOR(other.sketch[i])) for i in range(SKETCH_WORDS)))
+    least_difference = F.greatest(F.abs(own.n_shingles - other.n_shingles), bits)
+    is_larger = F.struct(own.n_shingles, own.doc_id) > F.struct(other.n_shingles, other.doc_id)
+    return (
+        meetings.where(is_larger | ~F.col("heavy"))
+        .where(least_difference * (100 + percent) <= (own.n_shingles + other.n_shingles) * (100 - percent))
+        .select(F.least(own.doc_id, other.doc_id).alias("left"), F.greatest(own.doc_id, other.doc_id).alias("right"))
+        .distinct()
+    )
+
+
+def _all_candidates(probes: DataFrame, postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The plausible pairs of a probe and any other member of its list."""
+    nodes = sets.select("doc_id", F.struct("doc_id", "n_shingles", "sketch").alias("node"))
+    lists = postings.groupBy("list").agg(F.ceil(F.count("*") / MEMBERS_PER_BLOCK).alias("n_blocks")).hint("rebalance")
+
+    def in_blocks(entries: DataFrame, block: Column, name: str) -> DataFrame:
+        joined = entries.join(nodes, "doc_id").join(lists, "list")
+        return joined.withColumn("block", block).withColumnRenamed("node", name)
+
+    members = in_blocks(postings, F.pmod(F.xxhash64("doc_id"), "n_blocks"), "other")
+    seekers = in_blocks(probes, F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)), "own")
+    meetings = seekers.join(members, ["list", "block"])
+    return _plausible(meetings.where(F.col("own.doc_id") != F.col("other.doc_id")), percent)
+
+
 def _candidates(probes: DataFrame, postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a probe and a member of its list that aren't connected yet and pass the size and sketch filters."""
+    """The plausible pairs of a probe and a member of its list that aren't connected yet."""
     postings = postings.join(nodes, "doc_id")
     # Each list is split into one member's component, which most likely is the largest, and the rest. Probes from
     # that component meet only the rest, so the pairs within it are not even enumerated.
     mains = postings.groupBy("list").agg(F.min_by("component", _draw()).alias("main")).hint("rebalance")
     in_main = F.col("component") == F.col("main")
     sides = F.when(in_main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    node, own, other = F.struct(*nodes.columns), F.col("own"), F.col("other")
+    node = F.struct(*nodes.columns)
     members = postings.join(mains, "list").select("list", in_main.alias("side"), node.alias("other"))
     seekers = (
         probes.join(nodes, "doc_id")
         .join(mains, "list")
         .select("list", F.explode(sides).alias("side"), "heavy", node.alias("own"))
     )
-
-    bits = reduce(add, (F.bit_count(own.sketch[i].bitwiseXOR(other.sketch[i])) for i in range(SKETCH_WORDS)))
-    least_difference = F.greatest(F.abs(own.n_shingles - other.n_shingles), bits)
-    is_larger = F.struct(own.n_shingles, own.doc_id) > F.struct(other.n_shingles, other.doc_id)
-    return (
-        seekers.join(members, ["list", "side"])
-        .where((own.component != other.component) & (is_larger | ~F.col("heavy")))
-        .where(least_difference * (100 + percent) <= (own.n_shingles + other.n_shingles) * (100 - percent))
-        .select(F.least(own.doc_id, other.doc_id).alias("left"), F.greatest(own.doc_id, other.doc_id).alias("right"))
-        .distinct()
-    )
+    meetings = seekers.join(members, ["list", "side"])
+    return _plausible(meetings.where(F.col("own.component") != F.col("other.component")), percent)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+    """The pairs whose sets are similar enough, with that similarity as ``jaccard``."""
     for side in ("left", "right"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     common = F.size(F.array_intersect("left_set", "right_set")).cast("long")
     total = F.size("left_set").cast("long") + F.size("right_set")
-    return pairs.where(common * (100 + percent) >= total * percent).select("left", "right")
+    similar = pairs.where(common * (100 + percent) >= total * percent).withColumn("common", common)
+    return similar.select("left", "right", (F.col("common") / (total - F.col("common"))).alias("jaccard"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
@@ -195,22 +243,27 @@ def _with_component(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias(name))
 
 
+def _screened(docs: DataFrame, bands: Bands, shingle_words: int, doc_id: str, text: str, stage: Stage) -> DataFrame:
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+    texts = docs.select(text_of(text).alias("text"), F.col(doc_id).cast("long").alias("doc_id"))
+    return stage(screen(texts, bands, shingle_words, stage))
+
+
+def _with_representative(in_doubt: DataFrame, sets: DataFrame) -> DataFrame:
+    return in_doubt.join(sets.select("digest", F.col("doc_id").alias("representative")), "digest")
+
+
 def _link(in_doubt: DataFrame, bands: Bands, stage: Stage) -> DataFrame:
     """The connected components of the documents that screening has left in doubt."""
     sets = stage(_distinct_sets(in_doubt))
-    firsts = sets.select("digest", F.col("doc_id").alias("first_id"))
-    roots = connected_components(in_doubt.join(firsts, "digest").select("doc_id", "first_id"), stage)
-
-    indexed = sets.select("shingles", "doc_id", "home_level", "lower_level")
-    entries = per_chunk(partial(_index_entries, bands), _ENTRIES, indexed, _CHUNK_ELEMENTS)
-    entries = stage(_with_list_lengths(entries, stage))
-    probes = stage(_allocate_probes(entries))
-    postings = stage(_postings(entries).join(probes.select("list").distinct().hint("rebalance"), "list"))
-
+    roots = connected_components(_with_representative(in_doubt, sets).select("doc_id", "representative"), stage)
+    probes, postings = _index(sets, bands, stage)
     for wave in sorted(row.wave for row in postings.select("wave").distinct().collect()):
         nodes = _with_component(sets.select("doc_id", "n_shingles", "sketch"), roots, "component")
         seeking, posted = probes.where(F.col("last_wave") >= wave), postings.where(F.col("wave") == wave)
-        links = stage(_verify(_candidates(seeking, posted, nodes, bands.percent), sets, bands.percent))
+        candidates = _candidates(seeking, posted, nodes, bands.percent)
+        links = stage(_verify(candidates, sets, bands.percent).select("left", "right"))
         if not links.isEmpty():
             roots = connected_components(roots.union(links), stage)
     return roots
@@ -229,16 +282,38 @@ def similarity_components(
     null. Rows that share an id are each returned, in one component. Texts of any length are processed whole, other
     columns are ignored, and an empty table gives an empty result.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle needs at least one word")
     bands = Bands(percent)
-    texts = docs.select(text_of(text).alias("text"), F.col(doc_id).cast("long").alias("doc_id"))
     with staged(docs.sparkSession, "jaccard") as stage:
-        screened = stage(screen(texts, bands, shingle_words, stage))
+        screened = _screened(docs, bands, shingle_words, doc_id, text, stage)
         roots = _link(screened.where(F.col("digest").isNotNull()), bands, stage)
         return materialize(_with_component(screened.select("doc_id", "n_shingles"), roots, "component_id"), "groups")
 
 
+def similarity_join(
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, *, doc_id: str = "doc_id", text: str = "text"
+) -> SimilarityJoin:
+    """The links of ``similarity_components`` themselves, between one representative of each distinct set.
+
+    Any number of equal sets costs one representative. But n different sets that are all alike have n(n-1)/2 links, so
+    use ``similarity_components`` where only the groups matter.
+
+    A null or wordless text represents itself and has no link, and a row without an id has no representative. Rows
+    that share an id are each a member; the id has no link with itself, and with another id that of their most similar
+    sets. Texts of any length are processed whole, other columns are ignored, and an empty table gives empty results.
+    """
+    bands = Bands(percent)
+    with staged(docs.sparkSession, "jaccard") as stage:
+        screened = _screened(docs, bands, shingle_words, doc_id, text, stage)
+        in_doubt = screened.where(F.col("digest").isNotNull())
+        sets = stage(_distinct_sets(in_doubt))
+        similar = _verify(_all_candidates(*_index(sets, bands, stage), sets, percent), sets, percent)
+        links = similar.groupBy("left", "right").agg(F.max("jaccard").alias("jaccard"))
+        alone = screened.where(F.col("digest").isNull()).withColumn("representative", F.col("doc_id"))
+        members = _with_representative(in_doubt, sets).unionByName(alone)
+        members = members.select("doc_id", "n_shingles", "representative")
+        return SimilarityJoin(materialize(members, "members"), materialize(links, "links"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, percent: int = 80, shingle_words: int = 5, *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from storecast.llm import near_duplicates, queries
-from storecast.llm.near_duplicates import drop_near_duplicates, similarity_components
+from storecast.llm.near_duplicates import drop_near_duplicates, similarity_components, similarity_join
 from storecast.llm.segments import Bands
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, documents, edited, random_words, words_of
 
@@ -93,8 +93,35 @@ def test_a_large_group_of_near_copies_costs_few_comparisons_and_keeps_one(spark,
     assert_passed_through(kept)
 
 
+@pytest.mark.parametrize("width", [1, 5])
+def test_join_lists_every_link_between_different_sets(spark, monkeypatch, width):
+    draw = random.Random(width)
+    texts = [random_words(draw, draw.randrange(8, 20), 22) for _ in range(300)]
+    for length in (12, 60, 400):
+        base = random_words(draw, length)
+        texts += [edited(draw, base, draw.randrange(2 + length // 40)) for _ in range(40)]
+    rows = list(enumerate([" ".join(words) for words in texts] + 2 * ODD_TEXTS))
+    rows += [rows[-1], rows[310]]
+    sets = [(doc_id, frozenset(shingles_of(text, width))) for doc_id, text in rows]
+    first = {own: doc_id for doc_id, own in reversed(sets) if own}
+    expected = {
+        (min(first[a], first[b]), max(first[a], first[b]), len(a & b) / len(a | b))
+        for a, b in combinations(first, 2)
+        if 100 * len(a & b) >= 80 * (len(a) + len(b) - len(a & b))
+    }
+    members = [(doc_id, len(own), first.get(own, doc_id)) for doc_id, own in sets]
+
+    monkeypatch.setattr(near_duplicates, "MEMBERS_PER_BLOCK", 4)
+    found = similarity_join(documents(spark, [*rows, (None, rows[0][1])]), shingle_words=width)
+    assert len(expected) > 100
+    assert Counter(map(tuple, found.links.collect())) == Counter(expected)
+    assert Counter(map(tuple, found.members.collect())) == Counter([*members, (None, len(sets[0][1]), None)])
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    found = similarity_join(documents(spark, []))
+    assert found.members.collect() == found.links.collect() == []
 
 
 def test_query_on_the_sample(spark, sample, sample_texts):
