@@ -7,6 +7,7 @@ import string
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 
@@ -30,6 +31,12 @@ DIGIT_NAMES = (
 AT_NAMES = "at|arroba|arobase"
 DOT_NAMES = "dot|punkt|point|punto"
 
+# Words that follow 'at' in English prose and name no host.
+DETERMINERS = "a|an|the|this|that|which|what|some|any|one|no|each|every|another"
+
+# Common top-level domains that aren't also common English words.
+TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu|ca|ch"
+
 Edit = tuple[int, int, str]
 
 _LOOKALIKE = {odd: plain for group in LOOKALIKES.items() for odd, plain in zip(*group, strict=True)}
@@ -45,6 +52,9 @@ _BRACKETED = rf" ?[\[({{<] ?(?:(?P<marked_at>{AT_NAMES}|@)|{DOT_NAMES}|\.) ?[\])
 _SPOKEN = rf"(?<=[a-z0-9])[ _](?:(?P<bare_at>{AT_NAMES})|(?P<spaced_at>@)|{DOT_NAMES}|\.)[ _](?=[a-z0-9])"
 _AT_OR_DOT = re.compile(f"(?i){_BRACKETED}|{_SPOKEN}")
 _LABEL = re.compile("[A-Za-z0-9._%+-]+")
+_DETERMINER = re.compile(f"(?i)(?:{DETERMINERS}) ")
+_TOP_LEVEL_DOMAIN = re.compile(rf"(?i)(?:{TOP_LEVEL_DOMAINS})\b")
+_PROSE_DOTS = (" point ", " . ")
 
 # An RE2 pattern for texts in which a transducer may find something, other than beside a digit or an at sign.
 MAY_BE_DISGUISED = (
@@ -143,16 +153,23 @@ def lettered_digits(text: str) -> Iterator[Edit]:
                     yield at, at + 1, "0" if character in "Oo" else "1"
 
 
+def _leads_to_host(at: re.Match, later: Iterable[re.Match]) -> bool:
+    """Whether the disguised dots after a bare 'at' spell a host, and not prose such as 'at this point in time'."""
+    dots = list(takewhile(lambda mark: not mark.lastgroup, later))
+    if any(_TOP_LEVEL_DOMAIN.match(dot.string, dot.end()) for dot in dots):
+        return True
+    return any(dot[0].lower() not in _PROSE_DOTS for dot in dots) and not _DETERMINER.match(at.string, at.end())
+
+
 def at_and_dot(text: str) -> Iterator[Edit]:
     """Turn 'ann [at] host dot org' into 'ann@host.org'.
 
-    Names in brackets always count. A bare 'at' is a common word, so it counts only if a disguised dot follows it.
+    Names in brackets always count. A bare 'at' is a common word, so it counts only if a disguised host follows it.
     """
     for marks in _chains(_AT_OR_DOT.finditer(text), _LABEL):
-        signs = ["@" if mark.lastgroup else "." for mark in marks]
-        for mark, sign, following in zip(marks, signs, [*signs[1:], None], strict=True):
-            if mark.lastgroup != "bare_at" or following == ".":
-                yield *mark.span(), sign
+        for place, mark in enumerate(marks, 1):
+            if mark.lastgroup != "bare_at" or _leads_to_host(mark, (marks[i] for i in range(place, len(marks)))):
+                yield *mark.span(), "@" if mark.lastgroup else "."
 
 
 def undisguise(source: str) -> TracedText:

@@ -46,6 +46,7 @@ _DETECTORS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 KINDS = tuple(_DETECTORS)
 
 _BARE_NUMBER = regex.compile(r"(?<![0-9+])[0-9]{9,15}(?![0-9])")
+_COUNTING = "0123456789 9876543210"
 
 
 def _detect(text: str) -> Iterator[Span]:
@@ -59,8 +60,8 @@ def _disguised_spans(text: str) -> Iterator[Span]:
     if plain.text == text:
         return
     spans = list(_detect(plain.text))
-    # Whoever spells out so many digits hides a phone number, even without a country code.
-    numbers = (Span("phone", *found.span()) for found in _BARE_NUMBER.finditer(plain.text))
+    # Whoever spells out so many digits hides a phone number, even without a country code, unless they only count.
+    numbers = (Span("phone", *found.span()) for found in _BARE_NUMBER.finditer(plain.text) if found[0] not in _COUNTING)
     for number in beyond(numbers, spans, len(plain.text)):
         if any(map(str.isalpha, text[slice(*plain.source_span(number.start, number.end))])):
             spans.append(number)

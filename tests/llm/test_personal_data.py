@@ -21,6 +21,9 @@ DISGUISING = ["one ", "two", " Nine-", "oh ", "plus ", " at ", " dot ", "[at]",
 DISGUISED = [
     ("ann.lee [at] mail (dot) example {DOT} org", "email", "ann.lee@mail.example.org"),
     ("ann dot lee at example dot org", "email", "ann.lee@example.org"),
+    ("ann at mail point example point fr", "email", "ann@mail.example.fr"),
+    ("ann at example . org", "email", "ann@example.org"),
+    ("ann at mail dot example", "email", "ann@mail.example"),
     ("ann_at_example_dot_org", "email", "ann@example.org"),
     ("ann @ example.org", "email", "ann@example.org"),
     ("аnn＠ехаmple．org", "email", "ann@example.org"),
@@ -37,6 +40,10 @@ DISGUISED = [
 CLEAN = [
     "Look at example.org for one or two hints.",
     "We meet at noon. The dot on the map is at four.",
+    "We are at this point in time, and the water is at boiling point now.",
+    "Look at the dot on the map.",
+    "They arrived at noon . Then they left .",
+    "Count one two three four five six seven eight nine ten, then nine eight seven six five four three two one zero",
     "Version 1.2.3 has 4111 1111 1111 1112 lines, un deux trois.",
     "Привет, мир! Order 123456789012 – shipped.",
 ]
@@ -83,7 +90,7 @@ def test_origins_stay_in_order_and_inside_the_source(text):
     assert all(0 <= start < end <= len(text) for start, end in zip(starts, ends, strict=True))
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "@a", "one ", "a at ", "+1"])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "@a", "one ", "a at ", "a at b point ", "+1"])
 def test_long_runs_take_linear_time(unit):
     began = time.process_time()
     personal_spans(unit * 100_000 + " @")
