@@ -25,7 +25,8 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=]
 _KEY_FORMATS = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
 
 _NAME = "(?:pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|(?:api|access|secret|private|auth)[ _-]?key)"
-_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;<>()\[\]{}]++)(?![(\[{]))"""
+# A bare value before a bracket is code. It is matched and then dropped, so that it is never searched a second time.
+_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;<>()\[\]{}]++)(?P<code>[(\[{])?)"""
 
 # Where credentials stand: assignments, prose, command-line options, authorisation headers and URLs.
 _CONTEXT = re.compile(
@@ -53,7 +54,8 @@ def _base_spans(guesser: Guesser, text: str) -> Iterator[Span]:
 def secret_spans(guesser: Guesser, min_bits: float, text: str) -> list[Span]:
     """The spans of one text, as ``find_secrets`` describes them."""
     spans = list(_base_spans(guesser, text))
-    values = (Span("credential", *found.span(found.lastindex), base=False) for found in _CONTEXT.finditer(text))
+    contexts = (found for found in _CONTEXT.finditer(text) if not found["code"])
+    values = (Span("credential", *found.span(found.lastindex), base=False) for found in contexts)
     for span in beyond(values, spans, len(text)):
         if not _VARIABLE.fullmatch(value := text[span.start : span.end]):
             bits, account = _rate(guesser, value)
