@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,20 @@ from storecast.llm.ragged import offsets_of
 CHUNK_SIZE = 2 << 20
 CHUNK_ROWS = 8192
 
+# A little under four chunks, so that the row which fills a batch doesn't begin a fifth.
+BATCH_BYTES = 8_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let Spark send batches of ``BATCH_BYTES`` to Python, unless the session has chosen a limit itself.
+
+    A batch is held several times over outside the JVM's heap, and with texts it reaches Spark's default of 64 MB. The
+    limit is read when a plan runs, so it has to stay set.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def chunks(columns: tuple[pa.Array, ...], size: int) -> Iterator[tuple[pa.Array, ...]]:
     """Slices in which the first column has at most ``size`` bytes or list elements. A longer row comes alone, whole."""
@@ -34,6 +48,7 @@ def chunks(columns: tuple[pa.Array, ...], size: int) -> Iterator[tuple[pa.Array,
 
 def per_row(function: Callable[..., pa.Array], returns: str, *columns: Column, size: int = CHUNK_SIZE) -> Column:
     """The column that ``function`` computes from chunks of ``columns``, one value for each row."""
+    limit_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -48,6 +63,7 @@ def per_chunk(
     function: Callable[..., pa.StructArray], returns: str, rows: DataFrame, size: int = CHUNK_SIZE
 ) -> DataFrame:
     """The rows, any number of them, that ``function`` makes from each chunk of the columns of ``rows``."""
+    limit_batches(rows.sparkSession)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from storecast.llm.batches import chunks
+from storecast.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, chunks, limit_batches, per_row
 from storecast.llm.components import connected_components
 from storecast.llm.frames import staged
 from storecast.llm.ragged import covered
@@ -37,6 +38,23 @@ def test_chunks_keep_every_row_and_exceed_their_size_only_for_one_long_row(texts
     assert all(len(part) == 1 or len("".join(part).encode()) <= size for part in parts)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    text_size, n_rows = BATCH_BYTES // 10, 35
+    texts = F.rpad(F.col("id").cast("string"), text_size, "x")
+    batch_rows = per_row(lambda batch: pa.repeat(len(batch), len(batch)), "long", texts, size=n_rows * text_size)
+    seen = [count for (count,) in spark.range(n_rows, numPartitions=1).select(batch_rows).collect()]
+    assert len(seen) == n_rows and max(seen) == 10
+
+
+def test_a_sessions_own_batch_limit_stays(spark):
+    spark.conf.set(BATCH_BYTES_SETTING, "32m")
+    try:
+        limit_batches(spark)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 @given(st.lists(st.integers(0, 1), max_size=40), st.integers(1, 9))
 def test_runs_have_equal_hashes_exactly_if_they_are_equal(codes, width):
     runs = [tuple(codes[at : at + width]) for at in range(len(codes) - width + 1)]
