@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from storecast import runtime
 from storecast.operators import uploads as parsing
 from storecast.operators.cleaning import clean_reports
 from storecast.operators.series import salted_lookup, select_stores
 from storecast.queries import all_queries
 from storecast.queries.chain import Chain
 from storecast.sources.forecast_files import publish_forecasts, read_forecasts
+from tests.compare import assert_same_rows
 from tests.samples import frame, sales_file, upload
 
 # These shuffle once by store and day to choose among reports, once by store, and no more.
@@ -93,3 +97,33 @@ def test_a_salted_lookup_equals_a_join_and_spreads_a_hot_key(cluster_like):
     looked_up = salted_lookup(rows, table, ["key"], spread_by="id")
     assert looked_up.orderBy("id").collect() == rows.join(table, "key", "left").orderBy("id").collect()
     assert largest_share(looked_up) < 0.2
+
+
+@pytest.fixture
+def three_waves(spark, awkward, monkeypatch):
+    """The number of tasks for reports that are three times as large as all cores should take on at once."""
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    n_bytes = Path(awkward.folder, "store_days.parquet").stat().st_size
+    monkeypatch.setattr(runtime, "FILE_BYTES_PER_TASK", n_bytes // n_tasks + 1)
+    return n_tasks
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("band_coverage", "banded_forecasts", "baseline_predictions", "approx_residual_quantiles", "error_by_lead"),
+        *("residual_quantiles", "forecast_preview", "history_with_forecast", "stock_plan", "error_metrics"),
+        *("baseline_leaderboard", "differenced_series", "rolling_inclusive", "lag_features", "rolling_trailing"),
+    ],
+)
+def test_a_larger_history_is_sorted_in_more_tasks(cluster_like, awkward, three_waves, name):
+    plan = plan_of(all_queries()[name](cluster_like, awkward.folder))
+    assert re.findall(r"Exchange hashpartitioning\(store_id#\w+, (\d+)\), REPARTITION", plan) == [str(three_waves)]
+    assert name not in PANEL_QUERIES or plan.count("Exchange") == 2
+
+
+def test_more_tasks_are_not_merged_again_and_give_the_same_panel(spark, awkward, three_waves, tmp_path, monkeypatch):
+    panel = Chain(spark, str(shutil.copytree(awkward.folder, tmp_path / "100% of the chain"))).panel()
+    monkeypatch.undo()
+    assert panel.rdd.getNumPartitions() == three_waves
+    assert_same_rows(panel.toArrow(), awkward.panel().toArrow())
