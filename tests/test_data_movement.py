@@ -7,12 +7,13 @@ import uuid
 import pytest
 
 from storecast import runtime
-from storecast.operators import cleaning
+from storecast.operators import cleaning, series
 from storecast.operators.panel import daily_panel
-from storecast.plans import preparation
+from storecast.plans import preparation, updating
 from storecast.queries.chain import Chain
 from storecast.sources.workspace import Workspace
 from tests.compare import assert_same_rows
+from tests.samples import NOON, frame, report
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,27 @@ def test_gathered_reports_give_the_same_panel_whichever_stores_are_busy(awkward,
     gathered = cleaning.gather_by_series(awkward.read("store_days"))
     assert_same_rows(daily_panel(cleaning.clean_reports(gathered)).toArrow(), awkward.panel().toArrow())
     assert limit or gathered.count() == awkward.reports().count()
+
+
+@pytest.mark.parametrize("table", ["panel", "features"])
+def test_an_update_and_reading_its_result_leave_the_history_unshuffled(chain, tmp_path, table):
+    raw, stores, workspace = chain.read("store_days"), chain.read("store_meta"), Workspace(chain.spark, str(tmp_path))
+    extract = frame(chain.spark, "store_day_updates", [report(2, 100, 1, received_at=NOON.replace(year=2030))])
+    if table == "panel":
+        updating.start_panel(raw, workspace)
+        n_rows = rows_shuffled(chain.spark, updating.merge_updates, extract, workspace)
+    else:
+        preparation.save_features(raw, stores, workspace)
+        n_rows = rows_shuffled(chain.spark, updating.refresh_features, extract, stores, workspace)
+    assert 0 < n_rows < raw.count() / 4
+
+
+@pytest.mark.parametrize("limit", [0, series.MAX_BITMAP_BYTES])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_matching_days_by_bitmap_equals_a_join(chain, monkeypatch, how, limit):
+    monkeypatch.setattr(series, "MAX_BITMAP_BYTES", limit)
+    columns = "id", "nullif(pmod(id, 4), 3) as store_id", "date_from_unix_date(int(nullif(id div 4, 5))) as sale_date"
+    rows = chain.spark.range(-800, 800).selectExpr(*columns)
+    days = rows.where("id % 5 < 2 and store_id is distinct from 2")
+    expected = rows.join(days, ["store_id", "sale_date"], how).select(*rows.columns)
+    assert series.match_days(rows, days.union(days), how).orderBy("id").collect() == expected.orderBy("id").collect()
