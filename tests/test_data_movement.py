@@ -45,6 +45,16 @@ def test_saving_features_shuffles_the_history_once(chain, tmp_path, monkeypatch,
     assert n_rows == pytest.approx(raw.count(), rel=0.2)
 
 
+def test_storing_the_panel_shuffles_the_history_once(chain, tmp_path):
+    raw, workspace = chain.read("store_days"), Workspace(chain.spark, str(tmp_path))
+
+    def stored():
+        updating.start_panel(raw, workspace)
+        return workspace.table("panel").read()
+
+    assert rows_shuffled(chain.spark, stored) == pytest.approx(raw.count(), rel=0.2)
+
+
 @pytest.mark.parametrize("limit", [0, 100, cleaning.BUSY_STORE_REPORTS])
 def test_gathered_reports_give_the_same_panel_whichever_stores_are_busy(awkward, monkeypatch, limit):
     monkeypatch.setattr(cleaning, "BUSY_STORE_REPORTS", limit)
