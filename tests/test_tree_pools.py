@@ -84,3 +84,14 @@ def test_many_ensembles_give_the_same_answers_without_being_collected(history, p
     monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", 1)
     monkeypatch.delattr(trees, "_lookup_arrays")
     assert answers() == expected
+
+
+def test_inputs_are_tallied_in_pairs_and_give_the_same_trees_as_singly(monkeypatch):
+    chance = np.random.default_rng(0)
+    inputs = chance.normal(size=(7, 20_000))
+    labels, settings = (np.sin(inputs).sum(axis=0) + chance.normal(size=20_000))[:18_000], TreeSettings(max_trees=5)
+    assert len(tree_arrays._Bins(inputs, len(labels), settings.max_bins)._grids) == 4
+    in_pairs = tree_arrays.grow(inputs, labels, settings, seed=0)
+    monkeypatch.setattr(tree_arrays, "_MIN_ROWS_FOR_GRIDS", 20_000)
+    for actual, expected in zip(in_pairs, tree_arrays.grow(inputs, labels, settings, seed=0), strict=True):
+        np.testing.assert_allclose(actual, expected, rtol=1e-9, atol=1e-9)
