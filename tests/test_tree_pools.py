@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
+from storecast import runtime
 from storecast.config import TreeSettings
 from storecast.models import boosting, tree_arrays, trees
 from storecast.models.suite import holdout_predictions
@@ -95,3 +96,11 @@ def test_inputs_are_tallied_in_pairs_and_give_the_same_trees_as_singly(monkeypat
     monkeypatch.setattr(tree_arrays, "_MIN_ROWS_FOR_GRIDS", 20_000)
     for actual, expected in zip(in_pairs, tree_arrays.grow(inputs, labels, settings, seed=0), strict=True):
         np.testing.assert_allclose(actual, expected, rtol=1e-9, atol=1e-9)
+
+
+@pytest.mark.parametrize(("fit", "n_copies"), [(TreeModels.fit, 0), (TreeModels.tuned, 1)])
+def test_examples_are_stored_only_for_several_fits(history, monkeypatch, fit, n_copies):
+    write, columns = runtime._written, []
+    monkeypatch.setattr(runtime, "_written", lambda rows, path: columns.extend(rows.columns) or write(rows, path))
+    fit(history)
+    assert columns.count("matrix") == n_copies
