@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -104,3 +105,24 @@ def test_examples_are_stored_only_for_several_fits(history, monkeypatch, fit, n_
     monkeypatch.setattr(runtime, "_written", lambda rows, path: columns.extend(rows.columns) or write(rows, path))
     fit(history)
     assert columns.count("matrix") == n_copies
+
+
+@pytest.fixture(scope="module")
+def grown():
+    """Rows of inputs, the nodes and predictions of two ensembles that were fitted to them, and their lookup arrays."""
+    inputs, settings = np.random.default_rng(0).normal(size=(5000, 4)), TreeSettings(max_trees=50)
+    nodes, predictions = zip(*(tree_arrays.grow(inputs.T, inputs[:, i] ** 2, settings, i) for i in (0, 1)), strict=True)
+    return inputs, nodes, predictions, tree_arrays.lookup_arrays(pa.chunked_array([nodes], pa.list_(tree_arrays.NODE)))
+
+
+def test_rows_of_mixed_ensembles_are_predicted_in_little_memory(grown):
+    inputs, _, expected, arrays = grown
+    ensemble = np.arange(len(inputs)) % 2
+    tracemalloc.start()
+    try:
+        predictions = tree_arrays.predict(arrays, ensemble, inputs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(predictions, np.choose(ensemble, expected), atol=1e-9)
+    assert peak < 1 << 20
