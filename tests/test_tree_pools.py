@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tracemalloc
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -126,3 +127,16 @@ def test_rows_of_mixed_ensembles_are_predicted_in_little_memory(grown):
         tracemalloc.stop()
     np.testing.assert_allclose(predictions, np.choose(ensemble, expected), atol=1e-9)
     assert peak < 1 << 20
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 13, 2500])
+def test_bit_sets_pass_the_same_splits_as_rows_walked_singly(grown, n_rows):
+    inputs, (_, nodes), _, arrays = grown
+    rows, by_place, passed = inputs[inputs[:, 1].argsort()][:n_rows], {node[:2]: node[2:6] for node in nodes}, {}
+    for row, tree in product(rows.tolist(), range(50)):
+        node = 0
+        while by_place[tree, node][0] >= 0:
+            feature, threshold, left, right = by_place[tree, node]
+            passed[tree, node] = feature
+            node = left if row[feature] <= threshold else right
+    assert tree_arrays.splits_passed(arrays, 1, rows).tolist() == [[*passed.values()].count(i) for i in range(4)]
