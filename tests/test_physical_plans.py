@@ -105,7 +105,10 @@ def three_waves(spark, awkward, monkeypatch):
     n_tasks = 3 * spark.sparkContext.defaultParallelism
     n_bytes = Path(awkward.folder, "store_days.parquet").stat().st_size
     monkeypatch.setattr(runtime, "FILE_BYTES_PER_TASK", n_bytes // n_tasks + 1)
-    return n_tasks
+    settings = spark.conf.getAll
+    yield n_tasks
+    for name in spark.conf.getAll.keys() - settings.keys():
+        spark.conf.unset(name)
 
 
 @pytest.mark.parametrize(
@@ -127,3 +130,30 @@ def test_more_tasks_are_not_merged_again_and_give_the_same_panel(spark, awkward,
     monkeypatch.undo()
     assert panel.rdd.getNumPartitions() == three_waves
     assert_same_rows(panel.toArrow(), awkward.panel().toArrow())
+
+
+def test_a_larger_history_is_scanned_and_reduced_in_more_tasks(spark, awkward, tmp_path, monkeypatch):
+    session, n_tasks = spark.newSession(), 3 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    source, table = Path(awkward.folder, "store_days.parquet"), tmp_path / "store_days.parquet"
+    table.mkdir()
+    for number in range(n_tasks):
+        shutil.copy(source, table / f"{number}.parquet")
+    monkeypatch.setattr(runtime, "FILE_BYTES_PER_TASK", source.stat().st_size)
+    raw = Chain(session, str(tmp_path)).read("store_days")
+    assert re.findall(r"Exchange .*sale_date#\w+, (\d+)\)", plan_of(clean_reports(raw))) == [str(n_tasks)]
+    assert raw.rdd.getNumPartitions() == n_tasks
+
+
+def test_a_small_history_leaves_the_session_as_it_is(spark, awkward):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Chain(session, awkward.folder).panel()
+    assert session.conf.getAll == before
+
+
+def test_a_session_with_more_shuffle_tasks_keeps_them(spark, awkward, three_waves):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2 * three_waves)
+    plan = plan_of(Chain(session, awkward.folder).reports())
+    assert re.findall(r"Exchange .*sale_date#\w+, (\d+)\)", plan) == [str(2 * three_waves)]
