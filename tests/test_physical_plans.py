@@ -157,3 +157,12 @@ def test_a_session_with_more_shuffle_tasks_keeps_them(spark, awkward, three_wave
     session.conf.set("spark.sql.shuffle.partitions", 2 * three_waves)
     plan = plan_of(Chain(session, awkward.folder).reports())
     assert re.findall(r"Exchange .*sale_date#\w+, (\d+)\)", plan) == [str(2 * three_waves)]
+
+
+@pytest.mark.parametrize(("given", "expected"), [(None, str(16 << 20)), ("5m", "5m")])
+def test_shuffles_after_a_larger_history_are_merged_into_small_tasks(spark, awkward, three_waves, given, expected):
+    session, task_size = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if given:
+        session.conf.set(task_size, given)
+    Chain(session, awkward.folder).reports()
+    assert session.conf.get(task_size) == expected
