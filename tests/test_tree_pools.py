@@ -140,3 +140,13 @@ def test_bit_sets_pass_the_same_splits_as_rows_walked_singly(grown, n_rows):
             passed[tree, node] = feature
             node = left if row[feature] <= threshold else right
     assert tree_arrays.splits_passed(arrays, 1, rows).tolist() == [[*passed.values()].count(i) for i in range(4)]
+
+
+def test_splits_are_sought_once_per_level_however_many_nodes_it_has(monkeypatch):
+    inputs, settings = np.random.default_rng(0).normal(size=(3001, 4)), TreeSettings(max_trees=3, max_depth=9)
+    search, searches = tree_arrays._best_splits, []
+    monkeypatch.setattr(tree_arrays, "_best_splits", lambda *given: searches.append(given) or search(*given))
+    nodes, predictions = tree_arrays.grow(inputs.T, inputs[:2500].sum(axis=1), settings, seed=0)
+    assert len(searches) <= 3 * 9 < len(nodes) / 10
+    arrays = tree_arrays.lookup_arrays(pa.chunked_array([[nodes]], pa.list_(tree_arrays.NODE)))
+    np.testing.assert_allclose(predictions, tree_arrays.predict(arrays, np.zeros(len(inputs), int), inputs), atol=1e-9)
