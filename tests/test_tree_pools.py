@@ -17,8 +17,9 @@ from storecast.config import TreeSettings
 from storecast.models import boosting, tree_arrays, trees
 from storecast.models.suite import holdout_predictions
 from storecast.models.trees import TreeModels
+from storecast.operators.features import tree_inputs
 from storecast.operators.panel import date_spans
-from storecast.operators.splits import expanding_folds
+from storecast.operators.splits import expanding_folds, fold_bounds
 from tests.compare import assert_same_rows
 
 
@@ -150,3 +151,16 @@ def test_splits_are_sought_once_per_level_however_many_nodes_it_has(monkeypatch)
     assert len(searches) <= 3 * 9 < len(nodes) / 10
     arrays = tree_arrays.lookup_arrays(pa.chunked_array([[nodes]], pa.list_(tree_arrays.NODE)))
     np.testing.assert_allclose(predictions, tree_arrays.predict(arrays, np.zeros(len(inputs), int), inputs), atol=1e-9)
+
+
+def test_a_trial_reads_a_byte_per_input_of_its_own_rows_and_scores_as_on_raw_inputs(history):
+    levels, settings = boosting.series_levels(history), history.settings
+    trial = boosting.training_examples(history, levels, lambda rows: runtime.materialize(rows, "examples")).fold(0)
+    start, end = fold_bounds(0, settings)
+    rows = boosting.centred_matrix(history.days.where("is_train"), levels, history)
+    rows = rows.where(rows.day_index < end).withColumn("is_scored", rows.day_index >= start)
+    rows = rows.orderBy("is_scored", "store_id", "day_index").toPandas()
+    inputs, labels = rows[tree_inputs(settings)].to_numpy(float).T, rows.label[~rows.is_scored].to_numpy()
+    assert len(trial.packed.first().matrix.codes) == inputs.size
+    errors = (rows.label - tree_arrays.grow(inputs, labels, settings.trees, settings.seed)[1])[rows.is_scored]
+    assert boosting.boost(trial, settings).pools.first().absolute_error == pytest.approx(errors.abs().sum(), rel=1e-12)
