@@ -27,3 +27,11 @@ def test_repeated_cells_shrink_the_system_and_keep_their_slopes(monkeypatch, n_f
     fitted = ridge.fit(windows, targets, n_fit, Settings(ridge_penalties=(1.0,)))
     np.testing.assert_allclose(fitted["weights"][1:], expected, atol=1e-12)
     assert max(sizes) <= 390 - (30 - 7) - (30 - 1)
+
+
+def test_stability_agrees_with_the_roots_without_finding_them(monkeypatch):
+    recursions = np.random.default_rng(0).normal(size=(300, 30)) * np.linspace(0, 0.25, 300)[:, None]
+    expected = [np.abs(np.roots(np.append(1, -slopes[::-1]))).max() < 1 for slopes in recursions]
+    monkeypatch.delattr(np, "roots")
+    assert list(map(ridge.is_stable, recursions)) == expected
+    assert 50 < sum(expected) < 250
