@@ -35,3 +35,18 @@ def test_stability_agrees_with_the_roots_without_finding_them(monkeypatch):
     monkeypatch.delattr(np, "roots")
     assert list(map(ridge.is_stable, recursions)) == expected
     assert 50 < sum(expected) < 250
+
+
+@pytest.mark.parametrize("n_fit", [1, 10, 60])
+def test_a_short_series_needs_a_system_no_larger_than_its_windows(monkeypatch, n_fit):
+    chance = np.random.default_rng(0)
+    windows, targets = chance.normal(size=(80, 30, len(CHANNELS))), chance.normal(size=80)
+    cells = windows[:n_fit].reshape(n_fit, -1)
+    centred = (cells - cells.mean(axis=0)) * np.tile(["doy" not in name for name in CHANNELS], 30)
+    expected = np.linalg.solve(centred.T @ centred + n_fit * np.eye(390), centred.T @ targets[:n_fit])
+
+    solve, sizes = np.linalg.solve, []
+    monkeypatch.setattr(np.linalg, "solve", lambda system, side: sizes.append(len(side)) or solve(system, side))
+    fitted = ridge.fit(windows, targets, n_fit, Settings(ridge_penalties=(1.0,)))
+    np.testing.assert_allclose(fitted["weights"][1:], expected, atol=1e-12)
+    assert max(sizes) == n_fit
