@@ -55,6 +55,14 @@ def test_storing_the_panel_shuffles_the_history_once(chain, tmp_path):
     assert rows_shuffled(chain.spark, stored) == pytest.approx(raw.count(), rel=0.2)
 
 
+def test_caching_the_history_for_training_shuffles_it_once(chain):
+    def cached():
+        with chain.history() as history:
+            return history.stores
+
+    assert rows_shuffled(chain.spark, cached) == pytest.approx(chain.read("store_days").count(), rel=0.2)
+
+
 @pytest.mark.parametrize("limit", [0, 100, cleaning.BUSY_STORE_REPORTS])
 def test_gathered_reports_give_the_same_panel_whichever_stores_are_busy(awkward, monkeypatch, limit):
     monkeypatch.setattr(cleaning, "BUSY_STORE_REPORTS", limit)
