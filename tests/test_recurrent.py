@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
+from storecast.config import DEFAULTS
 from storecast.models import recurrent
 
 
@@ -19,3 +22,17 @@ def test_a_layer_follows_the_textbook_equations_and_never_copies_its_outputs():
     outputs, (seen, *others) = recurrent._lstm_forward(matrix, inputs)
     np.testing.assert_allclose(outputs, expected, atol=1e-12)
     assert len(others) == 4 and np.shares_memory(outputs, seen)
+
+
+def test_many_networks_predict_as_each_does_alone_and_in_little_memory():
+    chance, n_weights = np.random.default_rng(0), sum(map(np.prod, recurrent._shapes(13, DEFAULTS.network)))
+    weights, windows = chance.normal(0, 0.2, (500, n_weights)), chance.normal(size=(500, 30, 13))
+    tracemalloc.start()
+    try:
+        outputs = recurrent.predict(weights, windows, DEFAULTS)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    alone = [recurrent.predict(weights[[i]], windows[[i]], DEFAULTS)[0] for i in range(500)]
+    np.testing.assert_allclose(outputs, alone, atol=1e-6)
+    assert peak < weights.nbytes / 2
