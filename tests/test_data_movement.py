@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 import pytest
 
 from storecast import runtime
+from storecast.models import family
 from storecast.operators import cleaning, series
 from storecast.operators.panel import daily_panel
 from storecast.plans import preparation, updating
+from storecast.queries import jobs
 from storecast.queries.chain import Chain
 from storecast.sources.workspace import Workspace
 from tests.compare import assert_same_rows
@@ -63,6 +66,25 @@ def test_caching_the_history_for_training_shuffles_it_once(chain):
     assert rows_shuffled(chain.spark, cached) == pytest.approx(chain.read("store_days").count(), rel=0.2)
 
 
+def panel_trained_on(query, chain) -> tuple[list[str], pa.Table]:
+    """The files behind the panel that the query would train on, and its rows. The query is stopped there."""
+
+    def stop(panel, *_):
+        raise InterruptedError((panel.inputFiles(), panel.toArrow()))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError) as stopped:
+        patch.setattr(family, "with_ready_flag", stop)
+        query(chain.spark, chain.folder)
+    return stopped.value.args[0]
+
+
+@pytest.mark.parametrize("query", [jobs.refresh_forecasts, jobs.retune_requested_stores])
+def test_a_run_that_stores_the_panel_trains_on_it_without_cleaning_again(awkward, query):
+    sources, panel = panel_trained_on(query, awkward)
+    assert sources and all("/panel/" in path for path in sources)
+    assert_same_rows(panel, awkward.panel().select(*panel.column_names).toArrow())
+
+
 @pytest.mark.parametrize("limit", [0, 100, cleaning.BUSY_STORE_REPORTS])
 def test_gathered_reports_give_the_same_panel_whichever_stores_are_busy(awkward, monkeypatch, limit):
     monkeypatch.setattr(cleaning, "BUSY_STORE_REPORTS", limit)
