@@ -85,6 +85,14 @@ def test_a_run_that_stores_the_panel_trains_on_it_without_cleaning_again(awkward
     assert_same_rows(panel, awkward.panel().select(*panel.column_names).toArrow())
 
 
+def test_the_batch_run_shuffles_the_history_once_before_training(chain):
+    def cleaned():
+        panel_trained_on(jobs.train_and_forecast_all, chain)
+        return chain.stores()
+
+    assert rows_shuffled(chain.spark, cleaned) == pytest.approx(chain.read("store_days").count(), rel=0.2)
+
+
 @pytest.mark.parametrize("limit", [0, 100, cleaning.BUSY_STORE_REPORTS])
 def test_gathered_reports_give_the_same_panel_whichever_stores_are_busy(awkward, monkeypatch, limit):
     monkeypatch.setattr(cleaning, "BUSY_STORE_REPORTS", limit)
