@@ -90,6 +90,22 @@ def test_many_ensembles_give_the_same_answers_without_being_collected(history, p
     assert answers() == expected
 
 
+@pytest.mark.parametrize("limit", [1, trees.MAX_BROADCAST_NODES])
+def test_fresh_trees_rank_as_saved_ones_without_building_the_matrix_again(history, pooled, monkeypatch, limit):
+    monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", limit)
+    expected = TreeModels(pooled.table, pooled.settings, pooled.ensembles).series_importance(history).toArrow()
+    monkeypatch.delattr(boosting, "centred_matrix")
+    assert_same_rows(pooled.series_importance(history).toArrow(), expected)
+
+
+def test_a_pool_passes_the_same_splits_as_its_series_walked_singly(grown):
+    inputs, (_, nodes), _, arrays = grown
+    owners = np.repeat(np.arange(5), [1, 63, 64, 65, 4807])[inputs[:, 1].argsort().argsort()]
+    binned = tree_arrays.binned(inputs.T, len(inputs), TreeSettings().max_bins)
+    expected = [tree_arrays.splits_passed(arrays, 1, inputs[owners == series]) for series in range(5)]
+    np.testing.assert_array_equal(tree_arrays.splits_passed_by_series(nodes, *binned, owners), expected)
+
+
 def test_inputs_are_tallied_in_pairs_and_give_the_same_trees_as_singly(monkeypatch):
     chance = np.random.default_rng(0)
     inputs = chance.normal(size=(7, 20_000))
