@@ -27,3 +27,15 @@ def test_a_model_is_admissible_exactly_if_all_its_reflections_are_small():
             signed.extend(terms)
         expected = np.abs(np.concatenate(reflections)).max() < arma.MAX_REFLECTION
         assert arma._is_admissible(arma._SIGN * signed) == expected
+
+
+def test_series_share_their_steps_and_get_the_same_models_as_alone(monkeypatch):
+    chance = np.random.default_rng(0)
+    all_series = [np.zeros(50), *(np.convolve(chance.normal(size=n), [1, -0.6]) for n in range(40, 100))]
+    run, filtered = arma._LeastSquares._filter, []
+    monkeypatch.setattr(arma._LeastSquares, "_filter", lambda self, slots: filtered.append(slots) or run(self, slots))
+    together, n_calls = arma.best_armas(all_series), len(filtered)
+    for fit, alone in zip(together, map(arma.best_arma, all_series), strict=True):
+        assert fit.orders == alone.orders
+        np.testing.assert_allclose(np.append(fit.slots, fit.errors), np.append(alone.slots, alone.errors), atol=1e-12)
+    assert n_calls < (len(filtered) - n_calls) / 3
