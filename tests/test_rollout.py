@@ -26,3 +26,14 @@ def test_a_predictor_gets_only_the_known_days_that_it_asks_for(spark):
     paths = rollout.roll_batch(batch, rollout.path_schema(runs), predict, n_inputs=1, lead_in=3, known_days=1)
     assert paths["pred_logs"].equals(pa.array([[10.0, 30.0, 60.0]]))
     assert shapes == {((1, 3), (1, 1, 1))}
+
+
+def test_both_modes_are_made_from_one_packed_row_and_only_one_step_sees_test_sales(history):
+    runs = rollout.holdout_runs(history, 3, ["promo", "month"]).where("store_id = 1")
+    plan = runs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
+    days = history.days.where("store_id = 1 and day_index >= split_idx - 3").orderBy("sale_date").collect()
+    one_step, recursive = runs.orderBy("mode").collect()
+    assert one_step.known == recursive.known == [value for day in days for value in (day.promo, day.sale_date.month)]
+    assert one_step.log_sales == [day.log_sales for day in days]
+    assert recursive.log_sales == [day.log_sales if day.is_train else None for day in days]
